@@ -122,14 +122,16 @@ def model_features(
     txns: DataFrame,
     windows: Sequence[int] = VELOCITY_WINDOWS,
     max_segment_rows: int = DEFAULT_MAX_SEGMENT_ROWS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The feature table: the 13 stored columns, time helpers and 22 engineered features.
 
     Plan: one segmented scan per account role. The sender's velocity rides on the sender
     scan's segment table, so the rows are shuffled by sender once and by receiver once
     (plus the small segment-sizing joins, which AQE broadcasts when they are small).
+    ``carry`` names extra input columns passed through unchanged.
     """
-    base = add_time_helpers(txns.select(*TXN_COLUMNS))
+    base = add_time_helpers(txns.select(*TXN_COLUMNS, *carry))
     velocity = sender_velocity_features(base, windows)
     with_sender = add_sender_history(base, max_segment_rows, step_features=velocity)
     with_ratios = add_balance_ratios(with_sender)
@@ -137,7 +139,9 @@ def model_features(
     # both scans in the same order.
     full = add_destination_history(with_ratios, max_segment_rows, tiebreak=["orig_txn_count_prior"])
     engineered = [c for c in ENGINEERED_FEATURES if not c.startswith("orig_txn_count_last") and not c.startswith("orig_amount_sum_last")]
-    return full.select(*TXN_COLUMNS, "hour", "day", "is_transfer", "is_cash_out", *engineered, *velocity_columns(windows))
+    return full.select(
+        *TXN_COLUMNS, "hour", "day", "is_transfer", "is_cash_out", *engineered, *velocity_columns(windows), *carry
+    )
 
 
 def feature_columns(df: DataFrame, candidates: Sequence[str] = ENGINEERED_FEATURES) -> list[str]:
