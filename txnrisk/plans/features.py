@@ -54,69 +54,3 @@ def feature_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.feature_catalog(f.model_features(read_txns(spark, data_dir)))
-
-
-# Reference SQL (DuckDB, over a ``txns`` view) for the feature table: plain windows over
-# each account's full history, used by the tests to check the segmented scan.
-MODEL_FEATURES_SQL = """
-WITH t AS (
-  SELECT *,
-    CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amt,
-    CASE WHEN isnan(oldbalanceOrg) THEN NULL ELSE oldbalanceOrg END AS obo,
-    CASE WHEN isnan(newbalanceOrig) THEN NULL ELSE newbalanceOrig END AS nbo,
-    nameOrig IS NOT NULL AND step IS NOT NULL AS s_ok,
-    nameDest IS NOT NULL AND step IS NOT NULL AS d_ok
-  FROM txns
-), steps AS (
-  SELECT nameOrig, step, count(*) AS n, coalesce(sum(amt), 0) AS s
-  FROM t WHERE s_ok GROUP BY nameOrig, step
-), vel AS (
-  SELECT nameOrig, step,
-    sum(n) OVER (PARTITION BY nameOrig ORDER BY step ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING) AS c1,
-    sum(s) OVER (PARTITION BY nameOrig ORDER BY step ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING) AS a1,
-    sum(n) OVER (PARTITION BY nameOrig ORDER BY step ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS c6,
-    sum(s) OVER (PARTITION BY nameOrig ORDER BY step ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS a6,
-    sum(n) OVER (PARTITION BY nameOrig ORDER BY step ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS c24,
-    sum(s) OVER (PARTITION BY nameOrig ORDER BY step ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS a24
-  FROM steps
-), s AS (
-  SELECT t.*,
-    CASE WHEN s_ok THEN row_number() OVER ws - 1 END AS orig_txn_count_prior,
-    CASE WHEN s_ok THEN coalesce(sum(amt) OVER (ws ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) END AS orig_amount_prior_sum,
-    CASE WHEN s_ok THEN lag(step) OVER ws END AS orig_prev_step,
-    CASE WHEN s_ok THEN lag(amt) OVER ws END AS orig_prev_amount
-  FROM t
-  WINDOW ws AS (PARTITION BY s_ok, nameOrig ORDER BY step, txn_id, received_at, type NULLS FIRST, amount NULLS FIRST, nameOrig NULLS FIRST, oldbalanceOrg NULLS FIRST, newbalanceOrig NULLS FIRST, nameDest NULLS FIRST, oldbalanceDest NULLS FIRST, newbalanceDest NULLS FIRST, isFraud NULLS FIRST, isFlaggedFraud NULLS FIRST)
-), d AS (
-  SELECT s.*,
-    CASE WHEN d_ok THEN row_number() OVER wd - 1 END AS dest_txn_count_prior,
-    CASE WHEN d_ok THEN coalesce(sum(amt) OVER (wd ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) END AS dest_amount_prior_sum,
-    CASE WHEN d_ok THEN lag(step) OVER wd END AS dest_prev_step
-  FROM s
-  WINDOW wd AS (PARTITION BY d_ok, nameDest ORDER BY step, txn_id, received_at, type NULLS FIRST, amount NULLS FIRST, nameOrig NULLS FIRST, oldbalanceOrg NULLS FIRST, newbalanceOrig NULLS FIRST, nameDest NULLS FIRST, oldbalanceDest NULLS FIRST, newbalanceDest NULLS FIRST, isFraud NULLS FIRST, isFlaggedFraud NULLS FIRST, orig_txn_count_prior)
-), r AS (
-  SELECT d.*,
-    CASE WHEN orig_txn_count_prior > 0 THEN orig_amount_prior_sum / orig_txn_count_prior END AS orig_avg_amount_prior,
-    CASE WHEN dest_txn_count_prior > 0 THEN dest_amount_prior_sum / dest_txn_count_prior END AS dest_avg_amount_prior
-  FROM d
-)
-SELECT r.txn_id, r.step, r.type, r.amount, r.nameOrig, r.oldbalanceOrg, r.newbalanceOrig, r.nameDest,
-  r.oldbalanceDest, r.newbalanceDest, r.isFraud, r.isFlaggedFraud, r.received_at,
-  CAST(((r.step - 1) % 24 + 24) % 24 + 1 AS INTEGER) AS hour,
-  CAST(floor((r.step - 1) / 24) AS INTEGER) AS day,
-  CASE WHEN r.type = 'TRANSFER' THEN 1 ELSE 0 END AS is_transfer,
-  CASE WHEN r.type = 'CASH_OUT' THEN 1 ELSE 0 END AS is_cash_out,
-  CAST(orig_txn_count_prior AS BIGINT) AS orig_txn_count_prior, orig_amount_prior_sum, orig_avg_amount_prior,
-  orig_prev_step, CAST(r.step - orig_prev_step AS INTEGER) AS orig_time_since_prev, orig_prev_amount,
-  CASE WHEN obo <> 0 THEN amt / obo END AS orig_amount_to_oldbalance_ratio,
-  obo - nbo AS orig_balance_drop,
-  CASE WHEN obo <> 0 THEN (obo - nbo) / obo END AS orig_balance_drop_ratio,
-  CASE WHEN orig_avg_amount_prior <> 0 THEN amt / orig_avg_amount_prior END AS orig_amount_vs_prior_avg,
-  CAST(dest_txn_count_prior AS BIGINT) AS dest_txn_count_prior, dest_amount_prior_sum, dest_avg_amount_prior,
-  dest_prev_step, CAST(r.step - dest_prev_step AS INTEGER) AS dest_time_since_prev,
-  CASE WHEN dest_avg_amount_prior <> 0 THEN amt / dest_avg_amount_prior END AS amount_vs_dest_prior_avg,
-  CAST(CASE WHEN s_ok THEN c1 END AS BIGINT) AS orig_txn_count_last_1, CASE WHEN s_ok THEN a1 END AS orig_amount_sum_last_1,
-  CAST(CASE WHEN s_ok THEN c6 END AS BIGINT) AS orig_txn_count_last_6, CASE WHEN s_ok THEN a6 END AS orig_amount_sum_last_6,
-  CAST(CASE WHEN s_ok THEN c24 END AS BIGINT) AS orig_txn_count_last_24, CASE WHEN s_ok THEN a24 END AS orig_amount_sum_last_24
-FROM r LEFT JOIN vel ON r.nameOrig = vel.nameOrig AND r.step = vel.step
-"""
