@@ -64,3 +64,15 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, columns: list[str] | Non
         for c, a, b in zip(columns, g, e):
             assert _close(a, b), f"column {c}: spark {a!r} != sql {b!r}\nspark row {g}\nsql row   {e}"
     return len(got)
+
+
+def assert_frames_close(a, b) -> int:
+    """Two Spark frames hold the same multiset of rows, doubles compared to 1e-9 relative."""
+    cols = a.columns
+    got = sorted((tuple(r) for r in a.collect()), key=_key)
+    other = sorted((tuple(r[c] for c in cols) for r in b.select(*cols).collect()), key=_key)
+    assert len(got) == len(other), f"row count {len(got)} != {len(other)}"
+    for g, e in zip(got, other):
+        for c, x, y in zip(cols, g, e):
+            assert _close(x, y), f"column {c}: {x!r} != {y!r}\n{g}\n{e}"
+    return len(got)
