@@ -161,7 +161,7 @@ def anomaly_backtest(
 
     Returns the top-k table ``(top_k, fraud_hits, precision_at_k, recall_at_k)``.
     """
-    out = output_dir or job_dir(spark, "anomaly_backtest")
+    out = output_dir or job_dir(spark, "anomaly_backtest", data_dir)
     split = split_features(spark, data_dir)
     scored = _score_test(split, n_trees, seed).checkpoint(eager=True)
     as_scores = scored.select(F.lit(ANOMALY_MODEL).alias("model"), "txn_id", "step", "isFraud", F.col("anomaly_score").alias("score"))
@@ -229,7 +229,7 @@ def model_backtest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes the split summary, the metrics and the scored test rows; returns the metrics.
     """
-    out = output_dir or job_dir(spark, "model_backtest")
+    out = output_dir or job_dir(spark, "model_backtest", data_dir)
     split, sample, results = _supervised(spark, data_dir, ("logistic_regression", "random_forest"), rf_trees=rf_trees)
     metrics = []
     scored_all = None

@@ -30,17 +30,19 @@ def clean_txns(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_txn_versions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the log into the maintained table of current versions and return that table.
 
-    The whole log is merged as one batch named after its location; merging it again
-    changes nothing.
+    The whole log is merged as one batch named after its location and content; merging
+    the same rows again changes nothing.
     """
-    target = table or job_dir(spark, "current_txns")
-    versions.merge_batch(spark, read_txns(spark, data_dir), target, batch_id=f"load:{data_dir}")
+    target = table or job_dir(spark, "current_txns", data_dir)
+    txns = read_txns(spark, data_dir)
+    batch_id = f"load:{data_dir}:{feature_store.input_fingerprint(txns, {})}"
+    versions.merge_batch(spark, txns, target, batch_id=batch_id)
     return versions.read_current(spark, target)
 
 
 def ingest_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse raw export lines into typed rows, write them and the quarantine, return the rows."""
-    out = output_dir or job_dir(spark, "ingest_csv_lines")
+    out = output_dir or job_dir(spark, "ingest_csv_lines", data_dir)
     typed, quarantine = csv_lines.parse_lines(read_lines(spark, data_dir))
     paths = csv_lines.write_ingested(typed, quarantine, out)
     return spark.read.parquet(paths["transactions"])
@@ -64,7 +66,7 @@ def load_or_build_features(
 ) -> DataFrame:
     """The feature table, read from a complete saved copy built from the same input rows
     and options, or rebuilt and saved (by day, with the catalog) otherwise."""
-    root = store or job_dir(spark, "features")
+    root = store or job_dir(spark, "features", data_dir)
     txns = read_txns(spark, data_dir)
     if row_limit is not None:
         txns = txns.orderBy(*ARRIVAL_ORDER).limit(row_limit)

@@ -8,5 +8,8 @@ FROM txn_lines GROUP BY file_name
 LATEST_TXN_VERSIONS_SQL = """
 SELECT txn_id, step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest,
   isFraud, isFlaggedFraud, received_at
-FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY received_at DESC) AS rn FROM txns) WHERE rn = 1
+FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY received_at DESC, step DESC NULLS LAST,
+  type DESC NULLS LAST, amount DESC NULLS LAST, nameOrig DESC NULLS LAST, oldbalanceOrg DESC NULLS LAST,
+  newbalanceOrig DESC NULLS LAST, nameDest DESC NULLS LAST, oldbalanceDest DESC NULLS LAST,
+  newbalanceDest DESC NULLS LAST, isFraud DESC NULLS LAST, isFlaggedFraud DESC NULLS LAST) AS rn FROM txns) WHERE rn = 1
 """

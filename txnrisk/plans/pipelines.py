@@ -47,7 +47,7 @@ def monitoring_report(spark: SparkSession, data_dir: str, output_dir: str | None
     The per-account reports can be as large as the log and keep their partitions; the
     others are one row per metric, type, label or period and are written as one file.
     """
-    out = output_dir or job_dir(spark, "monitoring_report")
+    out = output_dir or job_dir(spark, "monitoring_report", data_dir)
     reports = monitoring_reports(read_txns(spark, data_dir))
     for name, df in reports.items():
         write_report(df, out, name, small=name not in LARGE_REPORTS)
@@ -61,7 +61,7 @@ def business_summary(
 
     Saved anomaly top-k and model metric reports are appended when they exist.
     """
-    out = output_dir or job_dir(spark, "business_summary")
+    out = output_dir or job_dir(spark, "business_summary", data_dir)
     txns = read_txns(spark, data_dir)
     audit = q.audit_summary(txns).where(F.col("metric").isin("row_count", "duplicate_rows", "fraud_count", "fraud_rate"))
     sections = [audit.select(F.lit("audit").alias("section"), "metric", "value")]
@@ -71,7 +71,7 @@ def business_summary(
     )
     sections.append(per_type.select(F.concat(F.lit("type:"), F.col("type")).alias("section"), "metric", F.col("value").cast("double")))
     sections.append(m.flag_evaluation(txns).select(F.lit("existing_rule").alias("section"), "metric", "value"))
-    dirs = list(detection_dirs) if detection_dirs is not None else [job_dir(spark, "anomaly_backtest"), job_dir(spark, "model_backtest")]
+    dirs = list(detection_dirs) if detection_dirs is not None else [job_dir(spark, "anomaly_backtest", data_dir), job_dir(spark, "model_backtest", data_dir)]
     for d in dirs:
         topk = read_report(spark, d, "anomaly_topk_summary")
         if topk is not None:
@@ -109,7 +109,7 @@ def run_phases(
     ``row_limit`` applies to the feature build only; audit and monitoring read the whole
     log. Returns one row per phase with its output folder.
     """
-    out = output_dir or job_dir(spark, "phases")
+    out = output_dir or job_dir(spark, "phases", data_dir)
     done = []
     for phase in phases:
         target = os.path.join(out, phase)

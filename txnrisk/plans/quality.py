@@ -78,7 +78,7 @@ def quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Every report is an aggregate over the log with partial aggregation, reading only the
     columns it needs; only the duplicate count shuffles rows by their content.
     """
-    out = output_dir or job_dir(spark, "quality_audit")
+    out = output_dir or job_dir(spark, "quality_audit", data_dir)
     txns = read_txns(spark, data_dir)
     summary = q.audit_summary(txns)
     reports = {

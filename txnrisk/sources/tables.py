@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -68,9 +69,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """Default output folder of a named job inside the shared folder."""
+def job_dir(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
+    """Default output folder of a named job inside the shared folder.
+
+    With ``data_dir`` the folder is specific to that input, so jobs over different logs
+    never share saved reports or maintained tables.
+    """
     base = shared_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base, "jobs", name)
+    path = os.path.join(base, "jobs", name)
+    if data_dir is not None:
+        digest = hashlib.sha256(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        path = os.path.join(path, f"{os.path.basename(data_dir.rstrip('/')) or 'data'}-{digest}")
+    return path

@@ -25,8 +25,13 @@ BUCKETS = 64
 
 
 def latest_versions(df: DataFrame) -> DataFrame:
-    """Per txn_id the row with the latest ``received_at``; ties are interchangeable."""
-    latest = df.groupBy("txn_id").agg(F.max_by(F.struct(*TXN_COLUMNS), "received_at").alias("_r"))
+    """Per txn_id the row with the latest ``received_at``.
+
+    Versions received at the same instant are ordered by their content (NULL lowest), so
+    every merge picks the same one.
+    """
+    order = F.struct("received_at", *[c for c in TXN_COLUMNS if c not in ("txn_id", "received_at")])
+    latest = df.groupBy("txn_id").agg(F.max_by(F.struct(*TXN_COLUMNS), order).alias("_r"))
     return latest.select("_r.*")
 
 
