@@ -91,6 +91,7 @@ def with_prior_history(
     tiebreak: Sequence[str] = (),
     max_segment_rows: int = DEFAULT_MAX_SEGMENT_ROWS,
     step_features: DataFrame | None = None,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Add the history of ``key``'s earlier rows in event order ``(step, txn_id, received_at)``.
 
@@ -99,6 +100,8 @@ def with_prior_history(
     columns order rows that tie on the event order, so that two scans over identical rows
     number them the same way. ``step_features`` (keyed by ``_k`` and ``_t``) are carried
     along on the segment table and so reach the rows without another shuffle of the rows.
+    ``start`` (keyed by ``key``, columns ``_c0, _s0, _pstep0, _px0``) gives accounts whose
+    earlier rows are not in ``df`` their count, sum, previous step and value so far.
     """
     order = [F.col("txn_id"), F.col("received_at"), *[F.col(c) for c in tiebreak]]
     rows = df.withColumns({"_k": segment_key(key), "_t": segment_step(), "_x": value})
@@ -133,7 +136,21 @@ def with_prior_history(
         F.coalesce(F.sum("_cs").over(earlier), F.lit(0.0)).alias("_bs"),
         F.lag("_t").over(seg_order).alias("_pstep"),
         F.lag("_last_x").over(seg_order).alias("_px"),
+        (F.row_number().over(seg_order) == 1).alias("_first_seg"),
     )
+    if start is not None:
+        seeds = start.select(F.concat(F.lit("+"), F.col(key)).alias("_k"), "_c0", "_s0", "_pstep0", "_px0")
+        segs = segs.join(seeds, "_k", "left").select(
+            "_k",
+            "_t",
+            "_sub",
+            (F.col("_bc") + F.coalesce("_c0", F.lit(0))).alias("_bc"),
+            (F.col("_bs") + F.coalesce("_s0", F.lit(0.0))).alias("_bs"),
+            F.when(F.col("_first_seg"), F.col("_pstep0")).otherwise(F.col("_pstep")).alias("_pstep"),
+            F.when(F.col("_first_seg"), F.col("_px0")).otherwise(F.col("_px")).alias("_px"),
+        )
+    else:
+        segs = segs.drop("_first_seg")
     if step_features is not None:
         segs = segs.join(step_features, ["_k", "_t"], "left")
 
