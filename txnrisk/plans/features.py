@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import catalog as c
 from txnrisk.operators import features as f
+from txnrisk.operators import mules
 from txnrisk.sources.tables import read_risk_periods, read_txns
 
 
@@ -54,3 +55,8 @@ def feature_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.feature_catalog(f.model_features(read_txns(spark, data_dir)))
+
+
+def mule_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receivers of fraudulent transfers that cash the money out, by fraud money received."""
+    return mules.mule_accounts(read_txns(spark, data_dir))

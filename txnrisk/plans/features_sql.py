@@ -139,3 +139,23 @@ FROM txns t
 LEFT JOIN cur s ON s.period_kind = 'step' AND s.period_value = t.step
 LEFT JOIN cur d ON d.period_kind = 'day' AND d.period_value = (t.step - 1) // 24
 """
+
+MULE_ACCOUNTS_SQL = """
+WITH t AS (SELECT *, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amt FROM txns),
+i AS (
+  SELECT nameDest AS account, count(*) AS fraud_transfers_in, count(DISTINCT nameOrig) AS distinct_fraud_senders, coalesce(sum(amt), 0) AS fraud_amount_in,
+    min(step) AS first_fraud_in_step
+  FROM t WHERE type = 'TRANSFER' AND isFraud = 1 AND nameDest IS NOT NULL GROUP BY nameDest
+), c AS (
+  SELECT i.account, count(*) AS cash_outs_after, coalesce(sum(t.amt), 0) AS cash_out_amount_after,
+    count(*) FILTER (WHERE t.isFraud = 1) AS fraud_cash_outs_after, min(t.step) AS first_cash_out_step
+  FROM i JOIN t ON t.nameOrig = i.account AND t.type = 'CASH_OUT' AND t.step >= i.first_fraud_in_step
+  GROUP BY i.account
+)
+SELECT i.account, CAST(i.fraud_transfers_in AS BIGINT) AS fraud_transfers_in, CAST(i.distinct_fraud_senders AS BIGINT) AS distinct_fraud_senders, i.fraud_amount_in, i.first_fraud_in_step,
+  CAST(coalesce(c.cash_outs_after, 0) AS BIGINT) AS cash_outs_after,
+  CAST(coalesce(c.fraud_cash_outs_after, 0) AS BIGINT) AS fraud_cash_outs_after,
+  coalesce(c.cash_out_amount_after, 0) AS cash_out_amount_after, c.first_cash_out_step,
+  CASE WHEN i.fraud_amount_in <> 0 THEN coalesce(c.cash_out_amount_after, 0) / i.fraud_amount_in END AS pass_through_ratio
+FROM i LEFT JOIN c ON i.account = c.account
+"""
