@@ -22,7 +22,10 @@ def fit_medians(fit: DataFrame, features: Sequence[str]) -> DataFrame:
     A feature with no finite value gets NULL (models drop it).
     """
     clean = fit.select(*[finite_or_null(c).alias(c) for c in features]).withColumn("_all", F.lit(0))
-    med = exact_quantiles_by_column(clean, ["_all"], features, [0.5], ["median"], column_name="feature_name")
+    # Each feature's values are at most the fit set's rows, so one count bounds every group.
+    med = exact_quantiles_by_column(
+        clean, ["_all"], features, [0.5], ["median"], column_name="feature_name", rows_hint=fit.count()
+    )
     names = fit.sparkSession.createDataFrame([(c, i) for i, c in enumerate(features)], "feature_name string, _order int")
     return F.broadcast(names).join(med.drop("_all"), "feature_name", "left").orderBy("_order").select("feature_name", "median")
 

@@ -16,9 +16,8 @@ so a type holding a third of all rows would land in a single task. Instead:
 The result equals pandas' and DuckDB's linear interpolation ``lo + (hi - lo) * frac``.
 
 Groups small enough for one task (``max_group_rows`` values, checked with a count of
-the groups above it) are sorted whole instead, which needs a single shuffle; only the
-groups above the limit take the segmented path. Repeated values are combined map-side
-before either path shuffles.
+the groups above it) use Spark's exact ``percentile`` instead, one shuffle; only the
+groups above the limit take the segmented path.
 """
 
 from __future__ import annotations
@@ -42,20 +41,26 @@ def exact_quantiles(
     names: Sequence[str],
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
     levels: int = 8,
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """Per group, the linearly interpolated quantile of ``value_col`` at each of ``probs``.
 
     NULL and NaN values are ignored. Returns ``group_cols`` plus one double column per
-    name; a group without values is absent (join it to counts to keep it).
+    name; a group without values is absent (join it to counts to keep it). ``rows_hint``
+    is an upper bound on the values of any group (such as the input's row count); when it
+    is within ``max_group_rows`` the per-group size check is skipped.
     """
     group_cols = list(group_cols)
     if not group_cols:
         # One group over all rows: a constant key keeps every step an equi-join.
         keyed = df.withColumn("_all", F.lit(0))
-        return exact_quantiles(keyed, ["_all"], value_col, probs, names, max_group_rows, levels).drop("_all")
+        return exact_quantiles(keyed, ["_all"], value_col, probs, names, max_group_rows, levels, rows_hint).drop("_all")
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias(_V)).where(
         F.col(_V).isNotNull() & ~F.isnan(_V)
     )
+    if rows_hint is not None and rows_hint <= max_group_rows:
+        # No group can be larger than the whole input.
+        return _in_task_quantiles(vals, group_cols, probs, names)
     sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     large = sizes.where(F.col("_n") > max_group_rows).select(*group_cols)
     if large.isEmpty():
@@ -70,37 +75,12 @@ def exact_quantiles(
 def _in_task_quantiles(vals: DataFrame, group_cols: list[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Quantiles of groups that fit one task (at most ``max_group_rows`` values).
 
-    Repeated values are counted map-side first, so only distinct values per group are
-    shuffled and sorted; running counts over them give each value's rank range, and the
-    two ranks around each quantile are read off those ranges.
+    Spark's exact ``percentile`` keeps value counts per group; partial aggregation merges
+    repeated values map-side, and the size check bounds what one task holds.
     """
-    counted = vals.groupBy(*group_cols, _V).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*group_cols).orderBy(_V).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*group_cols)
-    ranged = counted.withColumns({"_end": F.sum("_c").over(running), "_n": F.sum("_c").over(whole)})
-    ranged = ranged.withColumn("_start", F.col("_end") - F.col("_c"))
-    pos = {i: (F.col("_n") - 1).cast("double") * F.lit(float(p)) for i, p in enumerate(probs)}
-    lo = {i: F.floor(h).cast("long") for i, h in pos.items()}
-    hi = {i: F.least(lo[i] + 1, F.col("_n") - 1) for i in pos}
-
-    def holds(rank):
-        return (F.col("_start") <= rank) & (rank < F.col("_end"))
-
-    wanted = F.lit(False)
-    for i in pos:
-        wanted = wanted | holds(lo[i]) | holds(hi[i])
-    aggs = []
-    for i in pos:
-        aggs += [
-            F.max(F.when(holds(lo[i]), F.col(_V))).alias(f"_lo{i}"),
-            F.max(F.when(holds(hi[i]), F.col(_V))).alias(f"_hi{i}"),
-            F.max(pos[i] - lo[i]).alias(f"_f{i}"),
-        ]
-    out = ranged.where(wanted).groupBy(*group_cols).agg(*aggs)
-    return out.select(
-        *group_cols,
-        *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")).alias(n) for i, n in enumerate(names)],
-    )
+    exact = F.percentile(_V, [float(p) for p in probs])
+    out = vals.groupBy(*group_cols).agg(exact.alias("_q"))
+    return out.select(*group_cols, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
 def _segmented_quantiles(

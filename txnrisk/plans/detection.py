@@ -18,16 +18,16 @@ from txnrisk.operators.features import model_features
 from txnrisk.operators.ordering import top_n_per_group, with_global_rank
 from txnrisk.schema import MODEL_FEATURES, TXN_COLUMNS
 from txnrisk.sources.reports import write_report
-from txnrisk.sources.tables import ensure_checkpoint_dir, job_dir, read_txns
+from txnrisk.sources.tables import ensure_checkpoint_dir, job_dir, materialize, read_txns
 
 ANOMALY_MODEL = "isolation_forest"
 
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with its chronological split, checkpointed."""
+    """The feature table with its chronological split, written once to the shared folder."""
     ensure_checkpoint_dir(spark)
-    split = sp.time_split(model_features(read_txns(spark, data_dir)))
-    return with_model_inputs(split).checkpoint(eager=True)
+    split = materialize(sp.time_split(model_features(read_txns(spark, data_dir))), "split_features")
+    return with_model_inputs(split)
 
 
 # ---------------------------------------------------------------- splits
@@ -163,7 +163,7 @@ def anomaly_backtest(
     """
     out = output_dir or job_dir(spark, "anomaly_backtest", data_dir)
     split = split_features(spark, data_dir)
-    scored = _score_test(split, n_trees, seed).checkpoint(eager=True)
+    scored = materialize(_score_test(split, n_trees, seed), "anomaly_scored")
     as_scores = scored.select(F.lit(ANOMALY_MODEL).alias("model"), "txn_id", "step", "isFraud", F.col("anomaly_score").alias("score"))
     models = spark.createDataFrame([(ANOMALY_MODEL,)], "model string")
     topk = ev.precision_at_k(as_scores, models=models).drop("model")
@@ -182,7 +182,7 @@ def anomaly_backtest(
 def _supervised(spark: SparkSession, data_dir: str, models: tuple[str, ...], rf_trees: int = 250, seed: int = 42):
     split = split_features(spark, data_dir)
     train = split.where(F.col("split") == "train")
-    sample = sp.training_sample(train, row_cols=TXN_COLUMNS, seed=seed).checkpoint(eager=True)
+    sample = materialize(sp.training_sample(train, row_cols=TXN_COLUMNS, seed=seed), "training_sample")
     medians, kept = _fit_inputs(sample)
     filled_sample = pp.apply_medians(sample, medians)
     scaling = pp.scaling_dict(pp.fit_scaling(filled_sample, kept))

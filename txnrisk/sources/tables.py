@@ -83,3 +83,19 @@ def job_dir(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
         digest = hashlib.sha256(os.path.abspath(data_dir).encode()).hexdigest()[:12]
         path = os.path.join(path, f"{os.path.basename(data_dir.rstrip('/')) or 'data'}-{digest}")
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint (a lost executor re-reads files instead of
+    recomputing), and later steps read only the columns they use. Each call writes a new
+    folder, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    base = shared_dir(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    path = os.path.join(base, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
