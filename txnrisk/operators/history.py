@@ -92,6 +92,7 @@ def with_prior_history(
     max_segment_rows: int = DEFAULT_MAX_SEGMENT_ROWS,
     step_features: DataFrame | None = None,
     start: DataFrame | None = None,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the history of ``key``'s earlier rows in event order ``(step, txn_id, received_at)``.
 
@@ -102,29 +103,40 @@ def with_prior_history(
     along on the segment table and so reach the rows without another shuffle of the rows.
     ``start`` (keyed by ``key``, columns ``_c0, _s0, _pstep0, _px0``) gives accounts whose
     earlier rows are not in ``df`` their count, sum, previous step and value so far.
+    ``stats_from`` holds the same rows as ``df`` with fewer columns (for example the raw
+    log under a frame that adds other features); the segment totals are computed from it,
+    so the work behind ``df`` runs only once. Rows identical in content share their value,
+    so tie-break columns missing from it do not change the totals.
     """
     order = [F.col("txn_id"), F.col("received_at"), *[F.col(c) for c in tiebreak]]
     rows = df.withColumns({"_k": segment_key(key), "_t": segment_step(), "_x": value})
+    source = rows if stats_from is None else stats_from.withColumns({"_k": segment_key(key), "_t": segment_step(), "_x": value})
+    source_order = [F.col("txn_id"), F.col("received_at"), *[F.col(c) for c in tiebreak if c in source.columns]]
 
-    totals = rows.groupBy("_k", "_t").agg(
+    totals = source.groupBy("_k", "_t").agg(
         F.count(F.lit(1)).alias("_n"), F.min("txn_id").alias("_lo"), F.max("txn_id").alias("_hi")
     )
     nsub = F.ceil(F.col("_n") / F.lit(max_segment_rows))
     sizing = totals.where(F.col("_n") > max_segment_rows).select(
         "_k", "_t", "_lo", F.ceil((F.col("_hi") - F.col("_lo") + 1) / nsub).alias("_width")
     )
-    # Only oversized (account, step) groups carry a sub-range width; the others stay whole.
-    rows = rows.join(sizing, ["_k", "_t"], "left").withColumn(
-        "_sub",
-        F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-            F.floor((F.col("txn_id") - F.col("_lo")) / F.col("_width"))
-        ).cast("long"),
-    ).drop("_lo", "_width")
 
-    segs = rows.groupBy("_k", "_t", "_sub").agg(
+    def with_sub(frame: DataFrame) -> DataFrame:
+        # Only oversized (account, step) groups carry a sub-range width; the others stay whole.
+        return frame.join(sizing, ["_k", "_t"], "left").withColumn(
+            "_sub",
+            F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
+                F.floor((F.col("txn_id") - F.col("_lo")) / F.col("_width"))
+            ).cast("long"),
+        ).drop("_lo", "_width")
+
+    rows = with_sub(rows)
+    source = rows if stats_from is None else with_sub(source)
+
+    segs = source.groupBy("_k", "_t", "_sub").agg(
         F.count(F.lit(1)).alias("_c"),
         F.coalesce(F.sum("_x"), F.lit(0.0)).alias("_cs"),
-        F.max_by("_x", F.struct(*order)).alias("_last_x"),
+        F.max_by("_x", F.struct(*source_order)).alias("_last_x"),
     )
     seg_order = Window.partitionBy("_k").orderBy("_t", "_sub")
     earlier = seg_order.rowsBetween(Window.unboundedPreceding, -1)
