@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.monitoring import origin_account_summary
 from txnrisk.sources.tables import read_txns
-from txnrisk.streaming import jobs
+from txnrisk.streaming import changelog, jobs
 
 from compare import assert_frames_close
 
@@ -30,6 +30,6 @@ def test_alerts_are_raised_once_per_transaction(spark, small_dir, tmp_path):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     txns = _stage(spark, small_dir, landing, slice(None))
     jobs.start_rule_alerts(jobs.txn_stream(spark, landing, files_per_batch=4), out, ckpt).awaitTermination()
-    batches = spark.read.parquet(out)
+    batches = changelog.read_batches(spark, out)
     assert batches.count() == batches.select("txn_id").distinct().count()
     assert batches.count() == txns.where("isFlaggedFraud = 1").select("txn_id").distinct().count()

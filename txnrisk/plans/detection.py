@@ -17,6 +17,7 @@ from txnrisk.operators import splits as sp
 from txnrisk.operators.features import model_features
 from txnrisk.operators.ordering import top_n_per_group, with_global_rank
 from txnrisk.schema import MODEL_FEATURES, TXN_COLUMNS
+from txnrisk.sources.fs import new_run_folder
 from txnrisk.sources.reports import write_report
 from txnrisk.sources.tables import ensure_checkpoint_dir, job_dir, materialize, read_txns
 
@@ -161,7 +162,7 @@ def anomaly_backtest(
 
     Returns the top-k table ``(top_k, fraud_hits, precision_at_k, recall_at_k)``.
     """
-    out = output_dir or job_dir(spark, "anomaly_backtest", data_dir)
+    out = new_run_folder(output_dir or job_dir(spark, "anomaly_backtest", data_dir))
     split = split_features(spark, data_dir)
     scored = materialize(_score_test(split, n_trees, seed), "anomaly_scored")
     as_scores = scored.select(F.lit(ANOMALY_MODEL).alias("model"), "txn_id", "step", "isFraud", F.col("anomaly_score").alias("score"))
@@ -229,7 +230,7 @@ def model_backtest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes the split summary, the metrics and the scored test rows; returns the metrics.
     """
-    out = output_dir or job_dir(spark, "model_backtest", data_dir)
+    out = new_run_folder(output_dir or job_dir(spark, "model_backtest", data_dir))
     split, sample, results = _supervised(spark, data_dir, ("logistic_regression", "random_forest"), rf_trees=rf_trees)
     metrics = []
     scored_all = None

@@ -9,6 +9,7 @@ from txnrisk.operators.catalog import feature_catalog
 from txnrisk.operators.features import model_features
 from txnrisk.schema import ARRIVAL_ORDER, VELOCITY_WINDOWS
 from txnrisk.sources import csv_lines, feature_store, versions
+from txnrisk.sources.fs import new_run_folder
 from txnrisk.sources.tables import job_dir, read_lines, read_txns
 
 
@@ -42,7 +43,7 @@ def latest_txn_versions(spark: SparkSession, data_dir: str, table: str | None =
 
 def ingest_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse raw export lines into typed rows, write them and the quarantine, return the rows."""
-    out = output_dir or job_dir(spark, "ingest_csv_lines", data_dir)
+    out = new_run_folder(output_dir or job_dir(spark, "ingest_csv_lines", data_dir))
     typed, quarantine = csv_lines.parse_lines(read_lines(spark, data_dir))
     paths = csv_lines.write_ingested(typed, quarantine, out)
     return spark.read.parquet(paths["transactions"])
@@ -72,8 +73,9 @@ def load_or_build_features(
         txns = txns.orderBy(*ARRIVAL_ORDER).limit(row_limit)
     options = {"windows": list(windows), "row_limit": row_limit}
     fingerprint = feature_store.input_fingerprint(txns, options)
-    path = feature_store.copy_path(root, fingerprint)
     built = model_features(txns, windows)
-    if not (reuse and feature_store.is_complete(spark, path, fingerprint)):
+    path = feature_store.complete_copy(spark, root, fingerprint) if reuse else None
+    if path is None:
+        path = feature_store.new_copy_path(root, fingerprint)
         feature_store.save_features(spark, built, feature_catalog(built), path, fingerprint)
     return feature_store.load_features(spark, path, built.columns)

@@ -12,6 +12,7 @@ from txnrisk.operators import monitoring as m
 from txnrisk.operators import quality as q
 from txnrisk.plans import detection, ingest
 from txnrisk.plans import quality as quality_jobs
+from txnrisk.sources.fs import new_run_folder
 from txnrisk.sources.reports import read_report, write_report
 from txnrisk.sources.tables import job_dir, read_txns
 
@@ -47,7 +48,7 @@ def monitoring_report(spark: SparkSession, data_dir: str, output_dir: str | None
     The per-account reports can be as large as the log and keep their partitions; the
     others are one row per metric, type, label or period and are written as one file.
     """
-    out = output_dir or job_dir(spark, "monitoring_report", data_dir)
+    out = new_run_folder(output_dir or job_dir(spark, "monitoring_report", data_dir))
     reports = monitoring_reports(read_txns(spark, data_dir))
     for name, df in reports.items():
         write_report(df, out, name, small=name not in LARGE_REPORTS)
@@ -61,7 +62,7 @@ def business_summary(
 
     Saved anomaly top-k and model metric reports are appended when they exist.
     """
-    out = output_dir or job_dir(spark, "business_summary", data_dir)
+    out = new_run_folder(output_dir or job_dir(spark, "business_summary", data_dir))
     txns = read_txns(spark, data_dir)
     audit = q.audit_summary(txns).where(F.col("metric").isin("row_count", "duplicate_rows", "fraud_count", "fraud_rate"))
     sections = [audit.select(F.lit("audit").alias("section"), "metric", "value")]
@@ -109,7 +110,7 @@ def run_phases(
     ``row_limit`` applies to the feature build only; audit and monitoring read the whole
     log. Returns one row per phase with its output folder.
     """
-    out = output_dir or job_dir(spark, "phases", data_dir)
+    out = new_run_folder(output_dir or job_dir(spark, "phases", data_dir))
     done = []
     for phase in phases:
         target = os.path.join(out, phase)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import quality as q
+from txnrisk.sources.fs import new_run_folder
 from txnrisk.sources.reports import write_report
 from txnrisk.sources.tables import job_dir, read_txns
 
@@ -73,12 +74,13 @@ def merge_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The six audit reports, written to ``output_dir``; returns the audit summary.
+    """The six audit reports, written to a new run folder under ``output_dir``; returns the
+    audit summary.
 
     Every report is an aggregate over the log with partial aggregation, reading only the
     columns it needs; only the duplicate count shuffles rows by their content.
     """
-    out = output_dir or job_dir(spark, "quality_audit", data_dir)
+    out = new_run_folder(output_dir or job_dir(spark, "quality_audit", data_dir))
     txns = read_txns(spark, data_dir)
     summary = q.audit_summary(txns)
     reports = {

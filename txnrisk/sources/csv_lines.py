@@ -149,9 +149,12 @@ def read_transactions_csv(spark: SparkSession, path: str, mode: str = "PERMISSIV
 
 
 def write_ingested(typed: DataFrame, quarantine: DataFrame, out_dir: str) -> dict[str, str]:
-    """Typed rows to Parquet with the fixed schema; quarantined lines beside them."""
+    """Typed rows to Parquet with the fixed schema; quarantined lines beside them.
+
+    ``out_dir`` should be a new folder (see ``fs.new_run_folder``); nothing is replaced.
+    """
     rows = os.path.join(out_dir, "transactions")
     bad = os.path.join(out_dir, "quarantine")
-    typed.write.mode("overwrite").parquet(rows)
-    quarantine.write.mode("overwrite").parquet(bad)
+    typed.write.parquet(rows)
+    quarantine.write.parquet(bad)
     return {"transactions": rows, "quarantine": bad}

@@ -1,15 +1,17 @@
 """Saved feature tables that are reused only when they match their input and options.
 
-A build writes to a fresh folder named by a fingerprint of the input rows and the build
-options, partitioned by ``day``, with the feature catalog beside it, and then writes a
-``_COMPLETE`` marker holding the fingerprint. A reader trusts a copy only when the
-marker exists and matches, so a build stopped part-way is never read as finished.
+A build writes to a new folder named by a fingerprint of the input rows and the build
+options (plus a unique suffix), partitioned by ``day``, with the feature catalog beside
+it, and then adds a ``_COMPLETE`` marker holding the fingerprint. A reader trusts a copy
+only when the marker exists and matches, so a build stopped part-way is never read as
+finished; nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +35,8 @@ def input_fingerprint(df: DataFrame, options: dict) -> str:
     return hashlib.sha256(payload.encode()).hexdigest()[:24]
 
 
-def copy_path(root: str, fingerprint: str) -> str:
-    return root.rstrip("/") + f"/features-{fingerprint}"
+def new_copy_path(root: str, fingerprint: str) -> str:
+    return root.rstrip("/") + f"/features-{fingerprint}-{uuid.uuid4().hex[:8]}"
 
 
 def is_complete(spark: SparkSession, path: str, fingerprint: str) -> bool:
@@ -42,10 +44,19 @@ def is_complete(spark: SparkSession, path: str, fingerprint: str) -> bool:
     return bool(text) and json.loads(text).get("fingerprint") == fingerprint
 
 
+def complete_copy(spark: SparkSession, root: str, fingerprint: str) -> str | None:
+    """A finished copy built from this fingerprint, if any."""
+    for name in sorted(fs.list_names(spark, root)):
+        path = f"{root.rstrip('/')}/{name}"
+        if name.startswith(f"features-{fingerprint}-") and is_complete(spark, path, fingerprint):
+            return path
+    return None
+
+
 def save_features(spark: SparkSession, features: DataFrame, catalog: DataFrame, path: str, fingerprint: str) -> None:
     """Write features by day and the catalog beside them, then mark the copy complete."""
-    features.write.mode("overwrite").partitionBy("day").parquet(path + "/table")
-    catalog.coalesce(1).write.mode("overwrite").option("header", True).csv(path + "/feature_catalog")
+    features.write.partitionBy("day").parquet(path + "/table")
+    catalog.coalesce(1).write.option("header", True).csv(path + "/feature_catalog")
     fs.write_text_atomic(spark, path + "/" + MARKER, json.dumps({"fingerprint": fingerprint}))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,14 +44,43 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to a temporary file beside ``path`` and rename it into place."""
+    """Write ``text`` to a new temporary file beside ``path`` and rename it to ``path``.
+
+    ``path`` must not exist yet: files are never replaced or deleted, so a reader sees
+    either no file or the whole text.
+    """
     fs, p = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(f"{path} already exists")
+
+
+def write_versioned(spark: SparkSession, folder: str, seq: int, text: str) -> None:
+    """Add version ``seq`` of a small document kept as numbered files in ``folder``."""
+    write_text_atomic(spark, f"{folder.rstrip('/')}/{seq:08d}.json", text)
+
+
+def read_latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The highest-numbered version in ``folder``, or ``None`` before the first."""
+    names = sorted(n for n in list_names(spark, folder) if n.endswith(".json") and n[:8].isdigit())
+    return read_text(spark, f"{folder.rstrip('/')}/{names[-1]}") if names else None
+
+
+def new_run_folder(base: str) -> str:
+    """A fresh folder name under ``base`` for one run; names sort by start time."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_complete_run(spark: SparkSession, base: str, marker: str) -> str | None:
+    """The newest run folder under ``base`` that holds ``marker`` (a path inside the run)."""
+    runs = sorted((n for n in list_names(spark, base) if n.startswith("run-")), reverse=True)
+    for run in runs:
+        if exists(spark, f"{base.rstrip('/')}/{run}/{marker}"):
+            return f"{base.rstrip('/')}/{run}"
+    return None

@@ -97,5 +97,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = os.path.join(base, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

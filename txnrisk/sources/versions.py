@@ -3,9 +3,10 @@
 Rows are spread over hash buckets of ``txn_id``. Merging a batch reads only the buckets
 the batch touches, keeps the later version per id, and writes those buckets to a new
 generation folder; a manifest, replaced atomically, then points each touched bucket at
-its new generation and records the batch id. Until the manifest is replaced the old
-generation stays current, so a stop at any moment loses nothing, and a rerun of the
-batch rewrites the same unreferenced folder. A batch already in the manifest is skipped.
+its new generation and records the batch id. Manifests are numbered files, each added
+once and never replaced; the highest is current. Until it is added the old generation
+stays current, so a stop at any moment loses nothing; a rerun of the batch writes a new
+generation folder. A batch already in the manifest is skipped.
 The merge is a per-id maximum, so batches may arrive in any order.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +41,12 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("txn_id"), F.lit(buckets)).cast("int")
 
 
-def _manifest_path(table: str) -> str:
-    return table.rstrip("/") + "/_manifest.json"
+def _manifests(table: str) -> str:
+    return table.rstrip("/") + "/_manifests"
 
 
 def read_manifest(spark: SparkSession, table: str) -> dict:
-    text = fs.read_text(spark, _manifest_path(table))
+    text = fs.read_latest_version(spark, _manifests(table))
     return json.loads(text) if text else {"batches": [], "buckets": {}}
 
 
@@ -84,9 +86,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: str
     existing = _read_buckets(spark, table, manifest, touched)
     combined = incoming if existing is None else existing.unionByName(incoming)
     merged = latest_versions(combined).withColumn("bucket", _bucket(buckets))
-    gen = f"g{len(manifest['batches']) + 1:06d}-" + re.sub(r"[^A-Za-z0-9_.-]", "_", batch_id)
-    merged.repartition("bucket").write.mode("overwrite").parquet(f"{table.rstrip('/')}/{gen}")
+    seq = len(manifest["batches"]) + 1
+    gen = f"g{seq:06d}-{uuid.uuid4().hex[:8]}-" + re.sub(r"[^A-Za-z0-9_.-]", "_", batch_id)[:80]
+    merged.repartition("bucket").write.parquet(f"{table.rstrip('/')}/{gen}")
     manifest["buckets"].update({str(b): gen for b in touched})
     manifest["batches"].append(batch_id)
-    fs.write_text_atomic(spark, _manifest_path(table), json.dumps(manifest, sort_keys=True))
+    fs.write_versioned(spark, _manifests(table), seq, json.dumps(manifest, sort_keys=True))
     return True

@@ -1,14 +1,17 @@
 """An exactly-once sink for streaming aggregates without a table format.
 
-Each micro-batch writes the rows it produced to ``<target>/batch_id=<n>``, replacing that
-folder only. Stateful queries emit absolute values (the current total of a key), so a
-batch re-run after a restart rewrites the same folder with the same rows, and the
-current table is, per key, the row of the highest batch id. Spark's checkpoint makes the
-query resume at the first batch not committed.
+Each micro-batch writes the rows it produced to a new attempt folder,
+``<target>/batch_id=<n>/attempt=<id>``; Spark marks a finished attempt with ``_SUCCESS``.
+Readers take one finished attempt per batch id, so a batch re-run after a restart is
+never counted twice and nothing is overwritten or deleted. Stateful queries emit
+absolute values (the current total of a key), so the current table is, per key, the
+row of the highest batch id. Spark's checkpoint makes the query resume at the first
+batch not committed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,22 +25,37 @@ def batch_writer(target: str, prepare: Callable[[DataFrame, int], DataFrame] | N
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch, batch_id) if prepare else batch
-        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        rows.write.parquet(f"{target.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
 
+def finished_attempts(spark: SparkSession, target: str) -> list[str]:
+    """One finished attempt folder per batch id (the first by name)."""
+    root = target.rstrip("/")
+    paths = []
+    for batch in sorted(n for n in fs.list_names(spark, root) if n.startswith("batch_id=")):
+        done = sorted(
+            a for a in fs.list_names(spark, f"{root}/{batch}")
+            if a.startswith("attempt=") and fs.exists(spark, f"{root}/{batch}/{a}/_SUCCESS")
+        )
+        if done:
+            paths.append(f"{root}/{batch}/{done[0]}")
+    return paths
+
+
 def has_batches(spark: SparkSession, target: str) -> bool:
-    return any(n.startswith("batch_id=") for n in fs.list_names(spark, target))
+    return bool(finished_attempts(spark, target))
 
 
 def read_batches(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame:
     """All batch rows with their ``batch_id``; empty (with ``schema``) before the first batch."""
-    if not has_batches(spark, target):
+    paths = finished_attempts(spark, target)
+    if not paths:
         if schema is None:
             raise ValueError(f"no batches written under {target}")
         return spark.createDataFrame([], schema + ", batch_id int")
-    return spark.read.parquet(target)
+    return spark.read.option("basePath", target.rstrip("/")).parquet(*paths).drop("attempt")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
