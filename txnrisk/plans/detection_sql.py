@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over a ``txns`` view) for the chronological splits."""
+"""Definition SQL (DuckDB, over a ``txns`` view) for the chronological splits."""
 
 SPLIT_CUTS = """
 WITH s AS (SELECT DISTINCT step FROM txns WHERE step IS NOT NULL),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over ``txns`` and ``risk_periods`` views) for the feature jobs.
+"""Definition SQL (DuckDB, over ``txns`` and ``risk_periods`` views) for the feature jobs.
 
 The feature statements use plain windows over each account's whole history, the
 definition the segmented Spark scan must reproduce.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over ``txns`` and ``txn_lines`` views) for the ingestion jobs."""
+"""Definition SQL (DuckDB, over ``txns`` and ``txn_lines`` views) for the ingestion jobs."""
 
 ROW_COUNT_SQL = """
 SELECT file_name, CAST(count(*) AS BIGINT) AS line_count, CAST(count(*) - 1 AS BIGINT) AS row_count

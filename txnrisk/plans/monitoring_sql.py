@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over a ``txns`` view) for the monitoring jobs.
+"""Definition SQL (DuckDB, over a ``txns`` view) for the monitoring jobs.
 
 Each statement restates a report from its definition with plain GROUP BY and window
 clauses; the tests run it on small tables and compare it with the Spark job.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over a ``txns`` view) for the data-quality jobs."""
+"""Definition SQL (DuckDB, over a ``txns`` view) for the data-quality jobs."""
 
 from txnrisk.plans.monitoring_sql import CLEAN
 
