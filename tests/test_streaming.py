@@ -12,7 +12,7 @@ def _stage(spark, small_dir, landing, days):
     day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
     all_days = [r[0] for r in txns.select(day.alias("d")).distinct().orderBy("d").collect()]
     for d in all_days[days]:
-        txns.where(day == F.lit(d)).coalesce(1).write.mode("overwrite").parquet(f"{landing}/arrival={d.isoformat()}")
+        txns.where(day == F.lit(d)).coalesce(1).write.parquet(f"{landing}/arrival={d.isoformat()}")
     return txns
 
 
