@@ -567,3 +567,33 @@ def log_amount_histogram(txns: DataFrame, bins: int = 50) -> DataFrame:
         (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_high"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
+
+
+def rule_by_amount_band(txns: DataFrame) -> DataFrame:
+    """The existing rule against the label per amount band of one power of ten.
+
+    Band ``k`` holds amounts in ``[10^k, 10^(k+1))``; amounts of zero or less form band
+    ``-1000`` (no bounds); missing amounts are left out. Precision is TP over flagged
+    rows and recall TP over fraud rows in the band, 0 on an empty denominator.
+    """
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    df = txns.select(amount.alias("amount"), "isFraud", "isFlaggedFraud").where(F.col("amount").isNotNull())
+    band = F.when(F.col("amount") > 0, F.floor(F.log10("amount"))).otherwise(F.lit(-1000)).cast("int")
+    agg = df.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        _count_if(_is_fraud()).alias("fraud_count"),
+        _count_if(F.col("isFlaggedFraud") == 1).alias("flagged_count"),
+        _count_if(_is_fraud() & (F.col("isFlaggedFraud") == 1)).alias("true_positives"),
+    )
+    positive = F.col("band") != -1000
+    return agg.select(
+        "band",
+        F.when(positive, F.pow(F.lit(10.0), F.col("band"))).alias("band_low"),
+        F.when(positive, F.pow(F.lit(10.0), F.col("band") + 1)).alias("band_high"),
+        "txn_count",
+        "fraud_count",
+        "flagged_count",
+        "true_positives",
+        safe_divide("true_positives", "flagged_count").alias("precision"),
+        safe_divide("true_positives", "fraud_count").alias("recall"),
+    ).orderBy("band")

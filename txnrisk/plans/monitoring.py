@@ -104,3 +104,8 @@ def daily_type_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.log_amount_histogram(read_txns(spark, data_dir))
+
+
+def rule_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the existing rule catches and misses fraud, by amount band."""
+    return m.rule_by_amount_band(read_txns(spark, data_dir))

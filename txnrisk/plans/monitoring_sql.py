@@ -295,3 +295,20 @@ SELECT txn_id, step, type, amount, nameOrig, nameDest, isFraud, received_at FROM
   SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY received_at) AS rn FROM txns WHERE isFlaggedFraud = 1
 ) WHERE rn = 1
 """
+
+RULE_BY_AMOUNT_BAND_SQL = CLEAN + """
+, b AS (
+  SELECT CASE WHEN amount > 0 THEN CAST(floor(log10(amount)) AS INTEGER) ELSE -1000 END AS band, isFraud, isFlaggedFraud
+  FROM t WHERE amount IS NOT NULL
+)
+SELECT band, CASE WHEN band <> -1000 THEN pow(10.0, band) END AS band_low,
+  CASE WHEN band <> -1000 THEN pow(10.0, band + 1) END AS band_high,
+  CAST(count(*) AS BIGINT) AS txn_count, CAST(count(*) FILTER (WHERE isFraud = 1) AS BIGINT) AS fraud_count,
+  CAST(count(*) FILTER (WHERE isFlaggedFraud = 1) AS BIGINT) AS flagged_count,
+  CAST(count(*) FILTER (WHERE isFraud = 1 AND isFlaggedFraud = 1) AS BIGINT) AS true_positives,
+  CASE WHEN count(*) FILTER (WHERE isFlaggedFraud = 1) = 0 THEN 0
+    ELSE count(*) FILTER (WHERE isFraud = 1 AND isFlaggedFraud = 1) / count(*) FILTER (WHERE isFlaggedFraud = 1) END AS precision,
+  CASE WHEN count(*) FILTER (WHERE isFraud = 1) = 0 THEN 0
+    ELSE count(*) FILTER (WHERE isFraud = 1 AND isFlaggedFraud = 1) / count(*) FILTER (WHERE isFraud = 1) END AS recall
+FROM b GROUP BY band
+"""
