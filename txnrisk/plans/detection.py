@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import classifiers as clf
+from txnrisk.operators import drift
 from txnrisk.operators import evaluation as ev
 from txnrisk.operators import isolation_forest as iso
 from txnrisk.operators import preprocessing as pp
@@ -243,3 +244,10 @@ def model_backtest(spark: SparkSession, data_dir: str, output_dir: str | None =
     write_report(table, out, "model_metrics")
     write_report(scored_all, out, "model_test_scored_rows", small=False)
     return table
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model feature moved between the fit period and the test period."""
+    split = split_features(spark, data_dir)
+    periods = split.withColumn("period", F.when(F.col("split") == "test", "test").otherwise("fit"))
+    return drift.feature_drift(periods, MODEL_FEATURES)
