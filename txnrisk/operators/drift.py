@@ -57,5 +57,5 @@ def feature_drift(split_df: DataFrame, features: Sequence[str], period_col: str
     shift = F.when(F.col("fit_std") > 0, (F.col("test_mean") - F.col("fit_mean")) / F.col("fit_std"))
     order = {c: i for i, c in enumerate(features)}
     names = split_df.sparkSession.createDataFrame(list(order.items()), "feature_name string, _order int")
-    out = F.broadcast(names).join(wide.withColumn("mean_shift_in_fit_std", shift), "feature_name", "left")
+    out = names.join(wide.withColumn("mean_shift_in_fit_std", shift), "feature_name", "left")
     return out.orderBy("_order").drop("_order")

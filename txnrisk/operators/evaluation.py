@@ -118,16 +118,20 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 
 def metrics_at_threshold(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Precision, recall, F1 and alert rate of ``score >= threshold`` per model."""
-    joined = scored.join(F.broadcast(thresholds.select("model", "threshold")), "model", "right")
+    # One threshold per model: broadcast onto the scored rows, then keep models without rows.
+    th = thresholds.select("model", "threshold")
+    joined = scored.join(F.broadcast(th), "model")
     predicted = F.col("score") >= F.col("threshold")
     fraud = F.col("isFraud") == 1
-    agg = joined.groupBy("model").agg(
-        F.first("threshold").alias("threshold"),
+    counts = joined.groupBy("model").agg(
         F.count_if(F.coalesce(predicted & fraud, F.lit(False))).alias("_tp"),
         F.count_if(F.coalesce(predicted, F.lit(False))).alias("_pred"),
         F.count_if(F.coalesce(fraud, F.lit(False))).alias("_pos"),
         F.count("score").alias("_n"),
     )
+    agg = th.join(counts, "model", "left").select(
+        "model", "threshold", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("_tp", "_pred", "_pos", "_n")]
+    )
     precision = safe_divide("_tp", "_pred")
     recall = safe_divide("_tp", "_pos")
     out = agg.withColumns({"precision": precision, "recall": recall})

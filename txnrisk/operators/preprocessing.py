@@ -27,7 +27,7 @@ def fit_medians(fit: DataFrame, features: Sequence[str]) -> DataFrame:
         clean, ["_all"], features, [0.5], ["median"], column_name="feature_name", rows_hint=fit.count()
     )
     names = fit.sparkSession.createDataFrame([(c, i) for i, c in enumerate(features)], "feature_name string, _order int")
-    return F.broadcast(names).join(med.drop("_all"), "feature_name", "left").orderBy("_order").select("feature_name", "median")
+    return names.join(med.drop("_all"), "feature_name", "left").orderBy("_order").select("feature_name", "median")
 
 
 def medians_dict(medians: DataFrame) -> dict[str, float | None]:

@@ -60,7 +60,7 @@ def split_summary(split_df: DataFrame, names: Sequence[str], split_col: str = "s
         F.min("step").alias("min_step"),
         F.max("step").alias("max_step"),
     )
-    out = F.broadcast(wanted).join(agg, split_col, "left")
+    out = wanted.join(agg, split_col, "left")
     return out.select(
         split_col,
         F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),

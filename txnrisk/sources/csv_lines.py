@@ -126,7 +126,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     )
     spark = lines.sparkSession
     names = spark.createDataFrame([(i, c) for i, c in enumerate(SOURCE_COLUMNS)], "_pos int, column string")
-    out = F.broadcast(names).join(agg, "_pos", "left")
+    out = names.join(agg, "_pos", "left")
     dtype = (
         F.when(F.col("_n").isNull(), F.lit("string"))
         .when(F.col("_int"), F.lit("int"))
