@@ -24,11 +24,11 @@ SYMBOLS = b"#*$%&|<>"
 #: Relative width of a sketch's classes.
 PRECISION = 0.02
 
-#: Each measure with the share that is never unusual.
+#: Each measure, as two of the counts to divide, and the share that is never unusual.
 MEASURES = {
-    "symbols": (F.col("n_symbols") / F.col("word_chars"), 0.05),
-    "capitals": (F.col("n_capitals") / F.col("word_chars"), 0.30),
-    "repeated_lines": (F.col("n_dup_lines") / F.col("n_words"), 0.05),
+    "symbols": ("n_symbols", "word_chars", 0.05),
+    "capitals": ("n_capitals", "word_chars", 0.30),
+    "repeated_lines": ("n_dup_lines", "n_words", 0.05),
 }
 
 
@@ -79,12 +79,17 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
+def _share(name: str) -> Column:
+    part, whole, _ = MEASURES[name]
+    return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+
+
 def sketches(measured: DataFrame) -> DataFrame:
     """Quantile sketches: how many texts of each ``lang`` and ``source`` have a ``measure`` in each ``class``.
 
     Class ``c`` holds values from ``exp(c * PRECISION)`` up to the next class, the null class 0.
     """
-    values = F.array(*(F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, (value, _) in MEASURES.items()))
+    values = F.array(*(F.struct(F.lit(name).alias("measure"), _share(name).alias("value")) for name in MEASURES))
     each = measured.select("lang", "source", F.inline(values)).filter("value is not null")
     number = F.when(F.col("value") > 0, F.floor(F.log("value") / PRECISION))
     return each.groupBy("lang", "source", "measure", number.alias("class")).agg(F.count("*").alias("texts"))
@@ -105,7 +110,7 @@ def limits(sketch: DataFrame, least_texts: int = 200, spread: float = 4.0) -> Da
         upto = F.sum("texts").over(group.orderBy(F.col("class").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0))
         ranked = merged.withColumns({"upto": upto, "all": F.sum("texts").over(group), "value": F.coalesce(F.exp((F.col("class") + 1) * PRECISION), F.lit(0.0))})
         quantile = {q: F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("value"))) for q in (0.5, 0.75)}
-        slack = F.element_at(F.create_map(*(F.lit(x) for name, (_, free) in MEASURES.items() for x in (name, free))), F.col("measure"))
+        slack = F.element_at(F.create_map(*(F.lit(x) for name, (*_, free) in MEASURES.items() for x in (name, free))), F.col("measure"))
         limit = quantile[0.5] + spread * (quantile[0.75] - quantile[0.5]) + F.first(slack)
         by_measure = ranked.groupBy(*level, "measure").agg(limit.alias("limit"), F.first("all").alias("all"))
         by_measure = by_measure.filter(F.col("all") >= least_texts) if level else by_measure
@@ -129,8 +134,8 @@ def judge_quality(docs: DataFrame, least_texts: int = 200, spread: float = 4.0)
     of_group = limits(sketches(measured.filter("not base_failed")), least_texts, spread)
     joined = measured.join(of_group, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left").drop("_lang", "_source")
     unusual = F.lit(False)
-    for name, (value, _) in MEASURES.items():
-        unusual = unusual | F.coalesce(value > F.col("limits")[name], F.lit(False))
+    for name in MEASURES:
+        unusual = unusual | F.coalesce(_share(name) > F.col("limits")[name], F.lit(False))
     return joined.withColumn("kept", ~F.col("base_failed") & ~unusual).drop("limits")
 
 
