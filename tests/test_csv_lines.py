@@ -30,8 +30,16 @@ def test_parse(spark):
     bad_text = rows[("a.csv", 8)]
     assert bad_text["step"] is None and bad_text["amount"] is None and bad_text["oldbalanceOrg"] is None
     assert bad_text["isFraud"] == 1 and bad_text["isFlaggedFraud"] == 0 and bad_text["type"] == "cash_in"
-    reasons = {(r["file_name"], r["line_no"]): r["reason"] for r in quarantine.collect()}
-    assert reasons == {("a.csv", 7): "fields:10", ("b.csv", 1): "missing_header"}
+    reasons = sorted((r["file_name"], r["line_no"], r["reason"]) for r in quarantine.collect())
+    assert reasons == [("a.csv", 7, "fields:10"), ("b.csv", 1, "missing_header")]
+
+
+def test_quotes_that_are_not_closed_reach_to_the_end(spark):
+    # Made-up broken lines: a quote opened in the last field, and one in the first.
+    lines = [("c.csv", 2, '1,DEBIT,5.0,C1,0,0,C2,0,0,0,"1'), ("c.csv", 3, '"1,DEBIT,5.0,C1,0,0,C2,0,0,0,0')]
+    typed, quarantine = parse_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    assert [r["line_no"] for r in typed.collect()] == [2]
+    assert [(r["line_no"], r["reason"]) for r in quarantine.collect()] == [(3, "fields:1")]
 
 
 def test_infer_schema_uses_every_value(spark):

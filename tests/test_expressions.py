@@ -18,13 +18,13 @@ def test_hour_and_day_of_step(spark):
 
 
 def test_display_formats(spark):
-    df = spark.createDataFrame([(1234567, -1234.565, 0.0077, 0.00125)], "n long, m double, r double, h double")
+    df = spark.createDataFrame([(1234567, 13146.275, 0.0077, 0.00125)], "n long, m double, r double, h double")
     row = df.select(
         format_count(F.col("n")), format_money(F.col("m")), format_percent(F.col("r")), format_percent(F.col("h"))
     ).first()
     assert row[0] == "1,234,567"
-    # -1234.565 is stored just above -1234.565 in binary, so it rounds to -1,234.56 or -1,234.57 by its exact value.
-    assert row[1] in ("$-1,234.56", "$-1,234.57")
+    # The double nearest to 13146.275 is a little smaller.
+    assert row[1] == "$13,146.27"
     assert row[2] == "0.77%"
     assert row[3] == "0.12%"
 
@@ -33,3 +33,9 @@ def test_formats_keep_nulls(spark):
     df = spark.createDataFrame([(None, None)], "n long, m double")
     row = df.select(format_count(F.col("n")), format_money(F.col("m"))).first()
     assert row[0] is None and row[1] is None
+
+
+def test_money_is_rounded_by_its_exact_value(spark):
+    values = [0.125, 0.375, -2.675, 1.005, 99.995, 0.0, 1e9 + 0.555, -0.5, 123456789.125, 0.015625]
+    df = spark.createDataFrame([(v,) for v in values], "m double")
+    assert [r[0] for r in df.select(format_money(F.col("m"))).collect()] == [f"${v:,.2f}" for v in values]

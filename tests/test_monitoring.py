@@ -41,3 +41,16 @@ def test_daily_frame_cannot_flag_but_prior_frame_can(spark):
     # The seven quiet days have zero deviation, so the z-score is undefined, not a spike.
     assert prior[-1]["fraud_rate_zscore_prior"] is None and prior[-1]["fraud_rate_spike_flag"] is False
     assert prior[0]["prior_rate_mean_7"] is None and prior[1]["prior_rate_std_7"] is None
+
+
+def test_approximate_type_quantiles_are_near_the_exact_ones(spark):
+    import numpy as np
+
+    from txnrisk.operators.monitoring import approx_type_summary
+
+    rows = [(f"T{n}", float(i * i), 0) for n in (1, 2, 3, 4, 5, 3000) for i in range(n)]
+    for r in approx_type_summary(spark.createDataFrame(rows, "type string, amount double, isFraud int")).collect():
+        amounts = [a for t, a, _ in rows if t == r["type"]]
+        for name, p in (("median_amount", 0.5), ("q95_amount", 0.95), ("q99_amount", 0.99)):
+            low, high = np.quantile(amounts, [max(0, p - 0.01), min(1, p + 0.01)])
+            assert low - 1e-9 <= r[name] <= high + 1e-9

@@ -1,8 +1,4 @@
-"""Display text for report numbers, computed on the executors.
-
-``format_number`` rounds half-up on the decimal value, so the exact double is first
-rounded half-to-even with ``bround`` (a decimal of the double's exact value).
-"""
+"""Display text for report numbers, computed on the executors."""
 
 from __future__ import annotations
 
@@ -10,10 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _exact_round(c: Column, digits: int) -> Column:
-    # Casting a double to a wide decimal keeps its exact binary value, so bround rounds
-    # the true value half to even rather than a shortened decimal form.
-    return F.bround(c.cast("decimal(38,18)"), digits)
+def _exact_round(c: Column) -> Column:
+    """A double rounded to hundredths by its exact binary value, ties to the even one."""
+    size = F.abs(c)
+    # The part after the point in units of 2^-56 is a whole number; so are its hundredths.
+    scaled = ((size - F.floor(size)) * F.lit(2.0**56)).cast("long") * 100
+    hundredths, rest, half = F.shiftright(scaled, 56), scaled.bitwiseAND(2**56 - 1), 2**55
+    up = (rest > half) | ((rest == half) & (hundredths % 2 == 1))
+    total = F.floor(size).cast("decimal(30,0)") * 100 + hundredths + up.cast("int")
+    return (F.when(c < 0, -total).otherwise(total) * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,2)")
 
 
 def format_count(c: Column) -> Column:
@@ -23,9 +24,9 @@ def format_count(c: Column) -> Column:
 
 def format_money(c: Column) -> Column:
     """Dollar amount with two decimals and separators: ``$1,234.56`` or ``$-1,234.56``."""
-    return F.when(c.isNotNull(), F.concat(F.lit("$"), F.format_number(_exact_round(c, 2), 2)))
+    return F.when(c.isNotNull(), F.concat(F.lit("$"), F.format_number(_exact_round(c), 2)))
 
 
 def format_percent(c: Column) -> Column:
     """A share as a percentage with two decimals: 0.0077 becomes ``0.77%``."""
-    return F.when(c.isNotNull(), F.concat(F.format_number(_exact_round(c * F.lit(100.0), 2), 2), F.lit("%")))
+    return F.when(c.isNotNull(), F.concat(F.format_number(_exact_round(c * F.lit(100.0)), 2), F.lit("%")))

@@ -155,19 +155,33 @@ def type_summary(txns: DataFrame) -> DataFrame:
 
 
 def approx_type_summary(txns: DataFrame, rank_error: float = 0.01) -> DataFrame:
-    """``type_summary`` with sketch quantiles: memory per type is bounded whatever its size."""
-    accuracy = int(10 / rank_error)
+    """``type_summary`` with sketch quantiles: memory per type is bounded whatever its size.
+
+    The sketch gives the amounts at 1,024 even ranks, which are all amounts of a smaller type;
+    quantiles are interpolated between the two nearest ones.
+    """
+    accuracy, ranks = int(10 / rank_error), 1024
     df = with_nan_as_null(txns.select("type", "amount", "isFraud")).where(F.col("type").isNotNull())
     base = df.groupBy("type").agg(
         F.count(F.lit(1)).alias("txn_count"),
         _count_if(_is_fraud()).alias("fraud_count"),
         _sum_or_zero("amount").alias("total_amount"),
         F.avg("amount").alias("avg_amount"),
-        F.percentile_approx("amount", [0.5, 0.95, 0.99], accuracy).alias("_q"),
+        F.count("amount").alias("_n"),
+        F.percentile_approx("amount", [i / ranks for i in range(1, ranks + 1)], accuracy).alias("_q"),
     )
-    base = base.select(
-        "*", *[F.col("_q")[i].alias(n) for i, n in enumerate(["median_amount", "q95_amount", "q99_amount"])]
-    ).drop("_q")
+
+    def amount_at(row):
+        place = F.greatest(F.lit(1), F.floor((row + 1) * ranks / F.col("_n"))).cast("int")
+        return F.when(F.col("_n") > 0, F.element_at("_q", F.least(F.lit(ranks), place)))
+
+    def quantile(level: float):
+        row = (F.col("_n") - 1) * level
+        low = amount_at(F.floor(row))
+        return low + (row - F.floor(row)) * (amount_at(F.ceil(row)) - low)
+
+    levels = {"median_amount": 0.5, "q95_amount": 0.95, "q99_amount": 0.99}
+    base = base.select("*", *[quantile(level).alias(name) for name, level in levels.items()]).drop("_q", "_n")
     return _type_summary_from(base).orderBy(F.desc("fraud_rate"), "type")
 
 

@@ -13,8 +13,8 @@ from txnrisk.functions.expressions import nan_to_null, safe_divide
 
 
 def mule_accounts(txns: DataFrame) -> DataFrame:
-    """Per account that received at least one fraudulent TRANSFER: what came in, from how
-    many senders, and what the account later sent out as CASH_OUT.
+    """Per account that received a fraudulent TRANSFER and cashed out from that hour on: what
+    came in, from how many senders, and what the account then sent out as CASH_OUT.
 
     ``pass_through_ratio`` is cash-out money after the first fraudulent inflow over the
     fraudulent money received (NULL when nothing came in). Ranked by fraud money received.
@@ -42,16 +42,16 @@ def mule_accounts(txns: DataFrame) -> DataFrame:
         F.count_if(F.col("isFraud") == 1).alias("fraud_cash_outs_after"),
         F.min("step").alias("first_cash_out_step"),
     )
-    out = inflow.join(cash, "account", "left")
+    out = inflow.join(cash, "account")
     return out.select(
         "account",
         "fraud_transfers_in",
         "distinct_fraud_senders",
         "fraud_amount_in",
         "first_fraud_in_step",
-        F.coalesce("cash_outs_after", F.lit(0)).cast("long").alias("cash_outs_after"),
-        F.coalesce("fraud_cash_outs_after", F.lit(0)).cast("long").alias("fraud_cash_outs_after"),
-        F.coalesce("cash_out_amount_after", F.lit(0.0)).alias("cash_out_amount_after"),
+        "cash_outs_after",
+        "fraud_cash_outs_after",
+        "cash_out_amount_after",
         "first_cash_out_step",
-        safe_divide(F.coalesce("cash_out_amount_after", F.lit(0.0)), F.col("fraud_amount_in"), fill=None).alias("pass_through_ratio"),
+        safe_divide(F.col("cash_out_amount_after"), F.col("fraud_amount_in"), fill=None).alias("pass_through_ratio"),
     ).orderBy(F.desc("fraud_amount_in"), "account")

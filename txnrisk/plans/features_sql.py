@@ -157,5 +157,5 @@ SELECT i.account, CAST(i.fraud_transfers_in AS BIGINT) AS fraud_transfers_in, CA
   CAST(coalesce(c.fraud_cash_outs_after, 0) AS BIGINT) AS fraud_cash_outs_after,
   coalesce(c.cash_out_amount_after, 0) AS cash_out_amount_after, c.first_cash_out_step,
   CASE WHEN i.fraud_amount_in <> 0 THEN coalesce(c.cash_out_amount_after, 0) / i.fraud_amount_in END AS pass_through_ratio
-FROM i LEFT JOIN c ON i.account = c.account
+FROM i JOIN c ON i.account = c.account
 """

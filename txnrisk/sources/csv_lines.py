@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from txnrisk.schema import INTEGER_SOURCE_COLUMNS, MONEY_COLUMNS, SOURCE_COLUMNS, SOURCE_SCHEMA
 
 HEADER = ",".join(SOURCE_COLUMNS)
-# A comma followed by an even number of double quotes lies outside quotes.
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+FIELD_END = "\0"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -52,12 +51,18 @@ def as_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
+def split_fields(text: Column) -> Column:
+    """The fields between commas outside double quotes; a quote that isn't closed reaches to the end."""
+    parts = F.transform(F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(FIELD_END))).otherwise(part))
+    return F.split(F.array_join(parts, '"'), FIELD_END, -1)
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Adds ``_kind`` and, for data lines, ``_fields`` (the comma-separated fields)."""
     text = line_text(F.col("line"))
     out = lines.withColumn("_text", text).withColumn("_kind", line_kind(F.col("_text")))
     return out.withColumn(
-        "_fields", F.when(F.col("_kind") == "data", F.split(F.col("_text"), SPLIT_OUTSIDE_QUOTES, -1))
+        "_fields", F.when(F.col("_kind") == "data", split_fields(F.col("_text")))
     )
 
 
@@ -82,21 +87,11 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             for c in SOURCE_COLUMNS
         ],
     )
-    malformed = data.where(F.size("_fields") != len(SOURCE_COLUMNS)).select(
-        "file_name", "line_no", "line", F.concat(F.lit("fields:"), F.size("_fields").cast("string")).alias("reason")
-    )
-    first = split.where(F.col("line_no") == 1).where(F.col("_kind") != "header").select(
-        "file_name", "line_no", "line", F.lit("missing_header").alias("reason")
-    )
-    return typed, malformed.unionByName(first)
-
-
-def header_checks(lines: DataFrame) -> DataFrame:
-    """Per file: whether its first line is the header."""
-    split = split_lines(lines)
-    return split.groupBy("file_name").agg(
-        F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("_kind") == "header")), F.lit(False)).alias("header_ok")
-    )
+    missing_header = (F.col("line_no") == 1) & (F.col("_kind") != "header")
+    malformed = (F.col("_kind") == "data") & (F.size("_fields") != len(SOURCE_COLUMNS))
+    fields = F.concat(F.lit("fields:"), F.size("_fields").cast("string"))
+    reason = F.when(missing_header, F.lit("missing_header")).when(malformed, fields)
+    return typed, split.withColumn("reason", reason).where("reason is not null").select("file_name", "line_no", "line", "reason")
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:

@@ -25,11 +25,11 @@ def input_fingerprint(df: DataFrame, options: dict) -> str:
     """A digest of the row multiset and the options: row count and the sum of row hashes.
 
     Summing 64-bit row hashes as a decimal ignores row order and partitioning, and counts
-    repeated rows (replays) each time.
+    repeated rows (replays) each time. Hashes skip nulls, so where nulls stand is hashed too.
     """
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)")).alias("h"),
     ).first()
     payload = json.dumps({"n": row["n"], "h": str(row["h"]), "columns": df.columns, "options": options}, sort_keys=True)
     return hashlib.sha256(payload.encode()).hexdigest()[:24]
