@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.words import document_key, hashed_words, slices, window_hashes
 
 #: Text that is hashed before its blocks and windows are dealt to shards, and text of a shard.
-BATCH_BYTES, SHARD_BYTES = 16 << 20, 24 << 20
+BATCH_BYTES, SHARD_BYTES = 8 << 20, 20 << 20
 
 #: Bits that say which blocks were hit. With more hits than an eighth of this, more windows are
 #: compared than need be, but none is missed.
@@ -94,7 +94,7 @@ def hit_blocks(docs: DataFrame, window: int, shards: int) -> np.ndarray:
     dealt = docs.select("text").mapInArrow(probe, "shard int, hashes binary, notes binary")
     found = dealt.groupBy("shard").applyInArrow(match, "shard int, bits binary")
     bits = np.zeros((shards, own_bits // 8), np.uint8)
-    for row in found.toLocalIterator():
+    for row in found.collect():
         bits[row.shard] = np.frombuffer(row.bits, np.uint8)
     return bits
 
@@ -102,7 +102,7 @@ def hit_blocks(docs: DataFrame, window: int, shards: int) -> np.ndarray:
 def repeated_windows(docs: DataFrame, window: int, shards: int) -> DataFrame:
     """The ``starts`` of windows of documents (``key``, ``text``) whose words also start anywhere else.
 
-    Starts are counted in words from 0. A document has several rows or none.
+    Starts are counted in words from 0. Documents without any have no row.
     """
     block = (window + 1) // 2
     hits = docs.sparkSession.sparkContext.broadcast(hit_blocks(docs, window, shards))
@@ -155,15 +155,22 @@ def repeated_windows(docs: DataFrame, window: int, shards: int) -> DataFrame:
         order, first, several = _equal_runs(np.concatenate(hashes))
         found = order[np.repeat(several, np.diff(np.append(first, len(order))))]
         keys, places = (np.concatenate([np.concatenate(x)[found], *more]) for x, more in ((keys, [k for k, _ in known]), (places, [p for _, p in known])))
+        keys, places = keys[places >= 0], places[places >= 0]
+        own, by, bounds = _deal(keys.view(np.uint64), shards)
+        yield pa.RecordBatch.from_arrays([pa.array(own), *(_binaries(x[by], bounds) for x in (keys, places))], names=["part", "keys", "places"])
+
+    def gather(table: pa.Table) -> pa.Table:
+        keys, places = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[c]]) for c, kind in (("keys", np.int64), ("places", np.int32)))
         order = np.lexsort((places, keys))
         keys, places = keys[order], places[order]
-        new = np.append(True, (keys[1:] != keys[:-1]) | (places[1:] != places[:-1]))[: len(keys)] & (places >= 0)
+        new = np.append(True, (keys[1:] != keys[:-1]) | (places[1:] != places[:-1]))
         own, first = np.unique(keys[new], return_index=True)
         starts = pa.ListArray.from_arrays(pa.array(np.append(first, new.sum()).astype(np.int32)), pa.array(places[new]))
-        yield pa.RecordBatch.from_arrays([pa.array(own), starts], names=["key", "starts"])
+        return pa.table([pa.array(own), starts], names=["key", "starts"])
 
     dealt = docs.select("key", "text").mapInArrow(compare, "shard int, hashes binary, keys binary, places binary")
-    return dealt.groupBy("shard").applyInArrow(match, "key long, starts array<int>")
+    found = dealt.groupBy("shard").applyInArrow(match, "part int, keys binary, places binary")
+    return found.groupBy("part").applyInArrow(gather, "key long, starts array<int>")
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -175,7 +182,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").withColumn("key", document_key())
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    starts = repeated_windows(docs, window, size // SHARD_BYTES + 1).groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    starts = repeated_windows(docs, window, size // SHARD_BYTES + 1)
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
