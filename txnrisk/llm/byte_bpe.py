@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -121,9 +122,15 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     place = encoded.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: token for token, rank in parse_ranks(shared.value).items()}.__getitem__
+        tokens = {rank: token for token, rank in parse_ranks(shared.value).items()}
+        table = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+        sizes = np.asarray(pc.fill_null(pc.binary_length(table), 0))
         for batch in batches:
-            data = [None if ids.as_py() is None else b"".join(map(token, ids.values.to_numpy().tolist())) for ids in batch.column(place)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], names=[*batch.schema.names, "data"])
+            lists = batch.column(place)
+            ids = lists.flatten()
+            # Taken one after another, the tokens' bytes lie end to end: the texts are slices of them.
+            ends = np.append(0, np.cumsum(sizes[ids]))[np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0)))]
+            data = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), table.take(ids).buffers()[2]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pc.if_else(lists.is_valid(), data, None)], names=[*batch.schema.names, "data"])
 
     return encoded.mapInArrow(run, f"{fields}, data binary")
