@@ -26,7 +26,7 @@ from txnrisk.llm.words import document_key, hashed_words, slices, word_count
 from txnrisk.sources.tables import materialize
 
 #: Text whose pairs are sent together, and text of a shard.
-BATCH_BYTES, SHARD_BYTES = 16 << 20, 40 << 20
+BATCH_BYTES, SHARD_BYTES = 8 << 20, 24 << 20
 
 #: Most words whose own frequency is used where they follow others; rarer ones share an average.
 HEAD_WORDS = 1 << 20
@@ -221,9 +221,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             for part in slices(batch, "text", BATCH_BYTES):
                 words, following, text = _pairs(part)
                 order = np.lexsort((following, words))
-                columns = _grouped(words[order], shards, following[order], text[order].astype(np.uint16))
-                keys = pa.array([np.asarray(part.column("key")).tobytes()] * len(columns[0]), pa.binary())
-                yield pa.RecordBatch.from_arrays([*columns, keys], names=["shard", "words", "sizes", "following", "texts", "keys"])
+                *columns, texts = _grouped(words[order], shards, following[order], text[order])
+                # Each shard numbers the texts that it gets words of.
+                own = [np.unique(np.frombuffer(x.as_buffer(), np.int64), return_inverse=True) for x in texts]
+                keys = np.asarray(part.column("key"))
+                columns += [pa.array([at.astype(np.uint16).tobytes() for _, at in own], pa.binary()), pa.array([keys[few].tobytes() for few, _ in own], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["shard", "words", "sizes", "following", "texts", "keys"])
 
     def answer(trie: pa.Table, asked: pa.Table) -> pa.Table:
         known_words, pointers, successors = (Packed(_mapped(trie[c][0])) if len(trie) else None for c in LEVELS[:3])
@@ -248,15 +251,23 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 score[seen[inside][equal]] += gain[at[equal]] / STEPS
             each = np.repeat(count, sizes)
             score += np.repeat(frequencies.smooth(count), sizes)
-            sums = [np.bincount(texts, x, len(keys)) for x in (each > 0, np.repeat(frequencies.plain(count), sizes), score)]
-            some = np.bincount(texts, minlength=len(keys)) > 0
-            found.append(pa.table([pa.array(x[some]) for x in (keys, sums[0].astype(np.int64), *sums[1:])], names=names))
-        return pa.concat_tables(found) if found else pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())], names=names)
+            found.append([keys, *(np.bincount(texts, x, len(keys)) for x in (each > 0, np.repeat(frequencies.plain(count), sizes), score))])
+        keys, *sums = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0, np.int64)] + [np.empty(0)] * 3
+        part = _shard(keys.view(np.uint64), shards)
+        order = np.argsort(part, kind="stable")
+        own, first = np.unique(part[order], return_index=True)
+        cuts = np.split(order, first[1:]) if len(own) else []
+        return pa.table([pa.array(own), *(pa.array([x[c].tobytes() for c in cuts], pa.binary()) for x in (keys, *sums))], names=["part", *names])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, *sums = (_joined(table[c], kind) for c, kind in zip(names, (np.int64, float, float, float)))
+        own, at = np.unique(keys, return_inverse=True)
+        return pa.table([pa.array(own), *(pa.array(np.bincount(at, x)) for x in sums)], names=["key", *(f"_{c}" for c in names[1:])])
 
     names = ["key", "n_known", "base_score", "score"]
     asked = docs.select("key", "text").mapInArrow(ask, "shard long, words binary, sizes binary, following binary, texts binary, keys binary")
-    answers = tries.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(answer, "key long, n_known long, base_score double, score double")
-    sums = answers.groupBy("key").agg(*(F.sum(c).alias(f"_{c}") for c in names[1:]))
+    answers = tries.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(answer, "part long, key binary, n_known binary, base_score binary, score binary")
+    sums = answers.groupBy("part").applyInArrow(add_up, "key long, _n_known double, _base_score double, _score double")
     # Rows that are equal share a key, and so the sum of their scores.
     rows = docs.groupBy("key", "doc_id", "held_out").agg(F.count("*").cast("int").alias("_rows"), F.first(word_count(F.col("text")) + 1).alias("n_tokens"))
     end = float(frequencies.plain(np.array(ends)))
