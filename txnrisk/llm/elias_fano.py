@@ -32,12 +32,17 @@ def pack(values: np.ndarray) -> bytes:
 
 
 class Packed:
-    """Numbers from ``pack`` in a buffer, which may be a memory-mapped file."""
+    """Numbers from ``pack`` in a buffer, which may be a memory-mapped file.
+
+    Blocks stay unpacked once a search has opened them.
+    """
 
     def __init__(self, data: np.ndarray) -> None:
         blocks = int(data[:8].view(np.int64)[0])
         self.heads = data[8 : 8 + blocks * HEADER.itemsize].view(HEADER)
         self.body = data[8 + blocks * HEADER.itemsize :]
+        self.starts = np.append(0, np.cumsum(self.heads["count"], dtype=np.int64))
+        self.opened: dict[int, np.ndarray] = {}
 
     def block(self, number: int) -> np.ndarray:
         head = self.heads[number]
@@ -56,13 +61,13 @@ class Packed:
 
     def successors(self, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first number that isn't below each of the sorted ``sought`` ones, and whether it is equal."""
-        place, equal = np.full(len(sought), int(self.heads["count"].sum())), np.zeros(len(sought), bool)
-        ends = np.searchsorted(sought, self.heads["last"], side="right")
-        start = 0
-        for number, end in enumerate(ends.tolist()):
-            if end > start:
-                numbers = self.block(number)
+        place, equal = np.full(len(sought), self.starts[-1]), np.zeros(len(sought), bool)
+        blocks, first = np.unique(np.searchsorted(self.heads["last"], sought), return_index=True)
+        for number, start, end in zip(blocks.tolist(), first, np.append(first[1:], len(sought))):
+            if number < len(self.heads):
+                if number not in self.opened:
+                    self.opened[number] = self.block(number)
+                numbers = self.opened[number]
                 found = np.searchsorted(numbers, sought[start:end])
-                place[start:end], equal[start:end] = found + number * BLOCK, numbers[found] == sought[start:end]
-            start = max(start, end)
+                place[start:end], equal[start:end] = found + self.starts[number], numbers[found] == sought[start:end]
         return place, equal
