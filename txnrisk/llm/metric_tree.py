@@ -59,29 +59,55 @@ def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.array(nodes, NODE), np.concatenate(order), np.concatenate(apart)
 
 
-def search(nodes: np.ndarray, centers: np.ndarray, vectors: np.ndarray, apart: np.ndarray, ids: np.ndarray, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``ids`` with the ``k`` largest products with ``query``, ties to the smaller id, and their products."""
-    length = np.sqrt(query @ query) * (1 + 1e-9)
-    found, scores, least = ids[:0], np.empty(0), -np.inf
-    heap = [(-np.inf, 0, centers[0] @ query)]
-    while heap and -heap[0][0] >= least - 1e-3:
-        _, n, product = heapq.heappop(heap)
+def _best(which: np.ndarray, scores: np.ndarray, found: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best finds of each query, ties to the smaller id; raises ``least`` to each ``k``-th score."""
+    order = np.lexsort((found, -scores, which))
+    which, scores, found = which[order], scores[order], found[order]
+    ends = np.cumsum(np.bincount(which, minlength=len(least)))
+    starts = np.append(0, ends[:-1])
+    full = ends - starts >= k
+    least[full] = scores[starts[full] + k - 1]
+    kept = np.arange(len(which)) - starts[which] < k
+    return which[kept], scores[kept], found[kept]
+
+
+def search(nodes: np.ndarray, centers: np.ndarray, vectors: np.ndarray, apart: np.ndarray, ids: np.ndarray, queries: np.ndarray, own_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` largest products of each of ``queries`` with the tree's vectors, ties to the smaller of ``ids``.
+
+    Returns the query's number, the score and the id of each. A node is opened once, for all queries
+    that its bound leaves open, from the best bound down.
+    """
+    lengths = np.maximum(np.sqrt((queries**2).sum(axis=1)) * (1 + 1e-9), 1e-30)
+    least = np.full(len(queries), -np.inf)
+    best, fresh, waiting = (np.empty(0, np.int64), np.empty(0), ids[:0]), [], 0
+    heap = [(-np.inf, 0, queries @ centers[0])]
+    while heap:
+        _, n, products = heapq.heappop(heap)
         part = slice(nodes["begin"][n], nodes["end"][n])
+        asking = np.flatnonzero(products + lengths * nodes["radius"][n] >= least - 1e-3)
+        if not len(asking):
+            continue
+        # A member this far from the routing vector, or farther, can matter to one of the queries.
+        far = ((least[asking] - 1e-3 - products[asking]) / lengths[asking]).min()
         if nodes["leaf"][n]:
-            open_ = np.flatnonzero(product + length * apart[part] >= least - 1e-3) + part.start
-            found, scores = np.append(found, ids[open_]), np.append(scores, vectors[open_] @ query)
-            best = np.lexsort((found, -scores))
-            best = best[found[best] != own_id][:k]
-            found, scores = found[best], scores[best]
-            least = scores[-1] if len(best) == k else -np.inf
+            rows = np.flatnonzero(apart[part] >= far) + part.start
+            scores = queries[asking] @ vectors[rows].T
+            query, row = np.nonzero(scores >= least[asking, None])
+            which, found = asking[query], ids[rows[row]]
+            other = found != own_ids[which]
+            fresh.append((which[other], scores[query, row][other], found[other]))
+            waiting += len(which)
+            if waiting >= k * len(queries) // 4:
+                best, fresh, waiting = _best(*map(np.concatenate, zip(best, *fresh)), k, least), [], 0
         else:
             radius = nodes["radius"][part]
-            open_ = np.flatnonzero(product + length * (nodes["apart"][part] + radius) >= least - 1e-3)
-            products = centers[part][open_] @ query
-            for child, p, most in zip((open_ + part.start).tolist(), products, (products + length * radius[open_]).tolist()):
-                if most >= least - 1e-3:
-                    heapq.heappush(heap, (-most, child, p))
-    return found, scores
+            open_ = np.flatnonzero(nodes["apart"][part] + radius >= far)
+            children = np.full((len(open_), len(queries)), -np.inf)
+            children[:, asking] = centers[part][open_] @ queries[asking].T
+            bounds = children[:, asking].mean(axis=1) + lengths[asking].mean() * radius[open_]
+            for child, bound, p in zip((open_ + part.start).tolist(), bounds.tolist(), children):
+                heapq.heappush(heap, (-bound, child, p))
+    return _best(*map(np.concatenate, zip(best, *fresh)), k, least)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -149,8 +175,8 @@ def largest_products(vectors: DataFrame, queries: Column, k: int = 20) -> DataFr
                 centers, rows = np.frombuffer(raw[1]).reshape(len(nodes), width), np.frombuffer(raw[2]).reshape(len(ids), width)
                 queries = batch.column("queries")[row].values
                 own_ids = np.asarray(queries.field("vec_id"))
-                answers = [search(nodes, centers, rows, apart, ids, q, i, k) for i, q in zip(own_ids, _matrix(queries.field("vector")))]
-                columns = [np.repeat(own_ids, [len(found) for found, _ in answers]), *(np.concatenate(x) for x in zip(*answers))]
+                which, scores, found = search(nodes, centers, rows, apart, ids, _matrix(queries.field("vector")), own_ids, k)
+                columns = own_ids[which], found, scores
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["query_id", "vec_id", "score"])
 
     answers = meetings.select("width", "queries", *planted.columns[2:]).mapInArrow(look_up, "query_id long, vec_id long, score long")
