@@ -5,40 +5,45 @@ import pytest
 
 from txnrisk.operators.quantiles import exact_quantiles
 
+PROBS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+NAMES = [f"q{i}" for i in range(len(PROBS))]
 
-def _q(rows):
-    return {r["g"]: (r["p25"], r["p50"], r["p95"]) for r in rows}
 
-
-@pytest.mark.parametrize("max_group_rows", [1_000_000, 0])
-def test_small_case(spark, max_group_rows):
+def test_small_case(spark):
     df = spark.createDataFrame([("a", v) for v in (1.0, 2.0, 4.0, 10.0)], "g string, v double")
-    got = _q(exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.95], ["p25", "p50", "p95"], max_group_rows=max_group_rows).collect())
-    assert got["a"] == pytest.approx((1.75, 3.0, 9.1))
+    row = exact_quantiles(df, ["g"], "v", [0.95, 0.25, 0.5], ["p95", "p25", "p50"]).first()
+    assert (row["p25"], row["p50"], row["p95"]) == pytest.approx((1.75, 3.0, 9.1))
 
 
-def test_segmented_path_matches_numpy_with_ties_and_nulls(spark):
+@pytest.mark.parametrize("ranks", [4, 32, 1024])
+def test_matches_numpy_with_ties_nulls_and_tiny_groups(spark, ranks):
     rnd = random.Random(7)
     rows = []
-    for g, n in (("hot", 5000), ("cold", 37), ("one", 1)):
+    for g, n in (("hot", 20_000), ("cold", 37), ("two", 2), ("one", 1), (None, 9)):
         for _ in range(n):
             # Heavy ties: a third of the hot group's values are the same number.
             v = 5.0 if (g == "hot" and rnd.random() < 0.33) else round(rnd.lognormvariate(3, 1.5), 2)
             rows.append((g, v))
-    rows += [("hot", None), ("cold", float("nan"))]
-    df = spark.createDataFrame(rows, "g string, v double")
-    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    names = [f"q{i}" for i in range(len(probs))]
-    fast = {r["g"]: [r[n] for n in names] for r in exact_quantiles(df, ["g"], "v", probs, names).collect()}
-    seg = {r["g"]: [r[n] for n in names] for r in exact_quantiles(df, ["g"], "v", probs, names, max_group_rows=0, levels=5).collect()}
-    for g in ("hot", "cold", "one"):
+    rows += [("hot", None), ("cold", float("nan")), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r["g"]: [r[n] for n in NAMES] for r in exact_quantiles(df, ["g"], "v", PROBS, NAMES, ranks=ranks).collect()}
+    assert set(got) == {"hot", "cold", "two", "one", None}
+    for g, found in got.items():
         vals = np.array([v for gg, v in rows if gg == g and v is not None and v == v])
-        expected = [float(np.quantile(vals, p)) for p in probs]
-        assert fast[g] == pytest.approx(expected, rel=1e-12)
-        assert seg[g] == pytest.approx(expected, rel=1e-12)
+        assert found == pytest.approx([float(np.quantile(vals, p)) for p in PROBS], rel=1e-12)
 
 
-def test_all_rows_group(spark):
-    df = spark.createDataFrame([(float(v),) for v in range(101)], "v double")
-    row = exact_quantiles(df, [], "v", [0.5, 0.99], ["m", "p99"], max_group_rows=0, levels=4).first()
+def test_all_rows_group_needs_no_cross_join(spark, capsys):
+    df = spark.range(101).selectExpr("CAST(id AS double) AS v")
+    found = exact_quantiles(df, [], "v", [0.5, 0.99], ["m", "p99"])
+    row = found.first()
     assert row["m"] == 50.0 and row["p99"] == pytest.approx(99.0)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_no_rows(spark):
+    df = spark.createDataFrame([], "g string, v double")
+    assert exact_quantiles(df, ["g"], "v", [0.5], ["m"]).count() == 0

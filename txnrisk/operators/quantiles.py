@@ -1,23 +1,16 @@
-"""Exact, linearly interpolated quantiles that never gather a whole group in one task.
+"""Exact, linearly interpolated quantiles that never sort a whole group.
 
-``F.percentile`` / ``F.median`` keep every value of a group in one aggregation buffer,
-so a type holding a third of all rows would land in a single task. Instead:
+``F.percentile`` keeps every value of a group in one aggregation buffer, so a type holding a third
+of all rows would land in a single task. Instead:
 
-1. A mergeable sketch (``percentile_approx``) gives, per group, ``2**levels - 1`` cut
-   points with a small rank error. Partial sketches are combined map-side.
-2. Each value is placed by a branch-free binary search (``levels`` comparisons, all
-   generated code) into a segment: either exactly one cut value ("point" segment) or
-   the open interval between two neighbouring cuts.
-3. Segment counts give each segment's first rank. The ranks a quantile needs
-   (``floor((n-1)p)`` and the next one) are located in their segments.
-4. A point segment answers directly. Only the few interval segments that hold a needed
-   rank are sorted, each holding about ``n / 2**levels`` rows.
+1. A mergeable sketch (``percentile_approx``) gives, per group, values at evenly spaced ranks with a
+   known rank error. Two of them enclose each wanted rank; for the ranks at either end, and so for
+   small groups, the least and largest value do.
+2. A second pass counts equal values inside these ranges, and all values of a gap between two ranges
+   together. Map tasks combine both before the shuffle.
+3. Running counts over what is left, about one in 500 values for each quantile, give exact ranks.
 
 The result equals pandas' and DuckDB's linear interpolation ``lo + (hi - lo) * frac``.
-
-Groups small enough for one task (``max_group_rows`` values, checked with a count of
-the groups above it) use Spark's exact ``percentile`` instead, one shuffle; only the
-groups above the limit take the segmented path.
 """
 
 from __future__ import annotations
@@ -27,145 +20,73 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_V = "_qv"
-
-
-DEFAULT_MAX_GROUP_ROWS = 1_000_000
+#: Evenly spaced ranks that the sketch gives values for.
+RANKS = 1024
 
 
 def exact_quantiles(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    levels: int = 8,
-    rows_hint: int | None = None,
+    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float], names: Sequence[str], ranks: int = RANKS
 ) -> DataFrame:
     """Per group, the linearly interpolated quantile of ``value_col`` at each of ``probs``.
 
-    NULL and NaN values are ignored. Returns ``group_cols`` plus one double column per
-    name; a group without values is absent (join it to counts to keep it). ``rows_hint``
-    is an upper bound on the values of any group (such as the input's row count); when it
-    is within ``max_group_rows`` the per-group size check is skipped.
+    NULL and NaN values are ignored. Returns ``group_cols`` plus one double column per name; a group
+    without values is absent (join it to counts to keep it). Groups are categories such as
+    transaction types: a row of a few numbers for each is sent to every task of the second pass.
+    ``ranks`` changes how much is sorted, not the result.
     """
-    group_cols = list(group_cols)
-    if not group_cols:
-        # One group over all rows: a constant key keeps every step an equi-join.
-        keyed = df.withColumn("_all", F.lit(0))
-        return exact_quantiles(keyed, ["_all"], value_col, probs, names, max_group_rows, levels, rows_hint).drop("_all")
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias(_V)).where(
-        F.col(_V).isNotNull() & ~F.isnan(_V)
+    keys = [f"_k{i}" for i in range(len(group_cols))]
+    value = F.col(value_col).cast("double")
+    # The last key is false in all rows, which the optimiser can't tell: the join has a key without groups, too.
+    vals = df.select(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)], F.isnan(value).alias("_all"), value.alias("_v"))
+    vals = vals.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    keys = [*keys, "_all"]
+
+    accuracy = 16 * ranks
+    sketch = vals.groupBy(*keys).agg(
+        F.percentile_approx("_v", [i / ranks for i in range(1, ranks)], accuracy).alias("_at"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
     )
-    if rows_hint is not None and rows_hint <= max_group_rows:
-        # No group can be larger than the whole input.
-        return _in_task_quantiles(vals, group_cols, probs, names)
-    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > max_group_rows).select(*group_cols)
-    if large.isEmpty():
-        return _in_task_quantiles(vals, group_cols, probs, names)
-    small = vals.join(large, group_cols, "left_anti")
-    big = vals.join(large, group_cols, "left_semi")
-    return _in_task_quantiles(small, group_cols, probs, names).unionByName(
-        _segmented_quantiles(big, group_cols, probs, names, levels)
+    # Ranks from 0; the sketch may be off by _n / accuracy, and four times that is allowed for.
+    slack = F.col("_n") * (4 / accuracy) + 1
+    order = sorted(range(len(probs)), key=lambda i: probs[i])
+    row = [(F.col("_n") - 1) * F.lit(float(probs[i])) for i in order]
+    below = [F.floor((F.floor(r) - slack) * ranks / F.col("_n")).cast("int") for r in row]
+    above = [F.ceil((F.floor(r) + 2 + slack) * ranks / F.col("_n")).cast("int") for r in row]
+    bounds = sketch.select(
+        *[F.col(k).alias(f"_of{k}") for k in keys],
+        "_n",
+        *[F.when(b >= 1, F.get("_at", b - 1)).otherwise(F.col("_min")).alias(f"_lo{i}") for i, b in enumerate(below)],
+        *[F.when(a < ranks, F.get("_at", a - 1)).otherwise(F.col("_max")).alias(f"_hi{i}") for i, a in enumerate(above)],
     )
 
+    same_group = [F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in keys]
+    placed = vals.join(F.broadcast(bounds), same_group)
+    # A value's range is the last one that starts at or below it. Gap values are above all others there.
+    inside, started = F.lit(False), F.lit(0)
+    for i in range(len(probs)):
+        inside = inside | F.col("_v").between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))
+        started = started + (F.col("_v") >= F.col(f"_lo{i}")).cast("int")
+    counted = placed.groupBy(*keys, "_n", started.alias("_range"), F.when(inside, F.col("_v")).alias("_x")).agg(F.count(F.lit(1)).alias("_count"))
+    running = Window.partitionBy(*keys).orderBy("_range", F.col("_x").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_end", F.sum("_count").over(running))
 
-def _in_task_quantiles(vals: DataFrame, group_cols: list[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Quantiles of groups that fit one task (at most ``max_group_rows`` values).
-
-    Spark's exact ``percentile`` keeps value counts per group; partial aggregation merges
-    repeated values map-side, and the size check bounds what one task holds.
-    """
-    exact = F.percentile(_V, [float(p) for p in probs])
-    out = vals.groupBy(*group_cols).agg(exact.alias("_q"))
-    return out.select(*group_cols, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
-def _segmented_quantiles(
-    vals: DataFrame, group_cols: list[str], probs: Sequence[float], names: Sequence[str], levels: int
-) -> DataFrame:
-    n_cuts = 2**levels - 1
-    cut_probs = [i / 2**levels for i in range(1, n_cuts + 1)]
-    sketch = vals.groupBy(*group_cols).agg(
-        F.percentile_approx(_V, cut_probs, 10 * 2**levels).alias("_cuts"), F.count(F.lit(1)).alias("_n")
-    )
-
-    # Place every value in its segment by binary search over the cuts: one comparison per
-    # level, each level its own column so the expression tree stays linear.
-    placed = vals.join(sketch.select(*group_cols, "_cuts"), group_cols)
-    step = 2 ** (levels - 1)
-    level = 0
-    while step >= 1:
-        name = f"_p{level}"
-        prev = F.col(f"_p{level - 1}") if level else F.lit(0)
-        placed = placed.withColumn(
-            name, F.when(F.element_at("_cuts", prev + F.lit(step)) < F.col(_V), prev + F.lit(step)).otherwise(prev)
-        )
-        level += 1
-        step //= 2
-    last = F.col(f"_p{level - 1}")
-    is_cut = F.coalesce(F.element_at("_cuts", F.least(last + 1, F.lit(n_cuts))) == F.col(_V), F.lit(False)) & (
-        last < n_cuts
-    )
-    placed = placed.select(
-        *group_cols, _V, (last * 2 + F.when(is_cut, 1).otherwise(0)).alias("_seg")
-    )
+    def value_at(rank):
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_count")), F.col("_x")))
 
-    seg_stats = placed.groupBy(*group_cols, "_seg").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min(_V).alias("_lo"), F.max(_V).alias("_hi")
-    )
-    w = Window.partitionBy(*group_cols).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    seg_stats = seg_stats.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
+    ends = {}
+    for i, r in zip(order, row):
+        ends[f"_low{i}"] = value_at(F.floor(r))
+        ends[f"_high{i}"] = value_at(F.least(F.floor(r) + 1, F.col("_n") - 1))
+    found = ranked.groupBy(*keys, "_n").agg(*[c.alias(name) for name, c in ends.items()])
 
-    # The ranks each quantile needs, per group.
-    wanted = sketch.select(
-        *group_cols,
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("_qi"), F.lit(float(p)).alias("_p"))
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("_q"),
-    ).select(*group_cols, "_n", "_q._qi", "_q._p")
-    wanted = wanted.withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("_p"))
-    wanted = wanted.withColumn("_rlo", F.floor("_h").cast("long")).withColumn(
-        "_rhi", F.least(F.col("_rlo") + 1, F.col("_n") - 1)
-    )
-    wanted = wanted.withColumn("_frac", F.col("_h") - F.col("_rlo"))
-    ranks = wanted.select(*group_cols, F.explode(F.array(F.col("_rlo"), F.col("_rhi"))).alias("_r")).distinct()
+    def between(i: int):
+        r = (F.col("_n") - 1) * F.lit(float(probs[i]))
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        return F.when(low == high, low).otherwise(low + (high - low) * (r - F.floor(r)))
 
-    located = ranks.join(seg_stats, group_cols).where(
-        (F.col("_r") >= F.col("_before")) & (F.col("_r") < F.col("_before") + F.col("_cnt"))
-    )
-    direct = located.where(F.col("_lo") == F.col("_hi")).select(*group_cols, "_r", F.col("_lo").alias("_val"))
-    to_sort = located.where(F.col("_lo") != F.col("_hi")).select(
-        *group_cols, "_seg", "_r", (F.col("_r") - F.col("_before")).alias("_local")
-    )
-    seg_keys = to_sort.select(*group_cols, "_seg").distinct()
-    in_needed = placed.join(seg_keys, [*group_cols, "_seg"])
-    w_local = Window.partitionBy(*group_cols, "_seg").orderBy(_V)
-    ranked_local = in_needed.withColumn("_local", F.row_number().over(w_local) - 1)
-    sorted_vals = ranked_local.join(to_sort, [*group_cols, "_seg", "_local"]).select(
-        *group_cols, "_r", F.col(_V).alias("_val")
-    )
-    values = direct.unionByName(sorted_vals)
-
-    lo_vals = values.select(*group_cols, F.col("_r").alias("_rlo"), F.col("_val").alias("_vlo"))
-    hi_vals = values.select(*group_cols, F.col("_r").alias("_rhi"), F.col("_val").alias("_vhi"))
-    picked = (
-        wanted.join(lo_vals, [*group_cols, "_rlo"])
-        .join(hi_vals, [*group_cols, "_rhi"])
-        .withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
-    )
-    result = picked.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
-    )
-    return result
+    return found.select(*[F.col(k).alias(c) for c, k in zip(group_cols, keys)], *[between(i).alias(name) for i, name in enumerate(names)])
 
 
 def exact_quantiles_by_column(
@@ -175,20 +96,14 @@ def exact_quantiles_by_column(
     probs: Sequence[float],
     names: Sequence[str],
     column_name: str = "column",
-    **options,
 ) -> DataFrame:
-    """``exact_quantiles`` of several columns at once: one pass, one row per group and column."""
+    """``exact_quantiles`` of several columns at once: one row per group and column."""
     group_cols = list(group_cols)
-    stacked = df.select(
-        *group_cols,
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_x")) for c in value_cols]
-            )
-        ).alias("_s"),
-    ).select(*group_cols, F.col("_s._c").alias(column_name), F.col("_s._x").alias("_x"))
-    return exact_quantiles(stacked, [*group_cols, column_name], "_x", probs, names, **options)
-
-
-def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, name: str, **options) -> DataFrame:
-    return exact_quantiles(df, group_cols, value_col, [0.5], [name], **options)
+    pairs = [F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_x")) for c in value_cols]
+    stacked = df.select(*group_cols, F.explode(F.array(*pairs)).alias("_s"))
+    stacked = stacked.select(*group_cols, F.col("_s._c").alias(column_name), F.col("_s._x").alias("_x"))
+    return exact_quantiles(stacked, [*group_cols, column_name], "_x", probs, names)
+
+
+def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, name: str) -> DataFrame:
+    return exact_quantiles(df, group_cols, value_col, [0.5], [name])
