@@ -28,11 +28,11 @@ def test_one_class_models(spark):
     assert q["roc_auc"] is None and q["average_precision"] is None
 
 
-def test_curve_buckets_do_not_change_results(spark):
+def test_curve_ranges_do_not_change_results(spark):
     df = _scored(spark, [(round(i * 0.37 % 1, 3), int(i % 7 == 0)) for i in range(500)])
     a = ev.ranking_quality(df).first()
-    curve_small = ev.score_curve(df, buckets=3).orderBy("score").collect()
-    curve_big = ev.score_curve(df, buckets=1024).orderBy("score").collect()
+    curve_small = ev.score_curve(df, partitions=3).orderBy("score").collect()
+    curve_big = ev.score_curve(df, partitions=20).orderBy("score").collect()
     assert [(r["tp"], r["fp"]) for r in curve_small] == [(r["tp"], r["fp"]) for r in curve_big]
     assert 0 <= a["roc_auc"] <= 1
 
@@ -62,3 +62,16 @@ def test_top_alerts_ranks_ties_by_step_then_id(spark):
     df = _scored(spark, [(0.5, 0), (0.5, 1), (0.9, 0)])
     ranks = [(r["anomaly_rank"], r["txn_id"]) for r in ev.top_alerts(df, 2).orderBy("anomaly_rank").collect()]
     assert ranks == [(1, 2), (2, 0)]
+
+
+def test_roc_auc_of_more_pairs_than_a_long_holds(spark):
+    n = 5_000_000_000
+    curve = spark.createDataFrame([("m", 0.9, n, 0, n, n, 0, n, n), ("m", 0.1, 0, n, n, n, n, n, n)], "model string, score double, pos long, neg long, rows long, tp long, fp long, P long, N long")
+    assert ev.ranking_quality(None, curve).first()["roc_auc"] == 1.0
+
+
+def test_top_rows_of_a_group_in_many_buckets(spark):
+    df = spark.range(3000).selectExpr("'m' AS model", "id AS txn_id", "1 AS step", "0 AS isFraud", "CAST(id * 7919 % 1000 AS double) AS score")
+    expected = sorted(((-(i * 7919 % 1000), i) for i in range(3000)))[:1200]
+    got = [(-r["score"], r["txn_id"]) for r in ev.top_alerts(df, 1200).orderBy("anomaly_rank").collect()]
+    assert got == expected

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import isolation_forest as iso
@@ -30,3 +31,12 @@ def test_same_seed_same_forest_whatever_the_partitioning(spark):
     a, _ = iso.fit_isolation_forest(df, n_trees=20, seed=9)
     b, _ = iso.fit_isolation_forest(df.repartition(6), n_trees=20, seed=9)
     assert a.equals(b)
+
+
+@pytest.mark.parametrize("n", [150, 3000])
+def test_rows_with_equal_ids_give_the_same_forest(spark, n):
+    df = _points(spark, n=n, outliers=0).withColumn("txn_id", F.col("txn_id") % (n // 3))
+    a, m = iso.fit_isolation_forest(df, n_trees=10, max_samples=64, seed=9)
+    b, _ = iso.fit_isolation_forest(df.repartition(7, "features"), n_trees=10, max_samples=64, seed=9)
+    assert m == 64 and a.equals(b)
+    assert (a.loc[a["node"] == 0, "size"] == 64).all() and a["tree"].nunique() == 10

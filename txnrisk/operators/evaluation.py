@@ -2,8 +2,8 @@
 
 Inputs are scored rows ``(model, txn_id, step, isFraud, score)``. The precision-recall
 curve is one row per model and distinct score. Its running totals come from a two-level
-scan: scores are bucketed by value per model, bucket totals give offsets, and the
-running sum runs inside each bucket, so no window holds all of a model's scores.
+scan: scores are cut into ranges, range totals give offsets, and the running sum runs
+inside each range, so no window holds all of a model's scores.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.expressions import safe_divide
 from txnrisk.operators.ordering import top_n_per_group, with_global_rank
+from txnrisk.sources.tables import materialize
 
-CURVE_BUCKETS = 1024
 TOP_KS = (100, 500, 1000, 5000)
 
 
@@ -31,42 +31,35 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     return latest.select("model", "txn_id", "_r.step", "_r.isFraud", "_r.score").where(F.col("score").isNotNull())
 
 
-def score_curve(scored: DataFrame, buckets: int = CURVE_BUCKETS) -> DataFrame:
+def score_curve(scored: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per model and distinct score ``t``: rows and fraud at ``t``, cumulative TP and FP of
-    ``score >= t``, and the model's totals ``P`` and ``N``."""
+    ``score >= t``, and the model's totals ``P`` and ``N``.
+
+    Scores are cut into ranges with about equal numbers of them and saved, so reading the curve
+    again doesn't read ``scored`` again. ``partitions`` is the number of ranges.
+    """
     per_score = scored.groupBy("model", "score").agg(
-        F.count_if(F.col("isFraud") == 1).alias("pos"), F.count_if(F.col("isFraud") != 1).alias("neg")
-    )
-    bounds = per_score.groupBy("model").agg(
-        F.min("score").alias("_lo"),
-        F.max("score").alias("_hi"),
-        F.sum("pos").alias("P"),
-        F.sum("neg").alias("N"),
-    )
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(F.floor((F.col("_hi") - F.col("score")) / span * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
-    # ``bounds`` has one row per model.
-    tagged = per_score.join(F.broadcast(bounds), "model").withColumn("_b", bucket.cast("int"))
-    per_bucket = tagged.groupBy("model", "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    earlier = Window.partitionBy("model").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
+        F.count_if(F.col("isFraud") == 1).alias("pos"), F.count_if(F.col("isFraud") != 1).alias("neg"), F.count("score").alias("rows")
+    )
+    partitions = partitions or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = per_score.repartitionByRange(partitions, F.asc("model"), F.desc("score"))
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()), "score_counts")
+    sums = ranges.groupBy("model", "_range").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+    everything = Window.partitionBy("model")
+    earlier = everything.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(
         "model",
-        "_b",
-        F.coalesce(F.sum("_bp").over(earlier), F.lit(0)).alias("_op"),
-        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_on"),
+        "_range",
+        F.coalesce(F.sum("_pos").over(earlier), F.lit(0)).alias("_tp"),
+        F.coalesce(F.sum("_neg").over(earlier), F.lit(0)).alias("_fp"),
+        F.sum("_pos").over(everything).alias("P"),
+        F.sum("_neg").over(everything).alias("N"),
     )
-    running = Window.partitionBy("model", "_b").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    curve = tagged.join(offsets, ["model", "_b"]).select(
-        "model",
-        "score",
-        "pos",
-        "neg",
-        (F.col("_op") + F.sum("pos").over(running)).alias("tp"),
-        (F.col("_on") + F.sum("neg").over(running)).alias("fp"),
-        "P",
-        "N",
+    running = Window.partitionBy("model", "_range").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    inside = ranges.withColumns({"tp": F.sum("pos").over(running), "fp": F.sum("neg").over(running)})
+    return inside.join(starts, ["model", "_range"]).select(
+        "model", "score", "pos", "neg", "rows", (F.col("tp") + F.col("_tp")).alias("tp"), (F.col("fp") + F.col("_fp")).alias("fp"), "P", "N"
     )
-    return curve
 
 
 def _with_curve_rates(curve: DataFrame) -> DataFrame:
@@ -77,12 +70,13 @@ def _with_curve_rates(curve: DataFrame) -> DataFrame:
     )
 
 
-def best_threshold(scored: DataFrame, models: DataFrame | None = None) -> DataFrame:
+def best_threshold(scored: DataFrame, models: DataFrame | None = None, curve: DataFrame | None = None) -> DataFrame:
     """Per model, the score with the highest F1 (the lowest score on ties).
 
-    A model with no rows, or no fraud, gets threshold 0.5 and zeros.
+    A model with no rows, or no fraud, gets threshold 0.5 and zeros. ``curve`` is the
+    ``score_curve`` of ``scored``, if there is one already.
     """
-    curve = _with_curve_rates(score_curve(scored)).where(F.col("P") > 0)
+    curve = _with_curve_rates(curve or score_curve(scored)).where(F.col("P") > 0)
     best = curve.groupBy("model").agg(F.min(F.struct(-F.col("f1"), F.col("score"), "precision", "recall", "f1")).alias("_b"))
     best = best.select("model", F.col("_b.score").alias("threshold"), "_b.precision", "_b.recall", "_b.f1")
     if models is None:
@@ -97,37 +91,38 @@ def best_threshold(scored: DataFrame, models: DataFrame | None = None) -> DataFr
     )
 
 
-def ranking_quality(scored: DataFrame) -> DataFrame:
+def ranking_quality(scored: DataFrame, curve: DataFrame | None = None) -> DataFrame:
     """Per model: ROC AUC (tied pairs count half) and average precision.
 
     ``roc_auc`` is NULL without both classes; ``average_precision`` is NULL without fraud.
+    ``curve`` is as for ``best_threshold``. Pairs are counted as doubles: large tables have
+    more of them than a long holds.
     """
-    curve = _with_curve_rates(score_curve(scored))
+    curve = _with_curve_rates(curve or score_curve(scored))
+    pos, positives = F.col("pos").cast("double"), F.col("P").cast("double")
     agg = curve.groupBy("model").agg(
-        F.sum(F.col("pos") * (F.col("N") - F.col("fp")) + 0.5 * F.col("pos") * F.col("neg")).alias("_auc_num"),
+        F.sum(pos * (F.col("N") - F.col("fp")) + 0.5 * pos * F.col("neg")).alias("_auc_num"),
         F.sum(safe_divide("pos", "P") * F.col("precision")).alias("_ap"),
         F.first("P").alias("P"),
         F.first("N").alias("N"),
     )
     return agg.select(
         "model",
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc_num") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc_num") / (positives * F.col("N"))).alias("roc_auc"),
         F.when(F.col("P") > 0, F.col("_ap")).alias("average_precision"),
     )
 
 
-def metrics_at_threshold(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Precision, recall, F1 and alert rate of ``score >= threshold`` per model."""
-    # One threshold per model: broadcast onto the scored rows, then keep models without rows.
+def metrics_at_threshold(curve: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Precision, recall, F1 and alert rate of ``score >= threshold`` per model, from its ``score_curve``."""
+    # One threshold per model: broadcast onto the scores, then keep models without rows.
     th = thresholds.select("model", "threshold")
-    joined = scored.join(F.broadcast(th), "model")
     predicted = F.col("score") >= F.col("threshold")
-    fraud = F.col("isFraud") == 1
-    counts = joined.groupBy("model").agg(
-        F.count_if(F.coalesce(predicted & fraud, F.lit(False))).alias("_tp"),
-        F.count_if(F.coalesce(predicted, F.lit(False))).alias("_pred"),
-        F.count_if(F.coalesce(fraud, F.lit(False))).alias("_pos"),
-        F.count("score").alias("_n"),
+    counts = curve.join(F.broadcast(th), "model").groupBy("model").agg(
+        F.sum(F.when(predicted, F.col("pos"))).alias("_tp"),
+        F.sum(F.when(predicted, F.col("rows"))).alias("_pred"),
+        F.sum("pos").alias("_pos"),
+        F.sum("rows").alias("_n"),
     )
     agg = th.join(counts, "model", "left").select(
         "model", "threshold", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("_tp", "_pred", "_pos", "_n")]
@@ -153,10 +148,11 @@ def model_metrics(scored: DataFrame, thresholds: DataFrame | None = None, models
     """
     if models is None:
         models = scored.select("model").distinct()
+    curve = score_curve(scored)
     if thresholds is None:
-        thresholds = best_threshold(scored, models)
-    at = metrics_at_threshold(scored, thresholds)
-    quality = ranking_quality(scored)
+        thresholds = best_threshold(scored, models, curve)
+    at = metrics_at_threshold(curve, thresholds)
+    quality = ranking_quality(scored, curve)
     out = at.join(quality, "model", "left")
     return out.select("model", "threshold", "roc_auc", "average_precision", "precision", "recall", "f1", "alert_rate")
 
@@ -217,7 +213,8 @@ def alert_deciles(scored: DataFrame, bins: int = 10) -> DataFrame:
     num = (F.col("_r") - 1) * bins
     den = F.col("_n") - 1
     ceil_div = F.when(den > 0, F.expr("(_num + _den - 1) div _den"))
-    binned = ranked.join(sizes, "model").withColumns({"_num": num, "_den": den}).withColumn(
+    # One row per model.
+    binned = ranked.join(F.broadcast(sizes), "model").withColumns({"_num": num, "_den": den}).withColumn(
         "_bin", F.when(F.col("_n") <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), ceil_div))
     )
     agg = binned.groupBy("model", "_bin").agg(

@@ -197,7 +197,7 @@ def period_context(txns: DataFrame, risk_periods: DataFrame) -> DataFrame:
         F.col("period_value").alias("day"), F.col("risk_level").alias("day_risk_level")
     )
     rows = txns.select("txn_id", "received_at", "step").withColumn("day", day_of_step("step"))
-    out = rows.join(F.broadcast(steps), "step", "left").join(F.broadcast(days), "day", "left")
+    out = rows.join(steps, "step", "left").join(days, "day", "left")
     return out.select("txn_id", "received_at", "step", "day", "step_risk_level", "day_risk_level")
 
 

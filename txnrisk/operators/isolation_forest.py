@@ -1,7 +1,7 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) on Spark.
 
-Fitting touches each fit row once: a hash of ``(seed, row)`` picks each tree's sample of
-``m = min(256, n)`` rows, so the sample is the same whatever the partitioning. Trees are
+A hash of ``(seed, row)`` picks each tree's sample of ``m = min(256, n)`` rows, so the sample
+is the same whatever the partitioning. Trees are
 grown one per group with ``applyInPandas`` (at most 256 rows each) and come back as a
 node table of at most ``trees × (2m - 1)`` rows, which is collected and broadcast.
 Scoring walks all trees over whole Arrow batches in NumPy inside a pandas UDF.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.operators.ordering import top_n_per_group
+from txnrisk.sources.tables import materialize
 
 EULER_GAMMA = 0.5772156649
 MAX_SAMPLES = 256
@@ -87,37 +87,28 @@ def sample_for_trees(
 ) -> DataFrame:
     """``(tree, rank, features)``: each tree's ``m = min(max_samples, n)`` fit rows.
 
-    With ``n >= trees × m`` the ``trees × m`` rows of smallest hash are dealt to the trees
-    in hash order. Otherwise each tree keeps its own smallest hashes of ``(seed, tree,
-    row)``; a hash pre-filter keeps a little more than ``m`` candidates per tree, so no row
-    is copied to every tree. Either way the result has ``trees × m`` rows.
+    The rows are shuffled by a hash and dealt to the trees, ``m`` in turn. When fewer than ``m`` are
+    left, they are shuffled anew. So no tree gets a row twice, and trees share rows only where there
+    are too few. Rows with equal ids are ordered by their features, whatever the partitioning.
     """
-    n = fit.count()
+    rows = fit.select(*id_cols, features_col)
+    n = rows.count()
     m = min(max_samples, n)
-    ids = [F.col(c) for c in id_cols]
-    if n >= n_trees * m:
-        h = F.xxhash64(F.lit(seed), *ids)
-        chosen = fit.select(h.alias("_h"), *ids, features_col).orderBy("_h", *id_cols).limit(n_trees * m)
-        return _deal(chosen, n_trees, m, features_col)
-    frac = 1.0 if m >= n else min(1.0, (m + 6.0 * math.sqrt(m) + 20.0) / n)
-    trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
-
-    def u(t):
-        return F.xxhash64(F.lit(seed), t, *ids).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(float(2**63))
-
-    picked = fit.select(*ids, features_col, F.filter(trees, lambda t: u(t) < F.lit(frac)).alias("_trees"))
-    exploded = picked.select(*ids, features_col, F.explode("_trees").alias("tree"))
-    exploded = exploded.withColumn("_h", F.xxhash64(F.lit(seed), F.col("tree"), *ids))
-    top = top_n_per_group(exploded, ["tree"], [F.col("_h"), *ids], m, "rank")
-    return top.select(F.col("tree").cast("int").alias("tree"), "rank", features_col)
-
-
-def _deal(chosen: DataFrame, n_trees: int, m: int, features_col: str) -> DataFrame:
-    """Deal ``trees × m`` hash-ordered rows round-robin to the trees (a bounded sample)."""
-    ranked = chosen.withColumn("_r", F.row_number().over(Window.orderBy("_h")) - 1)
-    return ranked.select(
-        (F.col("_r") % n_trees).cast("int").alias("tree"), (F.col("_r") / n_trees).cast("int").alias("rank"), features_col
-    )
+    trees_a_shuffle = max(1, n // max(1, m))
+    shuffles = -(-n_trees // trees_a_shuffle)
+    wanted = min(n_trees, trees_a_shuffle) * m
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_shuffle", *id_cols), 1)
+    keyed = rows.withColumn("_shuffle", F.explode(F.sequence(F.lit(0), F.lit(shuffles - 1)))).withColumn("_key", key)
+    # Only rows with the smallest hashes can be dealt: twice the share needed, and more if that falls short.
+    share = 2 * wanted / max(1, n)
+    drawn = materialize(keyed.where(F.col("_key") <= F.lit(min(1.0, share) * 2.0**63)), "forest_sample")
+    while share < 1 and drawn.count() < wanted:
+        share *= 4
+        drawn = materialize(keyed.where(F.col("_key") <= F.lit(min(1.0, share) * 2.0**63)), "forest_sample")
+    order = Window.partitionBy("_shuffle").orderBy("_key", *id_cols, features_col)
+    dealt = drawn.withColumn("_place", F.row_number().over(order) - 1).where(F.col("_place") < wanted)
+    tree = (F.col("_shuffle") * trees_a_shuffle + F.floor(F.col("_place") / max(1, m))).cast("int")
+    return dealt.select(tree.alias("tree"), (F.col("_place") % max(1, m)).alias("rank"), features_col).where(F.col("tree") < n_trees)
 
 
 def fit_isolation_forest(

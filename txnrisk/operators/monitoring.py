@@ -565,7 +565,8 @@ def log_amount_histogram(txns: DataFrame, bins: int = 50) -> DataFrame:
         F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("lo"),
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("hi"),
     ).withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(bins))
-    binned = df.join(bounds, "fraud_label").select(
+    # Two rows at most.
+    binned = df.join(F.broadcast(bounds), "fraud_label").select(
         "fraud_label",
         F.least(F.floor((F.col("x") - F.col("lo")) / F.col("width")) + 1, F.lit(bins)).cast("int").alias("bin"),
     )

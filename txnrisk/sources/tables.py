@@ -93,9 +93,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     folder, so concurrent jobs never share one.
     """
     spark = df.sparkSession
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
     df.write.parquet(path)
     return spark.read.parquet(path)
