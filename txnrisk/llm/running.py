@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one task sorts at once, about.
-SEGMENT_ROWS = 500_000
+SEGMENT_ROWS = 10_000
 
 
 def random_key(*columns: Column, seed: int = 0) -> Column:
