@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.expressions import safe_divide
+from txnrisk.functions.expressions import nan_to_null, safe_divide
 from txnrisk.operators.ordering import top_n_per_group, with_global_rank
 from txnrisk.sources.tables import materialize
 
@@ -207,7 +207,9 @@ def alert_deciles(scored: DataFrame, bins: int = 10) -> DataFrame:
 
     With ascending rank ``r`` of ``n`` rows, the bin is ``max(1, ceil((r-1)·bins/(n-1)))``
     in integer arithmetic. Ranks come from ``with_global_rank``, not a one-task window.
+    If ``scored`` has an ``amount``, its mean is added as ``avg_amount``.
     """
+    amount = [c for c in scored.columns if c == "amount"]
     ranked = with_global_rank(scored, ["model"], [F.asc("score"), F.asc("step"), F.asc("txn_id")], "_r")
     sizes = scored.groupBy("model").agg(F.count(F.lit(1)).alias("_n"))
     num = (F.col("_r") - 1) * bins
@@ -221,6 +223,7 @@ def alert_deciles(scored: DataFrame, bins: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("txn_count"),
         F.count_if(F.col("isFraud") == 1).alias("fraud_count"),
         F.avg("score").alias("avg_score"),
+        *[F.avg(nan_to_null(F.col(c))).alias("avg_amount") for c in amount],
     )
     return agg.select(
         "model",
@@ -229,4 +232,5 @@ def alert_deciles(scored: DataFrame, bins: int = 10) -> DataFrame:
         "fraud_count",
         "avg_score",
         safe_divide("fraud_count", "txn_count").alias("fraud_rate"),
+        *["avg_amount" for _ in amount],
     )

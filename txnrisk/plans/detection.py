@@ -25,10 +25,15 @@ from txnrisk.sources.tables import ensure_checkpoint_dir, job_dir, materialize,
 ANOMALY_MODEL = "isolation_forest"
 
 
-def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with its chronological split, written once to the shared folder."""
+def split_features(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    """The feature table with its chronological split, written once to the shared folder.
+
+    ``features`` is a feature table of the same log, if there is one already.
+    """
     ensure_checkpoint_dir(spark)
-    split = materialize(sp.time_split(model_features(read_txns(spark, data_dir))), "split_features")
+    if features is None:
+        features = model_features(read_txns(spark, data_dir))
+    split = materialize(sp.time_split(features), "split_features")
     return with_model_inputs(split)
 
 
@@ -158,15 +163,16 @@ def anomaly_backtest(
     n_trees: int = iso.N_TREES,
     top_n: int = 5000,
     seed: int = 42,
+    features: DataFrame | None = None,
 ) -> DataFrame:
     """Fit on train + validation, score test; write split sizes, top-k, deciles and alerts.
 
     Returns the top-k table ``(top_k, fraud_hits, precision_at_k, recall_at_k)``.
     """
     out = new_run_folder(output_dir or job_dir(spark, "anomaly_backtest", data_dir))
-    split = split_features(spark, data_dir)
+    split = split_features(spark, data_dir, features)
     scored = materialize(_score_test(split, n_trees, seed), "anomaly_scored")
-    as_scores = scored.select(F.lit(ANOMALY_MODEL).alias("model"), "txn_id", "step", "isFraud", F.col("anomaly_score").alias("score"))
+    as_scores = scored.select(F.lit(ANOMALY_MODEL).alias("model"), "txn_id", "step", "isFraud", "amount", F.col("anomaly_score").alias("score"))
     models = spark.createDataFrame([(ANOMALY_MODEL,)], "model string")
     topk = ev.precision_at_k(as_scores, models=models).drop("model")
     write_report(_anomaly_split_summary(split), out, "anomaly_split_summary")
@@ -181,8 +187,8 @@ def anomaly_backtest(
 # ---------------------------------------------------------------- supervised models
 
 
-def _supervised(spark: SparkSession, data_dir: str, models: tuple[str, ...], rf_trees: int = 250, seed: int = 42):
-    split = split_features(spark, data_dir)
+def _supervised(spark: SparkSession, data_dir: str, models: tuple[str, ...], rf_trees: int = 250, seed: int = 42, features: DataFrame | None = None):
+    split = split_features(spark, data_dir, features)
     train = split.where(F.col("split") == "train")
     sample = materialize(sp.training_sample(train, row_cols=TXN_COLUMNS, seed=seed), "training_sample")
     medians, kept = _fit_inputs(sample)
@@ -210,7 +216,7 @@ def _supervised(spark: SparkSession, data_dir: str, models: tuple[str, ...], rf_
             "txn_id", "received_at", "step", "isFraud", F.lit(name).alias("model"), "predicted_probability",
             (F.col("predicted_probability") >= F.lit(threshold)).cast("int").alias("predicted_label"),
         )
-        results[name] = (test_scored, thresholds)
+        results[name] = (materialize(test_scored, "model_scored"), thresholds)
     return split, sample, results
 
 
@@ -226,13 +232,15 @@ def random_forest(spark: SparkSession, data_dir: str, num_trees: int = 250) -> D
     return results["random_forest"][0]
 
 
-def model_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None, rf_trees: int = 250) -> DataFrame:
+def model_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rf_trees: int = 250, features: DataFrame | None = None
+) -> DataFrame:
     """Both models fitted on the sample, thresholds from validation, measured on test.
 
     Writes the split summary, the metrics and the scored test rows; returns the metrics.
     """
     out = new_run_folder(output_dir or job_dir(spark, "model_backtest", data_dir))
-    split, sample, results = _supervised(spark, data_dir, ("logistic_regression", "random_forest"), rf_trees=rf_trees)
+    split, sample, results = _supervised(spark, data_dir, ("logistic_regression", "random_forest"), rf_trees=rf_trees, features=features)
     metrics = []
     scored_all = None
     for name, (scored, thresholds) in results.items():

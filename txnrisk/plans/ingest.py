@@ -77,5 +77,5 @@ def load_or_build_features(
     path = feature_store.complete_copy(spark, root, fingerprint) if reuse else None
     if path is None:
         path = feature_store.new_copy_path(root, fingerprint)
-        feature_store.save_features(spark, built, feature_catalog(built), path, fingerprint)
+        feature_store.save_features(spark, built, feature_catalog, path, fingerprint)
     return feature_store.load_features(spark, path, built.columns)

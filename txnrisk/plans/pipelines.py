@@ -108,10 +108,11 @@ def run_phases(
     """Run one phase or all of them on this session and save their outputs.
 
     ``row_limit`` applies to the feature build only; audit and monitoring read the whole
-    log. Returns one row per phase with its output folder.
+    log. The detection phases use the features of the feature phase when it ran before them
+    over the whole log. Returns one row per phase with its output folder.
     """
     out = new_run_folder(output_dir or job_dir(spark, "phases", data_dir))
-    done = []
+    done, features = [], None
     for phase in phases:
         target = os.path.join(out, phase)
         if phase == "audit":
@@ -119,11 +120,12 @@ def run_phases(
         elif phase == "monitoring":
             monitoring_report(spark, data_dir, target)
         elif phase == "features":
-            ingest.load_or_build_features(spark, data_dir, store=target, row_limit=row_limit)
+            built = ingest.load_or_build_features(spark, data_dir, store=target, row_limit=row_limit)
+            features = built if row_limit is None else None
         elif phase == "anomaly":
-            detection.anomaly_backtest(spark, data_dir, target)
+            detection.anomaly_backtest(spark, data_dir, target, features=features)
         elif phase == "modeling":
-            detection.model_backtest(spark, data_dir, target)
+            detection.model_backtest(spark, data_dir, target, features=features)
         else:
             raise ValueError(f"unknown phase {phase!r}; expected one of {PHASES}")
         done.append((phase, target))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +54,10 @@ def complete_copy(spark: SparkSession, root: str, fingerprint: str) -> str | Non
     return None
 
 
-def save_features(spark: SparkSession, features: DataFrame, catalog: DataFrame, path: str, fingerprint: str) -> None:
-    """Write features by day and the catalog beside them, then mark the copy complete."""
+def save_features(spark: SparkSession, features: DataFrame, catalog: Callable[[DataFrame], DataFrame], path: str, fingerprint: str) -> None:
+    """Write features by day and the ``catalog`` of the written table beside them, then mark the copy complete."""
     features.write.partitionBy("day").parquet(path + "/table")
-    catalog.coalesce(1).write.option("header", True).csv(path + "/feature_catalog")
+    catalog(load_features(spark, path, features.columns)).coalesce(1).write.option("header", True).csv(path + "/feature_catalog")
     fs.write_text_atomic(spark, path + "/" + MARKER, json.dumps({"fingerprint": fingerprint}))
 
 
