@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.expressions import nan_to_null, safe_divide
+from txnrisk.functions.expressions import day_of_step, finite_or_null, nan_to_null, safe_divide
 from txnrisk.operators.ordering import top_n_per_group, with_global_rank
 from txnrisk.sources.tables import materialize
 
@@ -234,3 +234,50 @@ def alert_deciles(scored: DataFrame, bins: int = 10) -> DataFrame:
         safe_divide("fraud_count", "txn_count").alias("fraud_rate"),
         *["avg_amount" for _ in amount],
     )
+
+
+def feature_separation(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How well each feature alone tells fraud from other rows: the ROC AUC of its finite values."""
+    values = F.array(*[F.struct(F.lit(c).alias("model"), finite_or_null(c).alias("score")) for c in columns])
+    curve = score_curve(features.select("isFraud", F.inline(values)).where(F.col("score").isNotNull()))
+    counts = curve.groupBy("model").agg(F.first("P").alias("fraud_count"), F.first("N").alias("other_count"))
+    names = features.sparkSession.createDataFrame([(c,) for c in columns], "model string")
+    out = names.join(counts, "model", "left").join(ranking_quality(None, curve), "model", "left")
+    return out.select(
+        F.col("model").alias("feature_name"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("fraud_count", "other_count")],
+        "roc_auc",
+    )
+
+
+def review_capacity(scored: DataFrame, txns: DataFrame, models: DataFrame, capacities: Sequence[int] = TOP_KS) -> DataFrame:
+    """Fraud and fraud money that analysts catch and miss if they review so many alerts a day.
+
+    Within each model and day, rows are reviewed by score, then step, then ``txn_id``. Money is the
+    amount of the latest received row of the ``txn_id`` in ``txns``, 0 if it is missing.
+    """
+    order = [F.desc("score"), F.asc("step"), F.asc("txn_id")]
+    ranked = with_global_rank(scored.withColumn("day", day_of_step("step")), ["model", "day"], order, "_rank")
+    reviewed = ranked.groupBy("model").agg(*[F.count_if(F.col("_rank") <= k).alias(f"_n{k}") for k in capacities])
+    fraud = ranked.where(F.col("isFraud") == 1).select("model", "txn_id", "_rank")
+    # Only fraud rows need their amount.
+    rows = txns.select("txn_id", "received_at", "amount").join(fraud.select("txn_id").distinct(), "txn_id", "left_semi")
+    latest = rows.groupBy("txn_id").agg(F.max_by(F.struct("amount"), "received_at").alias("_r"))
+    money = F.coalesce(nan_to_null(F.col("_r.amount")), F.lit(0.0))
+    sums = []
+    for k in capacities:
+        caught = F.col("_rank") <= k
+        sums += [F.count_if(caught).alias(f"_c{k}"), F.count_if(~caught).alias(f"_m{k}")]
+        sums += [F.sum(F.when(caught, money)).alias(f"_ca{k}"), F.sum(F.when(~caught, money)).alias(f"_ma{k}")]
+    by_model = fraud.join(latest, "txn_id", "left").groupBy("model").agg(*sums)
+    names = {"reviewed_count": "_n", "fraud_caught": "_c", "fraud_missed": "_m", "amount_caught": "_ca", "amount_missed": "_ma"}
+    each = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("daily_capacity"),
+                *[F.coalesce(F.col(f"{c}{k}"), F.lit(0.0 if "amount" in name else 0)).alias(name) for name, c in names.items()],
+            )
+            for k in capacities
+        ]
+    )
+    return models.join(reviewed, "model", "left").join(by_model, "model", "left").select("model", F.inline(each))

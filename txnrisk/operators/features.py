@@ -201,6 +201,21 @@ def period_context(txns: DataFrame, risk_periods: DataFrame) -> DataFrame:
     return out.select("txn_id", "received_at", "step", "day", "step_risk_level", "day_risk_level")
 
 
+def mark_high_risk(rows: DataFrame, risk_periods: DataFrame) -> DataFrame:
+    """Add ``high_risk_step`` and ``high_risk_day``: 1 where the calendar's current level is ``high``, else NULL."""
+    high = current_risk_levels(risk_periods).where(F.col("risk_level") == "high")
+    out = rows
+    for period in ("step", "day"):
+        marked = high.where(F.col("period_kind") == period).select(F.col("period_value").alias(period), F.lit(1).alias(f"high_risk_{period}"))
+        out = out.join(marked, period, "left")
+    return out.select(*rows.columns, "high_risk_step", "high_risk_day")
+
+
+def modelling_table(clean: DataFrame, risk_periods: DataFrame) -> DataFrame:
+    """The feature table of a cleaned log with high-risk periods marked and defaults filled."""
+    return fill_defaults(mark_high_risk(model_features(clean), risk_periods))
+
+
 def feature_health(features: DataFrame, columns: Sequence[str] = ENGINEERED_FEATURES) -> DataFrame:
     """Null (or NaN) share and count of infinite values per feature, most missing first."""
     cols = [c for c in columns if c in features.columns]

@@ -6,9 +6,12 @@ hand-off point that every later step (statistics, fitting, scoring) reads.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.expressions import safe_divide
 from txnrisk.operators import classifiers as clf
 from txnrisk.operators import drift
 from txnrisk.operators import evaluation as ev
@@ -21,9 +24,14 @@ from txnrisk.schema import MODEL_FEATURES, TXN_COLUMNS
 from txnrisk.sources.fs import new_run_folder
 from txnrisk.sources.reports import write_report
 from txnrisk.sources.tables import ensure_checkpoint_dir, job_dir, materialize, read_txns
+from txnrisk.sources.versions import latest_versions
 
 ANOMALY_MODEL = "isolation_forest"
 
+#: When step 1 starts, and the steps of a week.
+LOG_START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+WEEK_STEPS = 168
+
 
 def split_features(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
     """The feature table with its chronological split, written once to the shared folder.
@@ -156,6 +164,21 @@ def anomaly_scores(spark: SparkSession, data_dir: str, n_trees: int = iso.N_TREE
     return ranked.select("txn_id", "received_at", "step", "isFraud", "anomaly_score", F.col("anomaly_rank").cast("long"))
 
 
+def _as_scores(scored: DataFrame) -> DataFrame:
+    return scored.select(F.lit(ANOMALY_MODEL).alias("model"), "txn_id", "step", "isFraud", "amount", F.col("anomaly_score").alias("score"))
+
+
+def _decile_summary(scores: DataFrame) -> DataFrame:
+    deciles = ev.alert_deciles(scores).orderBy("avg_score")
+    return deciles.select("alert_decile", "txn_count", "fraud_count", F.col("avg_score").alias("avg_anomaly_score"), "avg_amount", "fraud_rate")
+
+
+def anomaly_decile_summary(spark: SparkSession, data_dir: str, n_trees: int = iso.N_TREES, seed: int = 42) -> DataFrame:
+    """Whether fraud rises with strangeness: fraud and amounts per tenth of the test rows by anomaly score."""
+    scored = _score_test(split_features(spark, data_dir), n_trees, seed)
+    return _decile_summary(materialize(_as_scores(scored), "anomaly_scored"))
+
+
 def anomaly_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -172,12 +195,12 @@ def anomaly_backtest(
     out = new_run_folder(output_dir or job_dir(spark, "anomaly_backtest", data_dir))
     split = split_features(spark, data_dir, features)
     scored = materialize(_score_test(split, n_trees, seed), "anomaly_scored")
-    as_scores = scored.select(F.lit(ANOMALY_MODEL).alias("model"), "txn_id", "step", "isFraud", "amount", F.col("anomaly_score").alias("score"))
+    as_scores = _as_scores(scored)
     models = spark.createDataFrame([(ANOMALY_MODEL,)], "model string")
     topk = ev.precision_at_k(as_scores, models=models).drop("model")
     write_report(_anomaly_split_summary(split), out, "anomaly_split_summary")
     write_report(topk, out, "anomaly_topk_summary")
-    write_report(ev.alert_deciles(as_scores).drop("model").orderBy(F.desc("avg_score")), out, "anomaly_decile_summary")
+    write_report(_decile_summary(as_scores), out, "anomaly_decile_summary")
     order = [F.desc("anomaly_score"), F.asc("step"), F.asc("txn_id"), F.asc("received_at")]
     top_rows = top_n_per_group(scored.withColumn("_m", F.lit(1)), ["_m"], order, top_n, "anomaly_rank").drop("_m")
     write_report(top_rows.orderBy("anomaly_rank"), out, "anomaly_top_alerts")
@@ -187,8 +210,12 @@ def anomaly_backtest(
 # ---------------------------------------------------------------- supervised models
 
 
-def _supervised(spark: SparkSession, data_dir: str, models: tuple[str, ...], rf_trees: int = 250, seed: int = 42, features: DataFrame | None = None):
-    split = split_features(spark, data_dir, features)
+#: Names a row of the feature table where its own columns can't: replays repeat them all.
+ROW_ID = "_row_id"
+
+
+def _supervised(spark: SparkSession, split: DataFrame, models: tuple[str, ...], rf_trees: int = 250, seed: int = 42):
+    """The training sample, and each model's scored test rows with its threshold from validation rows."""
     train = split.where(F.col("split") == "train")
     sample = materialize(sp.training_sample(train, row_cols=TXN_COLUMNS, seed=seed), "training_sample")
     medians, kept = _fit_inputs(sample)
@@ -213,22 +240,22 @@ def _supervised(spark: SparkSession, data_dir: str, models: tuple[str, ...], rf_
         thresholds = ev.best_threshold(val_rows, spark.createDataFrame([(name,)], "model string"))
         threshold = thresholds.first()["threshold"]
         test_scored = clf.fraud_probability(model, prep(test), kept).select(
-            "txn_id", "received_at", "step", "isFraud", F.lit(name).alias("model"), "predicted_probability",
+            *[c for c in split.columns if c == ROW_ID], "txn_id", "received_at", "step", "isFraud", F.lit(name).alias("model"), "predicted_probability",
             (F.col("predicted_probability") >= F.lit(threshold)).cast("int").alias("predicted_label"),
         )
         results[name] = (materialize(test_scored, "model_scored"), thresholds)
-    return split, sample, results
+    return sample, results
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-period fraud probabilities of a logistic regression fitted on the training sample."""
-    _, _, results = _supervised(spark, data_dir, ("logistic_regression",))
+    _, results = _supervised(spark, split_features(spark, data_dir), ("logistic_regression",))
     return results["logistic_regression"][0]
 
 
 def random_forest(spark: SparkSession, data_dir: str, num_trees: int = 250) -> DataFrame:
     """Test-period fraud probabilities of a random forest fitted on the training sample."""
-    _, _, results = _supervised(spark, data_dir, ("random_forest",), rf_trees=num_trees)
+    _, results = _supervised(spark, split_features(spark, data_dir), ("random_forest",), rf_trees=num_trees)
     return results["random_forest"][0]
 
 
@@ -240,7 +267,8 @@ def model_backtest(
     Writes the split summary, the metrics and the scored test rows; returns the metrics.
     """
     out = new_run_folder(output_dir or job_dir(spark, "model_backtest", data_dir))
-    split, sample, results = _supervised(spark, data_dir, ("logistic_regression", "random_forest"), rf_trees=rf_trees, features=features)
+    split = split_features(spark, data_dir, features)
+    sample, results = _supervised(spark, split, ("logistic_regression", "random_forest"), rf_trees=rf_trees)
     metrics = []
     scored_all = None
     for name, (scored, thresholds) in results.items():
@@ -254,6 +282,84 @@ def model_backtest(
     return table
 
 
+def detector_comparison(
+    spark: SparkSession, data_dir: str, alerts: int = 500, n_trees: int = iso.N_TREES, rf_trees: int = 250, seed: int = 42
+) -> DataFrame:
+    """The fraud that the existing rule, the isolation forest and both models each catch in one test period.
+
+    All detectors share one feature table. The isolation forest alerts on its ``alerts`` highest
+    scores, the models from their validation thresholds on.
+    """
+    features = model_features(read_txns(spark, data_dir)).withColumn(ROW_ID, F.monotonically_increasing_id())
+    split = split_features(spark, data_dir, features)
+    test = split.where(F.col("split") == "test")
+    order = [F.desc("anomaly_score"), F.asc("step"), F.asc("txn_id"), F.asc("received_at")]
+    strange = _score_test(split, n_trees, seed).select(ROW_ID, "txn_id", "received_at", "step", "isFraud", "anomaly_score")
+    _, models = _supervised(spark, split, ("logistic_regression", "random_forest"), rf_trees, seed)
+    found = {
+        "existing_rule": test.where(F.col("isFlaggedFraud") == 1),
+        ANOMALY_MODEL: top_n_per_group(strange.withColumn("_m", F.lit(1)), ["_m"], order, alerts),
+        **{name: scored.where(F.col("predicted_label") == 1) for name, (scored, _) in models.items()},
+    }
+    alerted = None
+    for name, rows in found.items():
+        rows = rows.select(ROW_ID, "isFraud", F.lit(name).alias("detector"))
+        alerted = rows if alerted is None else alerted.unionByName(rows)
+    by_row = alerted.groupBy(ROW_ID).agg(F.max("isFraud").alias("isFraud"), F.collect_set("detector").alias("detectors"))
+    hit = F.col("isFraud") == 1
+    counts = by_row.withColumn("detector", F.explode("detectors")).groupBy("detector").agg(
+        F.count("*").alias("alert_count"), F.count_if(hit).alias("fraud_hits"), F.count_if(hit & (F.size("detectors") == 1)).alias("sole_fraud_hits")
+    )
+    fraud = test.where(hit).count()
+    out = spark.createDataFrame([(name,) for name in found], "detector string").join(counts, "detector", "left").fillna(0)
+    return out.select(
+        "detector",
+        "alert_count",
+        "fraud_hits",
+        safe_divide("fraud_hits", "alert_count").alias("precision"),
+        safe_divide("fraud_hits", F.lit(fraud)).alias("recall"),
+        "sole_fraud_hits",
+    )
+
+
+def weekly_retraining(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rf_trees: int = 250, seed: int = 42, log_start: dt.datetime = LOG_START
+) -> DataFrame:
+    """Whether detection holds up: each week, a random forest trained on what was known by then scores the week.
+
+    Training rows are the latest versions received before the week, of earlier steps; test rows are
+    the latest versions of all. Writes each week's scored test rows to ``week=N`` and returns the
+    row counts, fraud counts and ranking quality by week.
+    """
+    out = new_run_folder(output_dir or job_dir(spark, "weekly_retraining", data_dir))
+    week = F.floor((F.col("step") - 1) / WEEK_STEPS)
+    txns = read_txns(spark, data_dir).where(F.col("step").isNotNull())
+    latest = materialize(latest_versions(txns), "latest_txns")
+    counts, scores = [], None
+    for (number,) in latest.select(week.alias("week")).where("week >= 1").distinct().orderBy("week").collect():
+        known = txns.where(F.col("received_at") < F.lit(log_start + dt.timedelta(hours=WEEK_STEPS * number)))
+        train = latest_versions(known).where(week < number).withColumn("part", F.lit("train"))
+        both = materialize(train.unionByName(latest.where(week == number).withColumn("part", F.lit("test"))), "week_txns")
+        features = with_model_inputs(materialize(model_features(both, carry=["part"]), "week_features"))
+        sizes = {r["part"]: r for r in features.groupBy("part").agg(F.count("*").alias("n"), F.count_if(F.col("isFraud") == 1).alias("fraud")).collect()}
+        rows = [sizes[part][c] if part in sizes else 0 for part in ("train", "test") for c in ("n", "fraud")]
+        counts.append((number, *rows))
+        if not all(0 < fraud < n for n, fraud in (rows[:2], rows[2:])):
+            continue
+        sample = materialize(sp.training_sample(features.where(F.col("part") == "train"), row_cols=TXN_COLUMNS, seed=seed), "training_sample")
+        medians, kept = _fit_inputs(sample)
+        model = clf.fit_random_forest(pp.apply_medians(sample, medians), kept, num_trees=rf_trees, seed=seed)
+        test = pp.apply_medians(features.where(F.col("part") == "test"), medians)
+        scored = clf.fraud_probability(model, test, kept).select("txn_id", "received_at", "step", "isFraud", "predicted_probability")
+        scored.write.parquet(f"{out}/week={number}")
+        saved = spark.read.parquet(f"{out}/week={number}").select(F.lit(number).alias("model"), "isFraud", F.col("predicted_probability").alias("score"))
+        scores = saved if scores is None else scores.unionByName(saved)
+    table = spark.createDataFrame(counts, "week int, train_rows long, train_fraud long, test_rows long, test_fraud long")
+    if scores is None:
+        return table.select("*", *[F.lit(None).cast("double").alias(c) for c in ("roc_auc", "average_precision")])
+    return table.join(ev.ranking_quality(scores).withColumnRenamed("model", "week"), "week", "left").orderBy("week")
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model feature moved between the fit period and the test period."""
     split = split_features(spark, data_dir)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import catalog as c
+from txnrisk.operators import cleaning, evaluation, labels, mules, rings
 from txnrisk.operators import features as f
-from txnrisk.operators import mules
-from txnrisk.sources.tables import read_risk_periods, read_txns
+from txnrisk.schema import ENGINEERED_FEATURES, MODEL_FEATURES
+from txnrisk.sources.fs import new_run_folder
+from txnrisk.sources.reports import write_report
+from txnrisk.sources.tables import job_dir, materialize, read_risk_periods, read_table, read_txns
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +63,30 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def mule_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receivers of fraudulent transfers that cash the money out, by fraud money received."""
     return mules.mule_accounts(read_txns(spark, data_dir))
+
+
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that fraudulent transactions connect, grouped so that a whole ring can be worked at once."""
+    return rings.fraud_rings(read_txns(spark, data_dir))
+
+
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long to wait before training on fraud labels: the share known by each age in days."""
+    return labels.label_maturity(read_txns(spark, data_dir))
+
+
+def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model feature alone separates fraud from other transactions."""
+    base = [c for c in MODEL_FEATURES if c not in ENGINEERED_FEATURES]
+    return evaluation.feature_separation(f.model_features(read_txns(spark, data_dir)), [*ENGINEERED_FEATURES, *base])
+
+
+def modelling_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The table that models read, from the cleaned log; written with its feature catalog beside it."""
+    out = new_run_folder(output_dir or job_dir(spark, "modelling_table", data_dir))
+    # The history features read the clean rows several times.
+    clean = materialize(cleaning.clean_txns(read_table(spark, data_dir, "txns")), "clean_txns")
+    f.modelling_table(clean, read_risk_periods(spark, data_dir)).write.parquet(f"{out}/features")
+    table = spark.read.parquet(f"{out}/features")
+    write_report(c.feature_catalog(table), out, "feature_catalog")
+    return table

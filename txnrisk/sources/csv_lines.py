@@ -138,9 +138,15 @@ def row_counts(lines: DataFrame) -> DataFrame:
     return agg.withColumn("row_count", F.col("line_count") - 1)
 
 
-def read_transactions_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """Headed transaction CSV files with the fixed schema (no inference)."""
-    return spark.read.schema(SOURCE_SCHEMA).option("header", True).option("enforceSchema", False).option("mode", mode).csv(path)
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headed transaction CSV files with the fixed schema (no inference).
+
+    Quotes inside quoted text are doubled, and text may hold commas and line breaks, so a file is
+    read by one task: save large exports as many files. Empty fields are NULL; everything else stays
+    as it is. A value that doesn't fit its column, or a header that lacks one, fails the job.
+    """
+    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "multiLine": True, "quote": '"', "escape": '"'}
+    return spark.read.schema(SOURCE_SCHEMA).options(**options).csv(path)
 
 
 def write_ingested(typed: DataFrame, quarantine: DataFrame, out_dir: str) -> dict[str, str]:
