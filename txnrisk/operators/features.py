@@ -70,10 +70,15 @@ def add_sender_history(
 
 
 def add_destination_history(
-    df: DataFrame, max_segment_rows: int = DEFAULT_MAX_SEGMENT_ROWS, tiebreak: Sequence[str] = ()
+    df: DataFrame,
+    max_segment_rows: int = DEFAULT_MAX_SEGMENT_ROWS,
+    tiebreak: Sequence[str] = (),
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Receiver's earlier rows: count, inflow sum and mean, previous step, gap, amount vs mean."""
-    out = with_prior_history(df, "nameDest", _amount(), RECEIVER_NAMES, [*EVENT_TIEBREAK, *tiebreak], max_segment_rows)
+    out = with_prior_history(
+        df, "nameDest", _amount(), RECEIVER_NAMES, [*EVENT_TIEBREAK, *tiebreak], max_segment_rows, stats_from=stats_from
+    )
     return out.withColumns(
         {
             "dest_avg_amount_prior": safe_divide("dest_amount_prior_sum", "dest_txn_count_prior", fill=None),
@@ -128,7 +133,8 @@ def model_features(
 
     Plan: one segmented scan per account role. The sender's velocity rides on the sender
     scan's segment table, so the rows are shuffled by sender once and by receiver once
-    (plus the small segment-sizing joins, which AQE broadcasts when they are small).
+    (plus the small segment-sizing joins, which AQE broadcasts when they are small). The
+    receiver scan's segment totals read the raw log, so the sender scan runs once.
     ``carry`` names extra input columns passed through unchanged.
     """
     base = add_time_helpers(txns.select(*TXN_COLUMNS, *carry))
@@ -137,7 +143,9 @@ def model_features(
     with_ratios = add_balance_ratios(with_sender)
     # Rows identical in content are numbered by their sender count as well, which keeps
     # both scans in the same order.
-    full = add_destination_history(with_ratios, max_segment_rows, tiebreak=["orig_txn_count_prior"])
+    full = add_destination_history(
+        with_ratios, max_segment_rows, tiebreak=["orig_txn_count_prior"], stats_from=txns.select(*TXN_COLUMNS)
+    )
     engineered = [c for c in ENGINEERED_FEATURES if not c.startswith("orig_txn_count_last") and not c.startswith("orig_amount_sum_last")]
     return full.select(
         *TXN_COLUMNS, "hour", "day", "is_transfer", "is_cash_out", *engineered, *velocity_columns(windows), *carry
@@ -157,22 +165,22 @@ def fill_defaults(df: DataFrame, windows: Sequence[int] = VELOCITY_WINDOWS) -> D
     return df.fillna(0, subset=targets)
 
 
-def repeat_account_rows(txns: DataFrame, max_segment_rows: int = DEFAULT_MAX_SEGMENT_ROWS) -> DataFrame:
-    """Rows whose sender or receiver already had a row earlier in event order."""
+def repeat_account_rows(txns: DataFrame) -> DataFrame:
+    """Rows whose sender or receiver already had a row earlier in event order.
+
+    A row is compared with its account's first event. Rows with the same content are numbered, and
+    only number 1 can be the first.
+    """
     base = txns.select(*TXN_COLUMNS)
-    s = with_prior_history(base, "nameOrig", F.lit(0.0), {"count": "_sender_prior"}, EVENT_TIEBREAK, max_segment_rows)
-    r = with_prior_history(
-        s, "nameDest", F.lit(0.0), {"count": "_receiver_prior"}, [*EVENT_TIEBREAK, "_sender_prior"], max_segment_rows
-    )
-    flagged = r.withColumns(
-        {
-            "repeat_sender": F.coalesce(F.col("_sender_prior") > 0, F.lit(False)),
-            "repeat_receiver": F.coalesce(F.col("_receiver_prior") > 0, F.lit(False)),
-        }
-    )
-    return flagged.where(F.col("repeat_sender") | F.col("repeat_receiver")).select(
-        *TXN_COLUMNS, "repeat_sender", "repeat_receiver"
-    )
+    event = F.struct("step", "txn_id", "received_at", *EVENT_TIEBREAK)
+    copies = base.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    for name, account in (("repeat_sender", "nameOrig"), ("repeat_receiver", "nameDest")):
+        known = base.where(F.col(account).isNotNull() & F.col("step").isNotNull())
+        first = known.groupBy(account).agg(F.min(event).alias("_first"))
+        repeated = F.col("step").isNotNull() & F.col("_first").isNotNull() & ((event != F.col("_first")) | (F.col("_copy") > 1))
+        rows = rows.join(first, account, "left").withColumn(name, repeated).drop("_first")
+    return rows.where(F.col("repeat_sender") | F.col("repeat_receiver")).select(*TXN_COLUMNS, "repeat_sender", "repeat_receiver")
 
 
 def current_risk_levels(risk_periods: DataFrame) -> DataFrame:
