@@ -40,7 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and job outputs.
 
     It is ``spark.checkpoint.dir`` when the session names one; otherwise a folder inside
-    the SQL warehouse, which a cluster keeps on shared storage.
+    the SQL warehouse. A cluster whose warehouse is a folder of one machine has to name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = warehouse.rstrip("/") + "/_txnrisk"
     sc.setCheckpointDir(configured)
     return configured
@@ -75,10 +77,7 @@ def job_dir(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
     With ``data_dir`` the folder is specific to that input, so jobs over different logs
     never share saved reports or maintained tables.
     """
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, "jobs", name)
+    path = os.path.join(shared_dir(spark), "jobs", name)
     if data_dir is not None:
         digest = hashlib.sha256(os.path.abspath(data_dir).encode()).hexdigest()[:12]
         path = os.path.join(path, f"{os.path.basename(data_dir.rstrip('/')) or 'data'}-{digest}")

@@ -23,7 +23,8 @@ from txnrisk.schema import TXN_COLUMNS, TXN_SCHEMA
 from txnrisk.sources import fs
 from txnrisk.sources.tables import ensure_checkpoint_dir
 
-BUCKETS = 64
+#: Hash buckets of a new table, and write tasks of each.
+BUCKETS, TASKS_PER_BUCKET = 64, 8
 
 
 def latest_versions(df: DataFrame) -> DataFrame:
@@ -75,12 +76,19 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return current.select(*TXN_COLUMNS)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: str, buckets: int = BUCKETS) -> bool:
-    """Merge one batch into the table; returns False when the batch was merged before."""
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, table: str, batch_id: str, buckets: int = BUCKETS, tasks_per_bucket: int = TASKS_PER_BUCKET
+) -> bool:
+    """Merge one batch into the table; returns False when the batch was merged before.
+
+    The first batch fixes the number of ``buckets``. Choose it by the table's size: a batch
+    rewrites every bucket it touches, each in up to ``tasks_per_bucket`` tasks.
+    """
     manifest = read_manifest(spark, table)
     if batch_id in manifest["batches"]:
         return False
     ensure_checkpoint_dir(spark)
+    buckets = manifest.setdefault("bucket_count", buckets)
     incoming = latest_versions(batch.select(*TXN_COLUMNS)).withColumn("bucket", _bucket(buckets))
     touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
     existing = _read_buckets(spark, table, manifest, touched)
@@ -88,7 +96,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: str
     merged = latest_versions(combined).withColumn("bucket", _bucket(buckets))
     seq = len(manifest["batches"]) + 1
     gen = f"g{seq:06d}-{uuid.uuid4().hex[:8]}-" + re.sub(r"[^A-Za-z0-9_.-]", "_", batch_id)[:80]
-    merged.repartition("bucket").write.parquet(f"{table.rstrip('/')}/{gen}")
+    part = F.pmod(F.hash("txn_id"), F.lit(tasks_per_bucket))
+    merged.repartition("bucket", part).write.partitionBy("bucket").parquet(f"{table.rstrip('/')}/{gen}")
     manifest["buckets"].update({str(b): gen for b in touched})
     manifest["batches"].append(batch_id)
     fs.write_versioned(spark, _manifests(table), seq, json.dumps(manifest, sort_keys=True))
