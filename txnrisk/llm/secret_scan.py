@@ -29,6 +29,14 @@ class Rule:
     group: int = 0
 
 
+#: What follows the first line of a private key: all up to the line that ends it, or, where that line
+#: is cut off, header fields, long runs of base64 and lines that hold nothing else.
+KEY_BODY = (
+    r"(?:(?:[^-]++|-(?!----))*+-{5,}END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"""|(?:[\s>#*+|]*+[A-Za-z0-9+/=\\"',]{40,}+|[^\S\n]*+\n(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n]*+"""
+    r"|[^\S\n]*+\n[\s>#*+|]*+[A-Za-z0-9+/=]++(?![^\S\n]*+\S))*+)"
+)
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
@@ -36,7 +44,7 @@ RULES = (
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]+", 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----" + KEY_BODY),
 )
 
 #: Strings that a part of an expression may stand for, before they are no longer listed.
