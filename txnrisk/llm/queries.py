@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm import byte_bpe, metric_tree, mixing, ngram_trie, quality, repeats, resharding, secret_scan, simhash, url_filter
 from txnrisk.llm.running import random_key
 from txnrisk.llm.words import word_count
-from txnrisk.sources.tables import materialize, read_table
+from txnrisk.sources.tables import materialize, new_table_path, read_table, table_path
 
 #: Listed addresses: host, path and verdict.
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -26,17 +26,20 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that lie in one shard per group of sources, moved to 24 shards of equal bytes."""
+    """Documents that lie in one shard per group of sources, moved to 24 shards of equal bytes.
+
+    Changed shards are written; size and checksum are those of the texts as they then lie.
+    """
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64("source"), F.lit(SHARDS)).cast("int").alias("old_shard"),
-    )
-    docs = materialize(docs.withColumn("order_key", random_key(F.col("doc_id"), F.col("text_crc32"))), "document_bytes")
+    measures = {"size": (F.octet_length(text) + 8).cast("long"), "text_crc32": F.crc32(text)}
+    old_shard = F.coalesce(F.pmod(F.xxhash64("source"), F.lit(SHARDS)).cast("int"), F.lit(0))
+    docs = read_table(spark, data_dir, "documents").withColumns({"size": measures["size"], "old_shard": old_shard, "order_key": random_key(F.col("doc_id"), measures["text_crc32"])})
     moved = resharding.reshard(docs, SHARDS)
-    return moved.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    old_dir, new_dir = table_path(data_dir, "documents"), new_table_path(spark, "shards")
+    places = resharding.rewrite_shards(moved, old_dir, new_dir).collect()
+    unchanged = moved.filter(F.col("old_shard").isin([p["shard"] for p in places if not p["path"].startswith(new_dir)]))
+    lying = spark.read.schema(moved.schema).parquet(new_dir).unionByName(unchanged).withColumns(measures)
+    return lying.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,22 +85,21 @@ def reshard(docs: DataFrame, shards: int, capacities: Sequence[int] | None = Non
     counts = moved.groupBy("old_shard", "shard").agg(F.min("_rank").alias("_first"), F.count("*").alias("_rows"))
     earlier = Window.partitionBy("shard").orderBy("old_shard").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select("old_shard", "shard", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
-    result = moved.join(counts, ["old_shard", "shard"]).withColumn("slot", (F.col("_rank") + F.col("_shift")).cast("long"))
+    result = moved.join(F.broadcast(counts), ["old_shard", "shard"]).withColumn("slot", (F.col("_rank") + F.col("_shift")).cast("long"))
     return result.select(*(c for c in docs.columns if c not in ("shard", "slot")), "shard", "slot")
 
 
-def rewrite_shards(docs: DataFrame, resharded: DataFrame, old_dir: str, new_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+def rewrite_shards(resharded: DataFrame, old_dir: str, new_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Write the shards whose rows changed to ``new_dir`` and list where each shard now lies.
 
-    ``docs`` are the rows to write, with ``doc_id``; ``resharded`` has ``doc_id``, ``old_shard``,
-    ``shard`` and ``slot``. Shards that neither give nor take rows stay in ``old_dir``. Returns
-    (``shard``, ``path``); both folders hold a folder ``shard=N`` for each shard.
+    ``resharded`` comes from ``reshard`` and has all columns to write, so that ids may repeat or be
+    null. Shards that neither give nor take rows stay in ``old_dir``. Returns (``shard``, ``path``);
+    both folders hold a folder ``shard=N`` for each shard. The segments in which ``reshard`` ranks
+    rows mostly go to one shard each, so rows are written where they are, without another shuffle.
     """
-    moves = resharded.filter("old_shard <> shard")
-    changed = moves.select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
-    target = resharded.join(F.broadcast(changed), "shard", "left_semi").select("doc_id", "shard", "slot")
-    rows = docs.drop("shard", "slot").join(target, "doc_id")
-    rows.repartition("shard", F.floor(F.col("slot") / rows_per_file)).write.partitionBy("shard").parquet(new_dir)
-    shards = resharded.select("shard").distinct().join(changed.withColumn("_new", F.lit(True)), "shard", "left")
-    folder = F.when(F.col("_new"), F.lit(new_dir)).otherwise(F.lit(old_dir))
-    return shards.select("shard", F.concat(folder, F.lit("/shard="), F.col("shard").cast("string")).alias("path"))
+    ways = resharded.select("old_shard", "shard").distinct().collect()
+    changed = {shard for way in ways if way["old_shard"] != way["shard"] for shard in way}
+    rows = resharded.filter(F.col("shard").isin(changed))
+    rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(new_dir)
+    places = [(shard, f"{new_dir if shard in changed else old_dir}/shard={shard}") for shard in sorted({way["shard"] for way in ways})]
+    return resharded.sparkSession.createDataFrame(places, "shard int, path string")

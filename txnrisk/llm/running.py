@@ -20,7 +20,8 @@ def running_totals(rows: DataFrame, group: str, key: str, totals: dict[str, str]
     Rows are ordered by ``key``, a column made by ``random_key``. The key's range is cut into
     equal segments, which hold about equal numbers of rows as keys are random. Each segment is
     sorted by itself and starts from the total of those before it, so that a group may hold
-    most of the rows. ``rows`` is read three times: save it first if it is dear to compute.
+    most of the rows. ``rows`` is read three times: save it first if it is dear to compute. If the
+    group can't be null by its schema, whole rows are shuffled once, else twice.
     """
     segments = rows.count() // SEGMENT_ROWS + 1
     rows = rows.withColumn("_segment", F.shiftright(F.shiftright(key, 32) * F.lit(segments), 31))
@@ -33,7 +34,8 @@ def running_totals(rows: DataFrame, group: str, key: str, totals: dict[str, str]
     )
     inside = Window.partitionBy(group, "_segment").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     ranked = rows.withColumns({name: F.coalesce(F.sum(c).over(inside), F.lit(0)) for name, c in totals.items()})
-    joined = ranked.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_segment") == F.col("_start_segment")))
+    same = F.col(group).eqNullSafe(F.col("_group")) if rows.schema[group].nullable else F.col(group) == F.col("_group")
+    joined = ranked.join(starts, same & (F.col("_segment") == F.col("_start_segment")))
     return joined.withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in totals}).drop(
         "_group", "_segment", "_start_segment", *(f"_before_{name}" for name in totals)
     )

@@ -84,6 +84,11 @@ def job_dir(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
     return path
 
 
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """A folder in the shared folder that no other table has."""
+    return os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
@@ -92,6 +97,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     folder, so concurrent jobs never share one.
     """
     spark = df.sparkSession
-    path = os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = new_table_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
