@@ -98,8 +98,9 @@ def sketches(measured: DataFrame) -> DataFrame:
 def limits(sketch: DataFrame, least_texts: int = 200, spread: float = 4.0) -> DataFrame:
     """The ``limits`` by measure of each ``lang`` and ``source``: above them a text is unusual.
 
-    A limit is the median, plus ``spread`` times the distance from there to the upper quartile,
-    plus the share that is never unusual. Groups of fewer than ``least_texts`` take the limits of
+    A limit is the median, plus ``spread`` times the distance from the lower quartile to there, plus
+    the share that is never unusual. So unusual texts don't raise it while they are under half of a
+    group. Groups of fewer than ``least_texts`` take the limits of
     their language, and languages as small take those of all texts.
     """
     levels = [("lang", "source"), ("lang",), ()]
@@ -109,9 +110,9 @@ def limits(sketch: DataFrame, least_texts: int = 200, spread: float = 4.0) -> Da
         group = Window.partitionBy(*level, "measure")
         upto = F.sum("texts").over(group.orderBy(F.col("class").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0))
         ranked = merged.withColumns({"upto": upto, "all": F.sum("texts").over(group), "value": F.coalesce(F.exp((F.col("class") + 1) * PRECISION), F.lit(0.0))})
-        quantile = {q: F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("value"))) for q in (0.5, 0.75)}
+        quantile = {q: F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("value"))) for q in (0.25, 0.5)}
         slack = F.element_at(F.create_map(*(F.lit(x) for name, (*_, free) in MEASURES.items() for x in (name, free))), F.col("measure"))
-        limit = quantile[0.5] + spread * (quantile[0.75] - quantile[0.5]) + F.first(slack)
+        limit = quantile[0.5] + spread * (quantile[0.5] - quantile[0.25]) + F.first(slack)
         by_measure = ranked.groupBy(*level, "measure").agg(limit.alias("limit"), F.first("all").alias("all"))
         by_measure = by_measure.filter(F.col("all") >= least_texts) if level else by_measure
         found.append(by_measure.groupBy(*level).agg(F.map_from_entries(F.collect_list(F.struct("measure", "limit"))).alias(f"limits_{len(level)}")))
