@@ -2,8 +2,8 @@
 
 Fixed rules reject texts that are too short or repeat themselves. Beyond them, each measure has a
 limit that follows the documents themselves: quantiles of every language and source, from sketches
-that count values in classes of equal relative width. Sketches merge by adding counts, so a group
-with few documents uses the merged sketch of its language, or of everything.
+that count values in classes of equal relative width. Sketches merge by adding counts, so the limit
+of a group with few documents leans on the merged sketch of its language, and that one's on everything.
 """
 
 from __future__ import annotations
@@ -95,13 +95,13 @@ def sketches(measured: DataFrame) -> DataFrame:
     return each.groupBy("lang", "source", "measure", number.alias("class")).agg(F.count("*").alias("texts"))
 
 
-def limits(sketch: DataFrame, least_texts: int = 200, spread: float = 4.0) -> DataFrame:
+def limits(sketch: DataFrame, borrowed: int = 20, spread: float = 4.0) -> DataFrame:
     """The ``limits`` by measure of each ``lang`` and ``source``: above them a text is unusual.
 
     A limit is the median, plus ``spread`` times the distance from the lower quartile to there, plus
     the share that is never unusual. So unusual texts don't raise it while they are under half of a
-    group. Groups of fewer than ``least_texts`` take the limits of
-    their language, and languages as small take those of all texts.
+    group. The limit of a group's own ``n`` texts weighs ``n`` and that of its language ``borrowed``, so
+    that it moves smoothly from the one to the other; languages lean on all texts in the same way.
     """
     levels = [("lang", "source"), ("lang",), ()]
     found = []
@@ -114,17 +114,21 @@ def limits(sketch: DataFrame, least_texts: int = 200, spread: float = 4.0) -> Da
         slack = F.element_at(F.create_map(*(F.lit(x) for name, (*_, free) in MEASURES.items() for x in (name, free))), F.col("measure"))
         limit = quantile[0.5] + spread * (quantile[0.5] - quantile[0.25]) + F.first(slack)
         by_measure = ranked.groupBy(*level, "measure").agg(limit.alias("limit"), F.first("all").alias("all"))
-        by_measure = by_measure.filter(F.col("all") >= least_texts) if level else by_measure
-        found.append(by_measure.groupBy(*level).agg(F.map_from_entries(F.collect_list(F.struct("measure", "limit"))).alias(f"limits_{len(level)}")))
+        found.append(by_measure.groupBy(*level).agg(F.map_from_entries(F.collect_list(F.struct("measure", F.struct("limit", "all")))).alias(f"limits_{len(level)}")))
     groups = sketch.select("lang", "source").distinct()
     own, language = (f.withColumnsRenamed({"lang": "_lang", "source": "_source"}) for f in found[:2])
-    overall = F.create_map(*(F.lit(x) for pair in found[2].first()["limits_0"].items() for x in pair)).cast("map<string,double>")
+    overall, blended = found[2].first()["limits_0"], []
+    for name in MEASURES:
+        limit = F.lit(overall[name]["limit"] if name in overall else None).cast("double")
+        for of in (F.col("limits_1")[name], F.col("limits_2")[name]):
+            limit = F.coalesce((of["all"] * of["limit"] + borrowed * limit) / (of["all"] + borrowed), limit)
+        blended += [F.lit(name), limit]
     groups = groups.join(own, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left").drop("_lang", "_source")
     groups = groups.join(language, F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang")
-    return groups.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.coalesce("limits_2", "limits_1", overall).alias("limits"))
+    return groups.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.create_map(*blended).alias("limits"))
 
 
-def judge_quality(docs: DataFrame, least_texts: int = 200, spread: float = 4.0) -> DataFrame:
+def judge_quality(docs: DataFrame, borrowed: int = 20, spread: float = 4.0) -> DataFrame:
     """A row for each document (``doc_id``, ``text``, ``lang``, ``source``) with its counts, ``base_failed`` and ``kept``.
 
     A document is kept if it passes the fixed rules and no measure is above the limit of its
@@ -132,7 +136,7 @@ def judge_quality(docs: DataFrame, least_texts: int = 200, spread: float = 4.0)
     texts that pass the fixed rules.
     """
     measured = materialize(measure_texts(docs).withColumn("base_failed", base_failed()), "text_measures")
-    of_group = limits(sketches(measured.filter("not base_failed")), least_texts, spread)
+    of_group = limits(sketches(measured.filter("not base_failed")), borrowed, spread)
     joined = measured.join(of_group, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left").drop("_lang", "_source")
     unusual = F.lit(False)
     for name in MEASURES:
@@ -140,8 +144,8 @@ def judge_quality(docs: DataFrame, least_texts: int = 200, spread: float = 4.0)
     return joined.withColumn("kept", ~F.col("base_failed") & ~unusual).drop("limits")
 
 
-def keep_good(docs: DataFrame, least_texts: int = 200, spread: float = 4.0) -> DataFrame:
+def keep_good(docs: DataFrame, borrowed: int = 20, spread: float = 4.0) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns; ids may repeat or be null."""
     keyed = docs.withColumn("_key", document_key())
-    kept = judge_quality(keyed.withColumn("doc_id", F.col("_key")), least_texts, spread).filter("kept").select(F.col("doc_id").alias("_key"))
+    kept = judge_quality(keyed.withColumn("doc_id", F.col("_key")), borrowed, spread).filter("kept").select(F.col("doc_id").alias("_key"))
     return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
