@@ -28,9 +28,6 @@ from txnrisk.sources.tables import materialize
 #: Text whose pairs are sent together, and text of a shard.
 BATCH_BYTES, SHARD_BYTES = 8 << 20, 24 << 20
 
-#: Most words whose own frequency is used where they follow others; rarer ones share an average.
-HEAD_WORDS = 1 << 20
-
 #: Taken off the count of each pair, and the count from which pairs are kept.
 DISCOUNT, LEAST_COUNT = 0.75, 2
 
@@ -42,17 +39,22 @@ END = np.uint64(0)
 
 
 def _pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word of the texts, 32 bits of the next one's hash, and the text's number."""
+    """Each word of the texts, the next one, and the text's number."""
     words, counts = hashed_words(part, "text", fold_case=True)
     following = np.append(words[1:], END)
     following[np.cumsum(counts)[counts > 0] - 1] = END
-    return words, (following >> np.uint64(16)).astype(np.uint32), np.repeat(np.arange(len(counts)), counts)
+    return words, following, np.repeat(np.arange(len(counts)), counts)
 
 
 def _shard(words: np.ndarray, shards: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
+def _short(words: np.ndarray) -> np.ndarray:
+    """The upper half of each hash, by which a word is found among the successors of another."""
+    return (words >> np.uint64(32)).astype(np.uint32)
+
+
 def _grouped(words: np.ndarray, shards: int, *columns: np.ndarray) -> list[pa.Array]:
     """Sorted ``words`` and columns beside them by shard: the shard, its distinct words, how often each occurs, the columns."""
     distinct, first = np.unique(words, return_index=True)
@@ -90,7 +92,7 @@ def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
 
     def merge(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         words = np.repeat(_joined(table["words"], np.uint64), _joined(table["sizes"], np.uint32))
-        following, times = _joined(table["following"], np.uint32), _joined(table["times"], np.uint32)
+        following, times = _joined(table["following"], np.uint64), _joined(table["times"], np.uint32)
         order = np.lexsort((following, words))
         words, following, times = words[order], following[order], times[order]
         first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (following[1:] != following[:-1])))
@@ -107,81 +109,74 @@ def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
 
 
 class Frequencies:
-    """What is known of all words: totals, and the frequencies of the most frequent ones.
+    """Totals of all words.
 
     ``tokens`` and ``kinds`` are N and V, the words of all training texts and the distinct ones,
-    ends of texts included; ``ends`` is the number of texts. Words that occur ``often`` times have
-    their own probability; the others and unknown words share theirs equally.
+    ends of texts included; ``ends`` is the number of texts.
     """
 
     def __init__(self, counted: DataFrame, ends: int) -> None:
-        def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 counts = _joined(batch.column("counts"), np.int64)
-                level = np.frexp(counts.astype(float))[1]
-                size, total = np.bincount(level, minlength=64), np.bincount(level, counts, minlength=64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(64)), pa.array(size), pa.array(total.astype(np.int64))], names=["level", "size", "total"])
-
-        by_level = counted.select("counts").mapInArrow(levels, "level long, size long, total long").groupBy("level").agg(F.sum("size"), F.sum("total"))
-        size, total = np.zeros(65, np.int64), np.zeros(65, np.int64)
-        for level, *sums in by_level.collect():
-            size[level], total[level] = sums
-        above = size[::-1].cumsum()[::-1]
-        first = int(np.argmax(above <= HEAD_WORDS))
-        often = 2 ** (first - 1) if first else 1
-        self.ends, self.tokens, self.kinds, self.often = ends, int(total.sum()) + ends, int(size.sum()) + (ends > 0), often
-        self.rare = (total[:first].sum() + size[:first].sum() + 1) / (size[:first].sum() + 1)
-
-        def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                words, counts = _joined(batch.column("words"), np.uint64), _joined(batch.column("counts"), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([x[counts >= often].tobytes()]) for x in (words, counts)], names=["words", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array([int(counts.sum())]), pa.array([len(counts)])], names=["tokens", "kinds"])
 
-        found = counted.select("words", "counts").mapInArrow(frequent, "words binary, counts binary").collect()
-        words = np.concatenate([[END], *(np.frombuffer(r.words, np.uint64) for r in found)]).astype(np.uint64)
-        counts = np.concatenate([[ends], *(np.frombuffer(r.counts, np.int64) for r in found)])
-        short = (words >> np.uint64(16)).astype(np.uint32)
-        order = np.argsort(short)
-        self.short, self.counts = short[order], counts[order].astype(float)
+        tokens, kinds = counted.select("counts").mapInArrow(totals, "tokens long, kinds long").agg(F.sum("tokens"), F.sum("kinds")).first()
+        self.ends, self.tokens, self.kinds = ends, (tokens or 0) + ends, (kinds or 0) + (ends > 0)
 
     def plain(self, counts: np.ndarray) -> np.ndarray:
         """log10 of the probability, with one added to each count."""
         return np.log10((counts + 1) / (self.tokens + self.kinds + 1))
 
-    def smooth(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the probability where rare words share an average."""
-        return np.log10(np.where(counts >= self.often, counts + 1, self.rare) / (self.tokens + self.kinds + 1))
 
-    def of_following(self, short: np.ndarray) -> np.ndarray:
-        """``smooth`` for words given by 32 bits of their hash."""
-        place = np.minimum(np.searchsorted(self.short, short), len(self.short) - 1)
-        known = self.short[place] == short
-        own = np.log10((self.counts[place] + 1) / (self.tokens + self.kinds + 1))
-        return np.where(known, own, np.log10(self.rare / (self.tokens + self.kinds + 1)))
+def count_following(counted: DataFrame, shards: int) -> DataFrame:
+    """How often the successors in each ``shard`` occur in all texts, looked up in their own shards.
+
+    A row for each shard and ``home``, the successors' shard: ``totals`` are the counts of the
+    distinct successors from there, sorted by word, without the end.
+    """
+
+    def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words = np.unique(_joined(batch.column("following").slice(row, 1), np.uint64))
+                words = words[words != END]
+                home, first = np.unique(_shard(words, shards), return_index=True)
+                cuts = zip(first, np.append(first[1:], len(words)))
+                asker = pa.array(np.full(len(home), batch.column("shard")[row].as_py(), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(home), asker, pa.array([words[a:b].tobytes() for a, b in cuts], pa.binary())], names=["home", "shard", "sought"])
+
+    def find(own: pa.Table, asked: pa.Table) -> pa.Table:
+        words, counts = _joined(own["words"], np.uint64), _joined(own["counts"], np.int64)
+        totals = [counts[np.searchsorted(words, np.frombuffer(x.as_buffer(), np.uint64))].tobytes() for x in asked["sought"]]
+        return pa.table([asked["shard"], asked["home"], pa.array(totals, pa.binary())], names=["shard", "home", "totals"])
+
+    sought = counted.select("shard", "following").mapInArrow(seek, "home long, shard long, sought binary")
+    return counted.select("shard", "words", "counts").groupBy("shard").cogroup(sought.groupBy("home")).applyInArrow(find, "shard long, home long, totals binary")
 
 
 LEVELS = ["words", "pointers", "following", "counts", "spare", "gain"]
 
 
-def build_tries(counted: DataFrame, frequencies: Frequencies) -> DataFrame:
+def build_tries(counted: DataFrame, frequencies: Frequencies, shards: int) -> DataFrame:
     """The trie of each ``shard``: its ``LEVELS`` as binaries."""
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                one = batch.slice(row, 1)
-                words, following = _joined(one.column("words"), np.uint64), _joined(one.column("following"), np.uint32)
-                counts, sizes, times = (_joined(one.column(c), np.int64) for c in ("counts", "sizes", "times"))
-                context = np.repeat(np.arange(len(words)), sizes)
-                kept = (times - DISCOUNT) / counts[context]
-                spare = np.maximum(1 - np.bincount(context, kept, minlength=len(words)), 1e-12)
-                gain = np.log10(1 + kept / spare[context] / 10 ** frequencies.of_following(following))
-                pointers = np.append(0, np.cumsum(sizes)).astype(np.uint64)
-                parts = [pack(words), pack(pointers), pack(_relative(following, pointers)), counts.tobytes()]
-                parts += [np.floor(np.abs(x) * STEPS + up).clip(0, 65535).astype(np.uint16).tobytes() for x, up in ((np.log10(spare), 0.999), (gain, 0))]
-                yield pa.RecordBatch.from_arrays([one.column("shard"), *(pa.array([p], pa.binary()) for p in parts)], names=["shard", *LEVELS])
+    def build(one: pa.Table, found: pa.Table) -> pa.Table:
+        words, following = _joined(one["words"], np.uint64), _joined(one["following"], np.uint64)
+        counts, sizes, times = (_joined(one[c], np.int64) for c in ("counts", "sizes", "times"))
+        _, at = np.unique(np.append(END, following), return_inverse=True)
+        totals = np.append(frequencies.ends, _joined(found.sort_by("home")["totals"], np.int64))
+        context = np.repeat(np.arange(len(words)), sizes)
+        kept = (times - DISCOUNT) / counts[context]
+        spare = np.maximum(1 - np.bincount(context, kept, minlength=len(words)), 1e-12)
+        gain = np.log10(1 + kept / spare[context] / 10 ** frequencies.plain(totals)[at[1:]])
+        pointers = np.append(0, np.cumsum(sizes)).astype(np.uint64)
+        parts = [pack(words), pack(pointers), pack(_relative(_short(following), pointers)), counts.tobytes()]
+        parts += [np.floor(np.abs(x) * STEPS + up).clip(0, 65535).astype(np.uint16).tobytes() for x, up in ((np.log10(spare), 0.999), (gain, 0))]
+        return pa.table([one["shard"], *(pa.array([p], pa.binary()) for p in parts)], names=["shard", *LEVELS])
 
-    return counted.mapInArrow(build, "shard long, " + ", ".join(f"{c} binary" for c in LEVELS))
+    found = count_following(counted, shards)
+    return counted.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(build, "shard long, " + ", ".join(f"{c} binary" for c in LEVELS))
 
 
 def _relative(following: np.ndarray, pointers: np.ndarray) -> np.ndarray:
@@ -214,12 +209,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     shards = (size or 0) // SHARD_BYTES + 1
     counted = materialize(count_pairs(texts, shards), "word_pairs")
     frequencies = Frequencies(counted, ends)
-    tries = materialize(build_tries(counted, frequencies), "tries")
+    tries = materialize(build_tries(counted, frequencies, shards), "tries")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
                 words, following, text = _pairs(part)
+                following = _short(following)
                 order = np.lexsort((following, words))
                 *columns, texts = _grouped(words[order], shards, following[order], text[order])
                 # Each shard numbers the texts that it gets words of.
@@ -250,8 +246,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 at, equal = successors.successors(target[inside])
                 score[seen[inside][equal]] += gain[at[equal]] / STEPS
             each = np.repeat(count, sizes)
-            score += np.repeat(frequencies.smooth(count), sizes)
-            found.append([keys, *(np.bincount(texts, x, len(keys)) for x in (each > 0, np.repeat(frequencies.plain(count), sizes), score))])
+            plain = np.repeat(frequencies.plain(count), sizes)
+            found.append([keys, *(np.bincount(texts, x, len(keys)) for x in (each > 0, plain, score + plain))])
         keys, *sums = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0, np.int64)] + [np.empty(0)] * 3
         part = _shard(keys.view(np.uint64), shards)
         order = np.argsort(part, kind="stable")
