@@ -7,7 +7,7 @@ sorted sequence. Everything that a pair of words adds to a score is in the first
 
     p(w | v) = kept(v, w) + spare(v) p(w)
 
-where ``kept`` is the discounted share of pairs seen often enough and ``spare`` the rest. So a score
+where ``kept`` is the discounted share of pairs seen in training and ``spare`` the rest. So a score
 is the sum of log p(w) and log spare(v) over all words, and of a gain for each pair in the trie.
 """
 
@@ -28,8 +28,8 @@ from txnrisk.sources.tables import materialize
 #: Text whose pairs are sent together, and text of a shard.
 BATCH_BYTES, SHARD_BYTES = 8 << 20, 24 << 20
 
-#: Taken off the count of each pair, and the count from which pairs are kept.
-DISCOUNT, LEAST_COUNT = 0.75, 2
+#: Taken off the count of each pair.
+DISCOUNT = 0.75
 
 #: Steps of the stored logarithms to one decade.
 STEPS = 1000
@@ -74,9 +74,9 @@ def _joined(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
 
 
 def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
-    """A row for each shard with its words, their counts, and the pairs that occur often enough.
+    """A row for each shard with its words, their counts, and all pairs.
 
-    Columns: ``words`` and ``counts``, sorted by word; ``sizes``, each word's number of kept
+    Columns: ``words`` and ``counts``, sorted by word; ``sizes``, each word's number of
     successors; ``following`` and ``times``, these successors and their counts.
     """
 
@@ -99,9 +99,8 @@ def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
         words, following, times = words[first], following[first], np.add.reduceat(times, first, dtype=np.int64)
         own, start = np.unique(words, return_index=True)
         counts = np.add.reduceat(times, start)
-        kept = times >= LEAST_COUNT
-        sizes = np.add.reduceat(kept, start, dtype=np.int64)
-        parts = [own, counts, sizes, following[kept], times[kept]]
+        sizes = np.diff(np.append(start, len(words)))
+        parts = [own, counts, sizes, following, times]
         return pa.table([pa.array([key[0].as_py()])] + [pa.array([p.tobytes()], pa.binary()) for p in parts], names=["shard", "words", "counts", "sizes", "following", "times"])
 
     sent = texts.select("text").mapInArrow(send, "shard long, words binary, sizes binary, following binary, times binary")
