@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components, forest
-from txnrisk.llm.words import slices
+from txnrisk.llm.words import document_key, slices
 from txnrisk.sources.tables import materialize
 
 #: Fingerprints in a tile, about, and pairs compared at once.
@@ -118,8 +118,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """The documents with the smallest id of each group, all columns kept.
 
-    Of rows with the same id, one stays. Documents without an id are no one's duplicates and stay.
+    Of rows with the same id and text, one stays; rows that only share an id are told apart.
+    Documents without an id are no one's duplicates and stay.
     """
-    groups = near_duplicates(docs.filter("doc_id is not null"), shingle, radius)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).unionAll(docs.filter("doc_id is null"))
+    keyed = docs.filter("doc_id is not null").withColumn("_key", document_key())
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle, radius).select(F.col("doc_id").alias("_key"), "component_id")
+    members = groups.join(keyed.select("_key", "doc_id").distinct(), "_key")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key"))["_key"].alias("_key"))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns).unionAll(docs.filter("doc_id is null"))
