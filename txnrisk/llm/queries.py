@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import byte_bpe, metric_tree, mixing, ngram_trie, quality, repeats, resharding, secret_scan, simhash, url_filter
+from txnrisk.llm import byte_bpe, divergence, metric_tree, mixing, ngram_trie, quality, repeats, resharding, secret_scan, simhash, token_counts, url_filter
 from txnrisk.llm.running import random_key
 from txnrisk.llm.words import word_count
 from txnrisk.sources.tables import materialize, new_table_path, read_table, table_path
@@ -110,3 +110,19 @@ def scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is by a language model of six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return ngram_trie.score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+#: Tokens that fit a model's context.
+TOKEN_LIMIT = 512
+
+
+def counted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of tokens of each document, and whether they are too many for a model's context."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), file.read())
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the words of each source differ from the others in its language, and its typical words."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
