@@ -3,7 +3,8 @@
 A shard of the trie holds some words, the pointers from each to its successors, and the successors
 themselves, all as Elias-Fano sequences, with smoothed probabilities in steps of a thousandth of a
 decade. Successors are stored relative to those of the word before, which makes the whole level one
-sorted sequence. Everything that a pair of words adds to a score is in the first word's shard:
+sorted sequence. Everything that a pair of words adds to a score is in one shard, that of the first word or,
+if it is frequent, one of several that share its successors:
 
     p(w | v) = kept(v, w) + spare(v) p(w)
 
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,13 @@ from txnrisk.llm.words import document_key, hashed_words, slices, word_count
 from txnrisk.sources.tables import materialize
 
 #: Text whose pairs are sent together, and text of a shard.
-BATCH_BYTES, SHARD_BYTES = 8 << 20, 24 << 20
+BATCH_BYTES, SHARD_BYTES = 8 << 20, 12 << 20
+
+#: A word with more than this share of a shard is spread over several.
+LARGEST_SHARE = 0.25
+
+#: At most so many words are spread. Fewer can be more frequent than one in so many.
+MOST_SPREAD = 1 << 22
 
 #: Taken off the count of each pair.
 DISCOUNT = 0.75
@@ -37,6 +45,9 @@ STEPS = 1000
 #: The hash that stands for the end of a text.
 END = np.uint64(0)
 
+#: Added to a word for each further shard that it is spread over.
+STRIDE = np.uint64(0x9E3779B97F4A7C15)
+
 
 def _pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word of the texts, the next one, and the text's number."""
@@ -46,65 +57,132 @@ def _pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, following, np.repeat(np.arange(len(counts)), counts)
 
 
-def _shard(words: np.ndarray, shards: int) -> np.ndarray:
+def _home(words: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that holds a word's count. It rises with the word."""
     return ((words >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
+class Spread:
+    """Shards of pairs of words: the first word's home, or one of ``parts`` shards if it is frequent."""
+
+    def __init__(self, words: np.ndarray, parts: np.ndarray, shards: int) -> None:
+        order = np.argsort(words)
+        self.words, self.parts, self.shards = np.append(words[order], ~END), np.append(parts[order], 1), shards
+
+    def parts_of(self, words: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.words, words)
+        return np.where(self.words[at] == words, self.parts[at], 1).astype(np.uint64)
+
+    def shard(self, words: np.ndarray, following: np.ndarray) -> np.ndarray:
+        return _home(words + following % self.parts_of(words) * STRIDE, self.shards)
+
+    def everywhere(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of those of ``words`` that are spread, once for each of their shards, and these shards."""
+        parts = self.parts_of(words).astype(np.int64)
+        place = np.repeat(np.arange(len(words)), np.where(parts > 1, parts, 0))
+        first = np.searchsorted(place, place)
+        return place, _home(words[place] + (np.arange(len(place)) - first).astype(np.uint64) * STRIDE, self.shards)
+
+
 def _short(words: np.ndarray) -> np.ndarray:
-    """The upper half of each hash, by which a word is found among the successors of another."""
+    """The upper half of each hash, by which a word is found among the successors of another in a shard."""
     return (words >> np.uint64(32)).astype(np.uint32)
 
 
-def _grouped(words: np.ndarray, shards: int, *columns: np.ndarray) -> list[pa.Array]:
-    """Sorted ``words`` and columns beside them by shard: the shard, its distinct words, how often each occurs, the columns."""
-    distinct, first = np.unique(words, return_index=True)
-    sizes = np.diff(np.append(first, len(words))).astype(np.uint32)
-    shard, start = np.unique(_shard(distinct, shards), return_index=True)
-    ends = np.append(start, len(distinct))
-    rows = np.append(first, len(words))[ends]
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+
 
-    def cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        return pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where the rows of sorted columns change, the first row included."""
+    count = len(sorted_columns[0])
+    return np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in sorted_columns], axis=0))[:count])
 
-    return [pa.array(shard), cut(distinct, ends), cut(sizes, ends), *(cut(c, rows) for c in columns)]
+
+def _grouped(shard: np.ndarray, words: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """Rows sorted by ``shard`` and word, for each shard: its distinct words, how often each occurs, the columns."""
+    first = _starts(shard, words)
+    sizes = np.diff(np.append(first, len(words))).astype(np.uint32)
+    start = _starts(shard[first])
+    ends = np.append(start, len(first))
+    rows = np.append(first, len(words))[ends]
+    return [pa.array(shard[first][start]), _cut(words[first], ends), _cut(sizes, ends), *(_cut(c, rows) for c in columns)]
 
 
 def _joined(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
     return np.concatenate([np.empty(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in column)])
 
 
-def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
-    """A row for each shard with its words, their counts, and all pairs.
+def count_words(docs: DataFrame, shards: int) -> DataFrame:
+    """A row for each ``home`` with its ``words``, sorted, their ``counts`` in training texts and in ``all_texts``."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", BATCH_BYTES):
+                words, sizes = hashed_words(part, "text", fold_case=True)
+                trained = np.repeat(~np.asarray(part.column("held_out").cast(pa.int8()), bool), sizes)
+                words, at = np.unique(words, return_inverse=True)
+                home = _home(words, shards)
+                start = _starts(home)
+                ends = np.append(start, len(words))
+                counts = [np.bincount(at, x, len(words)).astype(np.uint32) for x in (trained, None)]
+                yield pa.RecordBatch.from_arrays([pa.array(home[start]), *(_cut(x, ends) for x in (words, *counts))], names=["home", "words", "counts", "all_texts"])
+
+    def merge(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        words, at = np.unique(_joined(table["words"], np.uint64), return_inverse=True)
+        counts = [np.bincount(at, _joined(table[c], np.uint32), len(words)).astype(np.int64) for c in ("counts", "all_texts")]
+        return pa.table([pa.array([key[0].as_py()]), *(pa.array([x.tobytes()], pa.binary()) for x in (words, *counts))], names=["home", "words", "counts", "all_texts"])
+
+    schema = "home long, words binary, counts binary, all_texts binary"
+    return docs.select("text", "held_out").mapInArrow(send, schema).groupBy("home").applyInArrow(merge, schema)
+
+
+def spread_words(counted: DataFrame, shards: int, tokens: int) -> Spread:
+    """Which words are too frequent for one shard, from the result of ``count_words``."""
+    most = max(tokens * LARGEST_SHARE / shards, tokens / MOST_SPREAD, 1)
 
-    Columns: ``words`` and ``counts``, sorted by word; ``sizes``, each word's number of
-    successors; ``following`` and ``times``, these successors and their counts.
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, counts = _joined(batch.column("words"), np.uint64), _joined(batch.column("all_texts"), np.int64)
+            some = counts > most
+            parts = np.minimum(np.ceil(counts[some] / most), shards).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(words[some].view(np.int64)), pa.array(parts)], names=["word", "parts"])
+
+    found = counted.select("words", "all_texts").mapInArrow(frequent, "word long, parts long").toArrow()
+    return Spread(np.asarray(found["word"]).view(np.uint64), np.asarray(found["parts"]), shards)
+
+
+def count_pairs(texts: DataFrame, spread: Spread) -> DataFrame:
+    """A row for each ``shard`` with all its pairs.
+
+    Columns: ``words``, sorted; ``sizes``, each word's number of successors here; ``following`` and
+    ``times``, these successors and the counts of the pairs.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
                 words, following, _ = _pairs(part)
-                order = np.lexsort((following, words))
-                words, following = words[order], following[order]
-                first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (following[1:] != following[:-1]))[: len(words)])
+                shard = spread.shard(words, following)
+                order = np.lexsort((following, words, shard))
+                shard, words, following = shard[order], words[order], following[order]
+                first = _starts(words, following)
                 times = np.diff(np.append(first, len(words))).astype(np.uint32)
-                yield pa.RecordBatch.from_arrays(_grouped(words[first], shards, following[first], times), names=["shard", "words", "sizes", "following", "times"])
+                yield pa.RecordBatch.from_arrays(_grouped(shard[first], words[first], following[first], times), names=["shard", "words", "sizes", "following", "times"])
 
     def merge(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         words = np.repeat(_joined(table["words"], np.uint64), _joined(table["sizes"], np.uint32))
         following, times = _joined(table["following"], np.uint64), _joined(table["times"], np.uint32)
         order = np.lexsort((following, words))
         words, following, times = words[order], following[order], times[order]
-        first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (following[1:] != following[:-1])))
+        first = _starts(words, following)
         words, following, times = words[first], following[first], np.add.reduceat(times, first, dtype=np.int64)
-        own, start = np.unique(words, return_index=True)
-        counts = np.add.reduceat(times, start)
-        sizes = np.diff(np.append(start, len(words)))
-        parts = [own, counts, sizes, following, times]
-        return pa.table([pa.array([key[0].as_py()])] + [pa.array([p.tobytes()], pa.binary()) for p in parts], names=["shard", "words", "counts", "sizes", "following", "times"])
+        start = _starts(words)
+        parts = [words[start], np.diff(np.append(start, len(words))), following, times]
+        return pa.table([pa.array([key[0].as_py()])] + [pa.array([p.tobytes()], pa.binary()) for p in parts], names=["shard", "words", "sizes", "following", "times"])
 
-    sent = texts.select("text").mapInArrow(send, "shard long, words binary, sizes binary, following binary, times binary")
-    return sent.groupBy("shard").applyInArrow(merge, "shard long, words binary, counts binary, sizes binary, following binary, times binary")
+    schema = "shard long, words binary, sizes binary, following binary, times binary"
+    return texts.select("text").mapInArrow(send, schema).groupBy("shard").applyInArrow(merge, schema)
 
 
 class Frequencies:
@@ -118,7 +196,7 @@ class Frequencies:
         def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 counts = _joined(batch.column("counts"), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([int(counts.sum())]), pa.array([len(counts)])], names=["tokens", "kinds"])
+                yield pa.RecordBatch.from_arrays([pa.array([int(counts.sum())]), pa.array([np.count_nonzero(counts)])], names=["tokens", "kinds"])
 
         tokens, kinds = counted.select("counts").mapInArrow(totals, "tokens long, kinds long").agg(F.sum("tokens"), F.sum("kinds")).first()
         self.ends, self.tokens, self.kinds = ends, (tokens or 0) + ends, (kinds or 0) + (ends > 0)
@@ -128,54 +206,84 @@ class Frequencies:
         return np.log10((counts + 1) / (self.tokens + self.kinds + 1))
 
 
-def count_following(counted: DataFrame, shards: int) -> DataFrame:
-    """How often the successors in each ``shard`` occur in all texts, looked up in their own shards.
+def _sought(words: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The distinct words of a shard's pairs, without the end."""
+    found = np.unique(np.concatenate([words, following]))
+    return found[found != END]
+
 
-    A row for each shard and ``home``, the successors' shard: ``totals`` are the counts of the
-    distinct successors from there, sorted by word, without the end.
+def look_up_words(pairs: DataFrame, counted: DataFrame, spread: Spread) -> DataFrame:
+    """How often the words in each ``shard`` occur in training, and how many successors they have in all shards.
+
+    A row for each shard and ``home``: ``counts`` and ``kinds`` of the words from there in ``_sought``.
+    Further rows tell the shards of a spread word about it, with its hash in ``words``.
     """
 
     def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                words = np.unique(_joined(batch.column("following").slice(row, 1), np.uint64))
-                words = words[words != END]
-                home, first = np.unique(_shard(words, shards), return_index=True)
-                cuts = zip(first, np.append(first[1:], len(words)))
-                asker = pa.array(np.full(len(home), batch.column("shard")[row].as_py(), np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(home), asker, pa.array([words[a:b].tobytes() for a, b in cuts], pa.binary())], names=["home", "shard", "sought"])
+                words, sizes, following = (np.frombuffer(batch.column(c)[row].as_buffer(), kind) for c, kind in (("words", np.uint64), ("sizes", np.int64), ("following", np.uint64)))
+                sought = _sought(words, following)
+                kinds = np.zeros(len(sought), np.uint32)
+                kinds[np.searchsorted(sought, words)] = sizes
+                home = _home(sought, spread.shards)
+                start = _starts(home)
+                ends = np.append(start, len(sought))
+                asker = pa.array(np.full(len(start), batch.column("shard")[row].as_py(), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(home[start]), asker, _cut(sought, ends), _cut(kinds, ends)], names=["home", "shard", "sought", "kinds"])
 
     def find(own: pa.Table, asked: pa.Table) -> pa.Table:
         words, counts = _joined(own["words"], np.uint64), _joined(own["counts"], np.int64)
-        totals = [counts[np.searchsorted(words, np.frombuffer(x.as_buffer(), np.uint64))].tobytes() for x in asked["sought"]]
-        return pa.table([asked["shard"], asked["home"], pa.array(totals, pa.binary())], names=["shard", "home", "totals"])
-
-    sought = counted.select("shard", "following").mapInArrow(seek, "home long, shard long, sought binary")
-    return counted.select("shard", "words", "counts").groupBy("shard").cogroup(sought.groupBy("home")).applyInArrow(find, "shard long, home long, totals binary")
+        at = np.searchsorted(words, _joined(asked["sought"], np.uint64))
+        kinds = np.bincount(at, _joined(asked["kinds"], np.uint32), len(words)).astype(np.int64)
+        bounds = np.append(0, np.cumsum([len(x.as_buffer()) // 8 for x in asked["sought"]])).astype(np.int64)
+        place, shard = spread.everywhere(words)
+        order = np.argsort(shard, kind="stable")
+        order = order[counts[place[order]] > 0]
+        place, shard = place[order], shard[order]
+        start = _starts(shard)
+        ends = np.append(start, len(shard))
+        shards = np.append(np.asarray(asked["shard"], np.int64), shard[start])
+        home = np.full(len(shards), own["home"][0].as_py() if len(own) else 0, np.int64)
+        hashes = pa.chunked_array([pa.nulls(len(asked), pa.binary()), _cut(words[place], ends)])
+        columns = [pa.chunked_array([_cut(x[at], bounds), _cut(x[place], ends)]) for x in (counts, kinds)]
+        return pa.table([pa.array(shards), pa.array(home), hashes, *columns], names=["shard", "home", "words", "counts", "kinds"])
+
+    sought = pairs.select("shard", "words", "sizes", "following").mapInArrow(seek, "home long, shard long, sought binary, kinds binary")
+    own = counted.select("home", "words", "counts").groupBy("home")
+    return own.cogroup(sought.groupBy("home")).applyInArrow(find, "shard long, home long, words binary, counts binary, kinds binary")
 
 
 LEVELS = ["words", "pointers", "following", "counts", "spare", "gain"]
 
 
-def build_tries(counted: DataFrame, frequencies: Frequencies, shards: int) -> DataFrame:
+def build_tries(pairs: DataFrame, found: DataFrame, frequencies: Frequencies) -> DataFrame:
     """The trie of each ``shard``: its ``LEVELS`` as binaries."""
 
     def build(one: pa.Table, found: pa.Table) -> pa.Table:
-        words, following = _joined(one["words"], np.uint64), _joined(one["following"], np.uint64)
-        counts, sizes, times = (_joined(one[c], np.int64) for c in ("counts", "sizes", "times"))
-        _, at = np.unique(np.append(END, following), return_inverse=True)
-        totals = np.append(frequencies.ends, _joined(found.sort_by("home")["totals"], np.int64))
-        context = np.repeat(np.arange(len(words)), sizes)
-        kept = (times - DISCOUNT) / counts[context]
-        spare = np.maximum(1 - np.bincount(context, kept, minlength=len(words)), 1e-12)
-        gain = np.log10(1 + kept / spare[context] / 10 ** frequencies.plain(totals)[at[1:]])
-        pointers = np.append(0, np.cumsum(sizes)).astype(np.uint64)
-        parts = [pack(words), pack(pointers), pack(_relative(_short(following), pointers)), counts.tobytes()]
-        parts += [np.floor(np.abs(x) * STEPS + up).clip(0, 65535).astype(np.uint16).tobytes() for x, up in ((np.log10(spare), 0.999), (gain, 0))]
-        return pa.table([one["shard"], *(pa.array([p], pa.binary()) for p in parts)], names=["shard", *LEVELS])
-
-    found = count_following(counted, shards)
-    return counted.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(build, "shard long, " + ", ".join(f"{c} binary" for c in LEVELS))
+        own, following = _joined(one["words"], np.uint64), _joined(one["following"], np.uint64)
+        sizes, times = (_joined(one[c], np.int64) for c in ("sizes", "times"))
+        found = found.sort_by("home")
+        told = found.filter(pc.is_valid(found["words"]))
+        answers = found.filter(pc.is_null(found["words"]))
+        # Words that are spread have a place in all of their shards, whether or not they have a successor in each.
+        every = np.concatenate([_sought(own, following), _joined(told["words"], np.uint64)])
+        every, first = np.unique(every, return_index=True)
+        counts, kinds = (np.append(_joined(answers[c], np.int64), _joined(told[c], np.int64))[first] for c in ("counts", "kinds"))
+        words = np.union1d(own, _joined(told["words"], np.uint64))
+        at = np.searchsorted(every, words)
+        counted, spare = counts[at], DISCOUNT * kinds[at] / np.maximum(counts[at], 1)
+        context = np.repeat(np.searchsorted(words, own), sizes)
+        plain = frequencies.plain(np.append(counts, frequencies.ends))[np.where(following == END, len(every), np.searchsorted(every, following))]
+        gain = np.log10(1 + (times - DISCOUNT) / counted[context] / spare[context] / 10**plain)
+        pointers = np.append(0, np.cumsum(np.bincount(context, minlength=len(words)))).astype(np.uint64)
+        parts = [pack(words), pack(pointers), pack(_relative(_short(following), pointers)), counted.tobytes()]
+        spare = np.log10(np.clip(spare, 1e-12, 1))
+        parts += [np.floor(np.abs(x) * STEPS + up).clip(0, 65535).astype(np.uint16).tobytes() for x, up in ((spare, 0.999), (gain, 0))]
+        shard = (one if len(one) else found)["shard"][0]
+        return pa.table([pa.array([shard.as_py()]), *(pa.array([p], pa.binary()) for p in parts)], names=["shard", *LEVELS])
+
+    return pairs.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(build, "shard long, " + ", ".join(f"{c} binary" for c in LEVELS))
 
 
 def _relative(following: np.ndarray, pointers: np.ndarray) -> np.ndarray:
@@ -204,19 +312,22 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).withColumn("key", document_key())
     texts = docs.filter("not held_out")
-    size, ends = docs.agg(F.sum(F.octet_length("text")), F.count(F.when(~F.col("held_out"), 1))).first()
+    size, tokens, ends = docs.agg(F.sum(F.octet_length("text")), F.sum(word_count(F.col("text"))), F.count(F.when(~F.col("held_out"), 1))).first()
     shards = (size or 0) // SHARD_BYTES + 1
-    counted = materialize(count_pairs(texts, shards), "word_pairs")
+    counted = materialize(count_words(docs, shards), "word_counts")
     frequencies = Frequencies(counted, ends)
-    tries = materialize(build_tries(counted, frequencies, shards), "tries")
+    spread = spread_words(counted, shards, tokens or 0)
+    pairs = materialize(count_pairs(texts, spread), "word_pairs")
+    tries = materialize(build_tries(pairs, look_up_words(pairs, counted, spread), frequencies), "tries")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
                 words, following, text = _pairs(part)
+                shard = spread.shard(words, following)
                 following = _short(following)
-                order = np.lexsort((following, words))
-                *columns, texts = _grouped(words[order], shards, following[order], text[order])
+                order = np.lexsort((following, words, shard))
+                *columns, texts = _grouped(shard[order], words[order], following[order], text[order])
                 # Each shard numbers the texts that it gets words of.
                 own = [np.unique(np.frombuffer(x.as_buffer(), np.int64), return_inverse=True) for x in texts]
                 keys = np.asarray(part.column("key"))
@@ -248,7 +359,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             plain = np.repeat(frequencies.plain(count), sizes)
             found.append([keys, *(np.bincount(texts, x, len(keys)) for x in (each > 0, plain, score + plain))])
         keys, *sums = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0, np.int64)] + [np.empty(0)] * 3
-        part = _shard(keys.view(np.uint64), shards)
+        part = _home(keys.view(np.uint64), shards)
         order = np.argsort(part, kind="stable")
         own, first = np.unique(part[order], return_index=True)
         cuts = np.split(order, first[1:]) if len(own) else []
