@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.elias_fano import Packed, pack
+from txnrisk.llm.running import free_disk
 from txnrisk.llm.words import document_key, hashed_words, slices, word_count
-from txnrisk.sources.tables import materialize
+from txnrisk.sources.tables import materialize, new_table_path
 
 #: Text whose pairs are sent together, and text of a shard.
 BATCH_BYTES, SHARD_BYTES = 8 << 20, 12 << 20
@@ -254,6 +255,9 @@ def look_up_words(pairs: DataFrame, counted: DataFrame, spread: Spread) -> DataF
     return own.cogroup(sought.groupBy("home")).applyInArrow(find, "shard long, home long, words binary, counts binary, kinds binary")
 
 
+#: What a shard returns for a text: its key, known words, sum of their logarithms by themselves, and what pairs change.
+SUMS = (np.int64, np.uint32, np.float64, np.float32)
+
 LEVELS = ["words", "pointers", "following", "counts", "spare", "gain"]
 
 
@@ -317,8 +321,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counted = materialize(count_words(docs, shards), "word_counts")
     frequencies = Frequencies(counted, ends)
     spread = spread_words(counted, shards, tokens or 0)
-    pairs = materialize(count_pairs(texts, spread), "word_pairs")
+    spark, path = docs.sparkSession, new_table_path(docs.sparkSession, "word_pairs")
+    count_pairs(texts, spread).write.parquet(path)
+    free_disk(spark)
+    pairs = spark.read.parquet(path)
     tries = materialize(build_tries(pairs, look_up_words(pairs, counted, spread), frequencies), "tries")
+    free_disk(spark, path)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -357,8 +365,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 score[seen[inside][equal]] += gain[at[equal]] / STEPS
             each = np.repeat(count, sizes)
             plain = np.repeat(frequencies.plain(count), sizes)
-            found.append([keys, *(np.bincount(texts, x, len(keys)) for x in (each > 0, plain, score + plain))])
-        keys, *sums = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0, np.int64)] + [np.empty(0)] * 3
+            found.append([keys, *(np.bincount(texts, x, len(keys)).astype(kind) for x, kind in zip((each > 0, plain, score), SUMS[1:]))])
+        keys, *sums = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, kind) for kind in SUMS)
         part = _home(keys.view(np.uint64), shards)
         order = np.argsort(part, kind="stable")
         own, first = np.unique(part[order], return_index=True)
@@ -366,7 +374,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         return pa.table([pa.array(own), *(pa.array([x[c].tobytes() for c in cuts], pa.binary()) for x in (keys, *sums))], names=["part", *names])
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys, *sums = (_joined(table[c], kind) for c, kind in zip(names, (np.int64, float, float, float)))
+        keys, *sums = (_joined(table[c], kind) for c, kind in zip(names, SUMS))
         own, at = np.unique(keys, return_inverse=True)
         return pa.table([pa.array(own), *(pa.array(np.bincount(at, x)) for x in sums)], names=["key", *(f"_{c}" for c in names[1:])])
 
@@ -389,5 +397,5 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         (each("n_known") + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(frequencies.tokens).cast("long").alias("train_tokens"),
         (each("base_score") + end).alias("base_score"),
-        (each("score") + end).alias("score"),
+        (each("base_score") + each("score") + end).alias("score"),
     )

@@ -1,8 +1,10 @@
-"""Running totals over groups of any size, in a hash-random order."""
+"""Running totals over groups of any size, in a hash-random order, and the disk space of finished steps."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import gc
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Rows that one task sorts at once, about.
@@ -39,3 +41,17 @@ def running_totals(rows: DataFrame, group: str, key: str, totals: dict[str, str]
     return joined.withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in totals}).drop(
         "_group", "_segment", "_start_segment", *(f"_before_{name}" for name in totals)
     )
+
+
+def free_disk(spark: SparkSession, *paths: str) -> None:
+    """Delete tables that the caller saved in this run and that nothing reads any more, and finished shuffles.
+
+    Spark removes the files of a shuffle when its driver collects the objects that stand for it.
+    Asked for here, this happens between two large steps and not long after both.
+    """
+    jvm = spark.sparkContext._jvm
+    for path in paths:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    gc.collect()
+    jvm.System.gc()
