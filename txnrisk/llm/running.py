@@ -53,5 +53,7 @@ def free_disk(spark: SparkSession, *paths: str) -> None:
     for path in paths:
         folder = jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    gc.collect()
-    jvm.System.gc()
+    # The first round finds the plans, and only the second one the shuffles that they held.
+    for _ in range(2):
+        gc.collect()
+        jvm.System.gc()
