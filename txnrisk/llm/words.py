@@ -43,21 +43,22 @@ _FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 
 
-class _Powers:
-    """Powers of the hash base, extended when a longer word turns up."""
+class _Places:
+    """A random odd number for each place in a word, extended when a longer word turns up.
+
+    Sums of powers of one base would give some different long words the same hash.
+    """
 
     def __init__(self) -> None:
-        self.table = np.ones(1, np.uint64)
+        self.table = np.empty(0, np.uint64)
 
     def upto(self, n: int) -> np.ndarray:
         if len(self.table) < n:
-            factors = np.full(max(1024, 2 * n), _BASE, np.uint64)
-            factors[0] = 1
-            self.table = np.cumprod(factors)
+            self.table = mix(_BASE + np.arange(max(1024, 2 * n), dtype=np.uint64)) | np.uint64(1)
         return self.table
 
 
-_POWERS = _Powers()
+_PLACES = _Places()
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +86,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, fold_case: bool) -> tuple[
         return np.empty(0, np.uint64), counts
     place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
     place *= inside[starts[0] :]
-    terms = values[starts[0] :] * _POWERS.upto(int(place.max()) + 1)[place]
+    terms = values[starts[0] :] * _PLACES.upto(int(place.max()) + 1)[place]
     return mix(np.add.reduceat(terms, starts - starts[0])), counts
 
 
