@@ -28,8 +28,8 @@ from txnrisk.llm.running import free_disk
 from txnrisk.llm.words import document_key, hashed_words, slices, word_count
 from txnrisk.sources.tables import materialize, new_table_path
 
-#: Text whose pairs are sent together, and text of a shard.
-BATCH_BYTES, SHARD_BYTES = 8 << 20, 12 << 20
+#: Text that is counted at once, text whose pairs are looked up together, and text of a shard.
+COUNTED_BYTES, BATCH_BYTES, SHARD_BYTES = 3 << 20, 8 << 20, 12 << 20
 
 #: A word with more than this share of a shard is spread over several.
 LARGEST_SHARE = 0.25
@@ -55,7 +55,7 @@ def _pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words, counts = hashed_words(part, "text", fold_case=True)
     following = np.append(words[1:], END)
     following[np.cumsum(counts)[counts > 0] - 1] = END
-    return words, following, np.repeat(np.arange(len(counts)), counts)
+    return words, following, np.repeat(np.arange(len(counts), dtype=np.uint16), counts)
 
 
 def _home(words: np.ndarray, shards: int) -> np.ndarray:
@@ -119,7 +119,7 @@ def count_words(docs: DataFrame, shards: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", BATCH_BYTES):
+            for part in slices(batch, "text", COUNTED_BYTES):
                 words, sizes = hashed_words(part, "text", fold_case=True)
                 trained = np.repeat(~np.asarray(part.column("held_out").cast(pa.int8()), bool), sizes)
                 words, at = np.unique(words, return_inverse=True)
@@ -162,7 +162,7 @@ def count_pairs(texts: DataFrame, spread: Spread) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", BATCH_BYTES):
+            for part in slices(batch, "text", COUNTED_BYTES):
                 words, following, _ = _pairs(part)
                 shard = spread.shard(words, following)
                 order = np.lexsort((following, words, shard))
@@ -337,7 +337,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 order = np.lexsort((following, words, shard))
                 *columns, texts = _grouped(shard[order], words[order], following[order], text[order])
                 # Each shard numbers the texts that it gets words of.
-                own = [np.unique(np.frombuffer(x.as_buffer(), np.int64), return_inverse=True) for x in texts]
+                own = [np.unique(np.frombuffer(x.as_buffer(), np.uint16), return_inverse=True) for x in texts]
                 keys = np.asarray(part.column("key"))
                 columns += [pa.array([at.astype(np.uint16).tobytes() for _, at in own], pa.binary()), pa.array([keys[few].tobytes() for few, _ in own], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["shard", "words", "sizes", "following", "texts", "keys"])
