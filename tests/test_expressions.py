@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.functions import day_of_step, format_count, format_money, format_percent, hour_of_day, safe_divide
@@ -39,3 +40,13 @@ def test_money_is_rounded_by_its_exact_value(spark):
     values = [0.125, 0.375, -2.675, 1.005, 99.995, 0.0, 1e9 + 0.555, -0.5, 123456789.125, 0.015625]
     df = spark.createDataFrame([(v,) for v in values], "m double")
     assert [r[0] for r in df.select(format_money(F.col("m"))).collect()] == [f"${v:,.2f}" for v in values]
+
+
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_small_and_large_numbers_are_rounded_as_python_does(spark, scale):
+    numbers = [scale * i / d for d in (200, 1000, 1 << 14, 7e5) for i in range(-20, 900)] + [0.005, 0.015, 0.025, 0.055, 1e-9, 0.125, 0.375, 1e12 + 0.125]
+    rows = spark.createDataFrame([(x,) for x in numbers], "x double").select("x", format_money(F.col("x")).alias("money"), format_percent(F.col("x")).alias("percent")).collect()
+    for r in rows:
+        assert float(r.money[1:].replace(",", "")) == float(f"{r.x:.2f}"), r.x
+        assert float(r.percent[:-1].replace(",", "")) == float(f"{r.x * 100:.2f}"), r.x
+        assert r.x < 0 or r.money == f"${r.x:,.2f}"

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 def _exact_round(c: Column) -> Column:
     """A double rounded to hundredths by its exact binary value, ties to the even one."""
     size = F.abs(c)
-    # The part after the point in units of 2^-56 is a whole number; so are its hundredths.
-    scaled = ((size - F.floor(size)) * F.lit(2.0**56)).cast("long") * 100
-    hundredths, rest, half = F.shiftright(scaled, 56), scaled.bitwiseAND(2**56 - 1), 2**55
+    # The part after the point in units of 2^-60 is a whole number, or the value rounds to 0. Its two
+    # halves of 30 bits are multiplied by 100 on their own, as the product needs more than a long.
+    part, unit = (size - F.floor(size)) * F.lit(2.0**30), 2**30
+    low = (((part - F.floor(part)) * F.lit(2.0**30)).cast("long")) * 100
+    high = F.floor(part) * 100 + F.shiftright(low, 30)
+    hundredths, rest = F.shiftright(high, 30), high.bitwiseAND(unit - 1) * unit + low.bitwiseAND(unit - 1)
+    half = F.lit(2**59)
     up = (rest > half) | ((rest == half) & (hundredths % 2 == 1))
     total = F.floor(size).cast("decimal(30,0)") * 100 + hundredths + up.cast("int")
     return (F.when(c < 0, -total).otherwise(total) * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,2)")

@@ -1,8 +1,9 @@
 """Where and when fraud concentrates: summaries per type, label, account and period.
 
-All inputs are the raw transaction log; NaN money counts as missing. Every group-by runs
-as partial plus final aggregation, so a hot account or type is combined map-side before
-the shuffle. Quantiles use ``exact_quantiles``, which never holds a group in one task.
+All inputs are the raw transaction log; NaN money counts as missing. Reports that only count
+and add up (their argument is ``log``) also take its ``log_totals``, so that several of them
+share one scan. Every group-by runs as partial plus final aggregation, so a hot account or type
+is combined map-side before the shuffle. Quantiles use ``exact_quantiles``, which never holds a group in one task.
 Trailing windows run over the per-period series (one row per observed hour or day), whose
 size is bounded by the time span, not by the number of transactions.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.expressions import day_of_step, safe_divide
 from txnrisk.functions.formatting import format_count, format_money, format_percent
+from txnrisk.operators import totals as t
 from txnrisk.operators.cleaning import with_nan_as_null
 from txnrisk.operators.quantiles import exact_quantiles, exact_quantiles_by_column
 
@@ -53,23 +55,23 @@ def _with_quantiles(
 # ---------------------------------------------------------------- whole-log summaries
 
 
-def overall_summary(txns: DataFrame) -> DataFrame:
+def overall_summary(txns: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Size, fraud count and rate, money totals and the span, as ``(metric, value)`` rows.
 
     Hours are counted from step 1 (``total_hours = max_step``) and days cover
-    ``floor((max_step - 1) / 24) + 1``.
+    ``floor((max_step - 1) / 24) + 1``. All but the median comes from ``totals``.
     """
-    df = with_nan_as_null(txns.select("step", "amount", "isFraud"))
-    totals = df.agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        _count_if(_is_fraud()).alias("total_fraud_transactions"),
-        _sum_or_zero("amount").alias("total_amount"),
-        F.avg("amount").alias("average_amount"),
+    sums = t.as_totals(txns if totals is None else totals).agg(
+        t.rows().alias("total_transactions"),
+        t.rows(_is_fraud()).alias("total_fraud_transactions"),
+        t.amount().alias("total_amount"),
+        t.mean_amount().alias("average_amount"),
         F.min("step").alias("min_step"),
         F.max("step").alias("max_step"),
     ).withColumn("_all", F.lit(0))
-    med = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], "amount", [0.5], ["median_amount"])
-    row = totals.join(med, "_all", "left").select(
+    amounts = with_nan_as_null(txns.select("amount")).withColumn("_all", F.lit(0))
+    med = exact_quantiles(amounts, ["_all"], "amount", [0.5], ["median_amount"])
+    row = sums.join(med, "_all", "left").select(
         "total_transactions",
         "total_fraud_transactions",
         safe_divide("total_fraud_transactions", "total_transactions").alias("fraud_rate"),
@@ -115,43 +117,61 @@ def approx_amount_distribution(txns: DataFrame, rank_error: float = 0.001) -> Da
 # ---------------------------------------------------------------- per type and label
 
 
-def _type_totals(df: DataFrame) -> DataFrame:
-    return df.groupBy("type").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        _count_if(_is_fraud()).alias("fraud_count"),
-        _sum_or_zero("amount").alias("total_amount"),
-        F.avg("amount").alias("avg_amount"),
+def type_shares(log: DataFrame) -> DataFrame:
+    """``type_summary`` without the quantiles, which need the log itself."""
+    return _with_shares(_type_totals(log))
+
+
+def _type_totals(log: DataFrame) -> DataFrame:
+    return t.as_totals(log).where(F.col("type").isNotNull()).groupBy("type").agg(
+        t.rows().alias("txn_count"),
+        t.rows(_is_fraud()).alias("fraud_count"),
+        t.amount().alias("total_amount"),
+        t.mean_amount().alias("avg_amount"),
     )
 
 
-def _type_summary_from(base: DataFrame) -> DataFrame:
+def _with_shares(base: DataFrame) -> DataFrame:
     all_rows = Window.partitionBy()
-    return base.select(
-        "type",
-        "txn_count",
-        "fraud_count",
-        "total_amount",
-        "avg_amount",
-        "median_amount",
-        "q95_amount",
-        "q99_amount",
-        safe_divide("fraud_count", "txn_count").alias("fraud_rate"),
-        safe_divide(F.col("txn_count"), F.sum("txn_count").over(all_rows)).alias("share_of_all_txns"),
-        safe_divide(F.col("total_amount"), F.sum("total_amount").over(all_rows)).alias("share_of_all_amount"),
-        safe_divide(F.col("fraud_count"), F.sum("fraud_count").over(all_rows)).alias("share_of_all_fraud"),
+    shares = {"share_of_all_txns": "txn_count", "share_of_all_amount": "total_amount", "share_of_all_fraud": "fraud_count"}
+    return base.withColumns(
+        {
+            "fraud_rate": safe_divide("fraud_count", "txn_count"),
+            **{share: safe_divide(F.col(c), F.sum(c).over(all_rows)) for share, c in shares.items()},
+        }
     )
 
 
-def type_summary(txns: DataFrame) -> DataFrame:
+TYPE_SUMMARY_COLUMNS = [
+    "type",
+    "txn_count",
+    "fraud_count",
+    "total_amount",
+    "avg_amount",
+    "median_amount",
+    "q95_amount",
+    "q99_amount",
+    "fraud_rate",
+    "share_of_all_txns",
+    "share_of_all_amount",
+    "share_of_all_fraud",
+]
+
+
+def type_summary(txns: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per non-null type: volume, money, exact amount quantiles, fraud rate and shares.
 
     The share windows run over the aggregated result, one row per type.
     """
-    df = with_nan_as_null(txns.select("type", "amount", "isFraud")).where(F.col("type").isNotNull())
+    df = with_nan_as_null(txns.select("type", "amount")).where(F.col("type").isNotNull())
     base = _with_quantiles(
-        _type_totals(df), df, ["type"], [0.5, 0.95, 0.99], ["median_amount", "q95_amount", "q99_amount"]
+        _type_totals(txns if totals is None else totals),
+        df,
+        ["type"],
+        [0.5, 0.95, 0.99],
+        ["median_amount", "q95_amount", "q99_amount"],
     )
-    return _type_summary_from(base).orderBy(F.desc("fraud_rate"), "type")
+    return _with_shares(base).select(TYPE_SUMMARY_COLUMNS).orderBy(F.desc("fraud_rate"), "type")
 
 
 def approx_type_summary(txns: DataFrame, rank_error: float = 0.01) -> DataFrame:
@@ -182,7 +202,7 @@ def approx_type_summary(txns: DataFrame, rank_error: float = 0.01) -> DataFrame:
 
     levels = {"median_amount": 0.5, "q95_amount": 0.95, "q99_amount": 0.99}
     base = base.select("*", *[quantile(level).alias(name) for name, level in levels.items()]).drop("_q", "_n")
-    return _type_summary_from(base).orderBy(F.desc("fraud_rate"), "type")
+    return _with_shares(base).select(TYPE_SUMMARY_COLUMNS).orderBy(F.desc("fraud_rate"), "type")
 
 
 def formatted_type_report(summary: DataFrame) -> DataFrame:
@@ -198,13 +218,11 @@ def formatted_type_report(summary: DataFrame) -> DataFrame:
     )
 
 
-def amount_by_fraud(txns: DataFrame) -> DataFrame:
+def amount_by_fraud(txns: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Amounts of fraudulent against other rows: count, mean, exact quantiles, total."""
     df = with_nan_as_null(txns.select("amount", "isFraud")).select(fraud_label().alias("fraud_label"), "amount")
-    base = df.groupBy("fraud_label").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.avg("amount").alias("avg_amount"),
-        _sum_or_zero("amount").alias("total_amount"),
+    base = t.as_totals(txns if totals is None else totals).groupBy(fraud_label().alias("fraud_label")).agg(
+        t.rows().alias("txn_count"), t.mean_amount().alias("avg_amount"), t.amount().alias("total_amount")
     )
     out = _with_quantiles(
         base, df, ["fraud_label"], [0.5, 0.95, 0.99], ["median_amount", "q95_amount", "q99_amount"]
@@ -249,12 +267,12 @@ def fraud_profile(txns: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the existing rule
 
 
-def flag_vs_actual_counts(txns: DataFrame) -> DataFrame:
+def flag_vs_actual_counts(log: DataFrame) -> DataFrame:
     """Cross-tab of the rule's alert against the label, with an ``All`` row and column."""
-    rolled = txns.rollup("isFlaggedFraud").agg(
-        _count_if(F.col("isFraud") == 0).alias("0"),
-        _count_if(F.col("isFraud") == 1).alias("1"),
-        F.count(F.lit(1)).alias("All"),
+    rolled = t.as_totals(log).rollup("isFlaggedFraud").agg(
+        t.rows(F.col("isFraud") == 0).alias("0"),
+        t.rows(_is_fraud()).alias("1"),
+        t.rows().alias("All"),
         F.grouping("isFlaggedFraud").alias("_total"),
     )
     return rolled.select(
@@ -281,14 +299,14 @@ def fraud_share_by_type(txns: DataFrame) -> DataFrame:
 
 
 def confusion_metrics(predicted: Column, actual: Column) -> list[Column]:
-    """TP, FP, FN, TN as aggregate columns; inputs are boolean, NULL counted as false."""
+    """TP, FP, FN, TN as aggregates over totals; inputs are boolean, NULL counted as false."""
     p = F.coalesce(predicted, F.lit(False))
     a = F.coalesce(actual, F.lit(False))
     return [
-        F.count_if(p & a).alias("true_positives"),
-        F.count_if(p & ~a).alias("false_positives"),
-        F.count_if(~p & a).alias("false_negatives"),
-        F.count_if(~p & ~a).alias("true_negatives"),
+        t.rows(p & a).alias("true_positives"),
+        t.rows(p & ~a).alias("false_positives"),
+        t.rows(~p & a).alias("false_negatives"),
+        t.rows(~p & ~a).alias("true_negatives"),
     ]
 
 
@@ -316,18 +334,17 @@ def with_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def flag_evaluation(txns: DataFrame) -> DataFrame:
+def flag_evaluation(log: DataFrame) -> DataFrame:
     """The existing rule (``isFlaggedFraud = 1``) scored against the label, as metric rows."""
-    counts = txns.agg(*confusion_metrics(F.col("isFlaggedFraud") == 1, _is_fraud()))
+    counts = t.as_totals(log).agg(*confusion_metrics(F.col("isFlaggedFraud") == 1, _is_fraud()))
     return metric_table(with_rates(counts), EVALUATION_METRICS)
 
 
-def flagged_vs_actual_by_type(txns: DataFrame) -> DataFrame:
-    df = txns.select("type", "isFraud", "isFlaggedFraud").where(F.col("type").isNotNull())
-    agg = df.groupBy("type").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        _count_if(_is_fraud()).alias("fraud_count"),
-        _count_if(F.col("isFlaggedFraud") == 1).alias("flagged_count"),
+def flagged_vs_actual_by_type(log: DataFrame) -> DataFrame:
+    agg = t.as_totals(log).where(F.col("type").isNotNull()).groupBy("type").agg(
+        t.rows().alias("txn_count"),
+        t.rows(_is_fraud()).alias("fraud_count"),
+        t.rows(F.col("isFlaggedFraud") == 1).alias("flagged_count"),
     )
     return agg.withColumns(
         {
@@ -409,20 +426,19 @@ def top_active_accounts(txns: DataFrame, n: int = 20) -> DataFrame:
 # ---------------------------------------------------------------- periods
 
 
-def with_periods(txns: DataFrame) -> DataFrame:
+def with_periods(log: DataFrame) -> DataFrame:
     """Monitoring periods: ``hour`` is the absolute step, ``day`` counts from 0."""
-    return txns.withColumns({"hour": F.col("step"), "day": day_of_step("step")})
+    return log.withColumns({"hour": F.col("step"), "day": day_of_step("step")})
 
 
-def period_totals(txns: DataFrame, period: str) -> DataFrame:
+def period_totals(log: DataFrame, period: str) -> DataFrame:
     """Per observed period: counts, money, fraud money, fraud rate and fraud money share."""
-    df = with_periods(with_nan_as_null(txns.select("step", "amount", "isFraud"))).where(F.col("step").isNotNull())
-    agg = df.groupBy(period).agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        _count_if(_is_fraud()).alias("fraud_count"),
-        _sum_or_zero("amount").alias("total_amount"),
-        F.avg("amount").alias("avg_amount"),
-        _sum_or_zero(F.when(_is_fraud(), F.col("amount"))).alias("fraud_amount"),
+    agg = with_periods(t.as_totals(log)).where(F.col("step").isNotNull()).groupBy(period).agg(
+        t.rows().alias("txn_count"),
+        t.rows(_is_fraud()).alias("fraud_count"),
+        t.amount().alias("total_amount"),
+        t.mean_amount().alias("avg_amount"),
+        t.amount(_is_fraud()).alias("fraud_amount"),
     )
     return agg.withColumns(
         {
@@ -433,7 +449,7 @@ def period_totals(txns: DataFrame, period: str) -> DataFrame:
 
 
 def period_monitoring(
-    txns: DataFrame,
+    log: DataFrame,
     period: str,
     window: int,
     with_amount_mean: bool,
@@ -447,7 +463,7 @@ def period_monitoring(
     exceed ``(window - 1) / sqrt(window)``; see ``prior_frame_spikes`` for a frame that
     leaves the current period out. The window runs over the period series only.
     """
-    totals = period_totals(txns, period)
+    totals = period_totals(log, period)
     frame = Window.orderBy(period).rowsBetween(-(window - 1), 0)
     sfx = f"_{window}"
     cols = {
@@ -499,17 +515,17 @@ def period_monitoring(
     return out.select(*ordered)
 
 
-def hourly_monitoring(txns: DataFrame, window: int = 24) -> DataFrame:
-    return period_monitoring(txns, "hour", window, with_amount_mean=True, with_count_spike=True)
+def hourly_monitoring(log: DataFrame, window: int = 24) -> DataFrame:
+    return period_monitoring(log, "hour", window, with_amount_mean=True, with_count_spike=True)
 
 
-def daily_monitoring(txns: DataFrame, window: int = 7) -> DataFrame:
-    return period_monitoring(txns, "day", window, with_amount_mean=False, with_count_spike=False)
+def daily_monitoring(log: DataFrame, window: int = 7) -> DataFrame:
+    return period_monitoring(log, "day", window, with_amount_mean=False, with_count_spike=False)
 
 
-def prior_frame_spikes(txns: DataFrame, period: str = "day", window: int = 7, threshold: float = 3.0) -> DataFrame:
+def prior_frame_spikes(log: DataFrame, period: str = "day", window: int = 7, threshold: float = 3.0) -> DataFrame:
     """Fraud-rate z-score against the ``window`` previous observed periods only."""
-    totals = period_totals(txns, period).select(period, "txn_count", "fraud_count", "fraud_rate")
+    totals = period_totals(log, period).select(period, "txn_count", "fraud_count", "fraud_rate")
     frame = Window.orderBy(period).rowsBetween(-window, -1)
     out = totals.withColumns(
         {
@@ -537,15 +553,13 @@ def spike_periods(hourly: DataFrame) -> DataFrame:
     )
 
 
-def type_monitoring(txns: DataFrame, period: str) -> DataFrame:
+def type_monitoring(log: DataFrame, period: str) -> DataFrame:
     """Per observed ``(period, type)``: count, fraud count, money and fraud rate; no gap filling."""
-    df = with_periods(with_nan_as_null(txns.select("step", "type", "amount", "isFraud"))).where(
-        F.col("step").isNotNull() & F.col("type").isNotNull()
-    )
+    df = with_periods(t.as_totals(log)).where(F.col("step").isNotNull() & F.col("type").isNotNull())
     agg = df.groupBy(period, "type").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        _count_if(_is_fraud()).alias("fraud_count"),
-        _sum_or_zero("amount").alias("total_amount"),
+        t.rows().alias("txn_count"),
+        t.rows(_is_fraud()).alias("fraud_count"),
+        t.amount().alias("total_amount"),
     )
     return agg.withColumn("fraud_rate", safe_divide("fraud_count", "txn_count"))
 

@@ -15,6 +15,7 @@ from txnrisk.functions.expressions import is_missing, null_safe_true, safe_divid
 from txnrisk.operators.cleaning import with_nan_as_null
 from txnrisk.operators.monitoring import metric_table
 from txnrisk.operators.quantiles import exact_median, exact_quantiles_by_column
+from txnrisk.operators.totals import as_totals, rows
 from txnrisk.schema import (
     BALANCE_COLUMNS,
     NUMERIC_SOURCE_COLUMNS,
@@ -334,10 +335,13 @@ def table_structure(txns: DataFrame) -> DataFrame:
     ).select("r.*")
 
 
-def audit_summary(txns: DataFrame, chunk_rows: int = AUDIT_CHUNK_ROWS) -> DataFrame:
-    """``row_count, chunk_count, duplicate_rows, fraud_count, fraud_rate`` as metric rows."""
-    counts = txns.agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("isFraud") == 1).alias("fraud_count")
+def audit_summary(txns: DataFrame, totals: DataFrame | None = None, chunk_rows: int = AUDIT_CHUNK_ROWS) -> DataFrame:
+    """``row_count, chunk_count, duplicate_rows, fraud_count, fraud_rate`` as metric rows.
+
+    The counts come from the log's ``totals`` if given; duplicates always need the log.
+    """
+    counts = as_totals(txns if totals is None else totals).agg(
+        rows().alias("row_count"), rows(F.col("isFraud") == 1).alias("fraud_count")
     ).withColumn("_one", F.lit(1))
     dups = duplicate_rows(txns).select(F.col("value").alias("duplicate_rows"), F.lit(1).alias("_one"))
     row = counts.join(dups, "_one", "left").select(

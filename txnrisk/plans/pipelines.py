@@ -10,32 +10,36 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import monitoring as m
 from txnrisk.operators import quality as q
+from txnrisk.operators.totals import log_totals
 from txnrisk.plans import detection, ingest
 from txnrisk.plans import quality as quality_jobs
 from txnrisk.sources.fs import new_run_folder
 from txnrisk.sources.reports import read_report, write_report
-from txnrisk.sources.tables import job_dir, read_txns
+from txnrisk.sources.tables import job_dir, materialize, read_txns
 
 PHASES = ("audit", "monitoring", "features", "anomaly", "modeling")
 
 
-def monitoring_reports(txns: DataFrame) -> dict[str, DataFrame]:
-    """The fourteen monitoring reports over one log, as lazy frames."""
+def monitoring_reports(txns: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
+    """The fourteen monitoring reports over one log and its ``log_totals``, as lazy frames.
+
+    Only quantiles, label profiles and accounts read the log; eight reports need nothing but the totals.
+    """
     return {
-        "overall_summary": m.overall_summary(txns),
+        "overall_summary": m.overall_summary(txns, totals),
         "amount_distribution_summary": m.amount_distribution(txns),
-        "type_summary": m.type_summary(txns),
-        "amount_by_fraud": m.amount_by_fraud(txns),
+        "type_summary": m.type_summary(txns, totals),
+        "amount_by_fraud": m.amount_by_fraud(txns, totals),
         "fraud_profile": m.fraud_profile(txns),
-        "flag_vs_actual_counts": m.flag_vs_actual_counts(txns),
-        "flagged_fraud_evaluation": m.flag_evaluation(txns),
-        "flagged_vs_actual_by_type": m.flagged_vs_actual_by_type(txns),
+        "flag_vs_actual_counts": m.flag_vs_actual_counts(totals),
+        "flagged_fraud_evaluation": m.flag_evaluation(totals),
+        "flagged_vs_actual_by_type": m.flagged_vs_actual_by_type(totals),
         "origin_account_summary": m.origin_account_summary(txns),
         "destination_account_summary": m.destination_account_summary(txns),
-        "hourly_monitoring": m.hourly_monitoring(txns),
-        "daily_monitoring": m.daily_monitoring(txns),
-        "hourly_type_monitoring": m.type_monitoring(txns, "hour"),
-        "daily_type_monitoring": m.type_monitoring(txns, "day"),
+        "hourly_monitoring": m.hourly_monitoring(totals),
+        "daily_monitoring": m.daily_monitoring(totals),
+        "hourly_type_monitoring": m.type_monitoring(totals, "hour"),
+        "daily_type_monitoring": m.type_monitoring(totals, "day"),
     }
 
 
@@ -49,7 +53,8 @@ def monitoring_report(spark: SparkSession, data_dir: str, output_dir: str | None
     others are one row per metric, type, label or period and are written as one file.
     """
     out = new_run_folder(output_dir or job_dir(spark, "monitoring_report", data_dir))
-    reports = monitoring_reports(read_txns(spark, data_dir))
+    txns = read_txns(spark, data_dir)
+    reports = monitoring_reports(txns, materialize(log_totals(txns), "log_totals"))
     for name, df in reports.items():
         write_report(df, out, name, small=name not in LARGE_REPORTS)
     return reports["overall_summary"]
@@ -64,14 +69,15 @@ def business_summary(
     """
     out = new_run_folder(output_dir or job_dir(spark, "business_summary", data_dir))
     txns = read_txns(spark, data_dir)
-    audit = q.audit_summary(txns).where(F.col("metric").isin("row_count", "duplicate_rows", "fraud_count", "fraud_rate"))
+    totals = materialize(log_totals(txns), "log_totals")
+    audit = q.audit_summary(txns, totals).where(F.col("metric").isin("row_count", "duplicate_rows", "fraud_count", "fraud_rate"))
     sections = [audit.select(F.lit("audit").alias("section"), "metric", "value")]
-    types = m.type_summary(txns).select("type", "txn_count", "fraud_count", "fraud_rate", "share_of_all_txns", "share_of_all_fraud")
+    types = m.type_shares(totals).select("type", "txn_count", "fraud_count", "fraud_rate", "share_of_all_txns", "share_of_all_fraud")
     per_type = types.unpivot(
         ["type"], ["txn_count", "fraud_count", "fraud_rate", "share_of_all_txns", "share_of_all_fraud"], "metric", "value"
     )
     sections.append(per_type.select(F.concat(F.lit("type:"), F.col("type")).alias("section"), "metric", F.col("value").cast("double")))
-    sections.append(m.flag_evaluation(txns).select(F.lit("existing_rule").alias("section"), "metric", "value"))
+    sections.append(m.flag_evaluation(totals).select(F.lit("existing_rule").alias("section"), "metric", "value"))
     dirs = list(detection_dirs) if detection_dirs is not None else [job_dir(spark, "anomaly_backtest", data_dir), job_dir(spark, "model_backtest", data_dir)]
     for d in dirs:
         topk = read_report(spark, d, "anomaly_topk_summary")
