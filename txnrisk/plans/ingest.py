@@ -32,12 +32,13 @@ def latest_txn_versions(spark: SparkSession, data_dir: str, table: str | None =
     """Merge the log into the maintained table of current versions and return that table.
 
     The whole log is merged as one batch named after its location and content; merging
-    the same rows again changes nothing.
+    the same rows again changes nothing. Buckets that many merges have added to are compacted.
     """
     target = table or job_dir(spark, "current_txns", data_dir)
     txns = read_txns(spark, data_dir)
     batch_id = f"load:{data_dir}:{feature_store.input_fingerprint(txns, {})}"
     versions.merge_batch(spark, txns, target, batch_id=batch_id)
+    versions.compact(spark, target)
     return versions.read_current(spark, target)
 
 

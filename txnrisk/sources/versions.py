@@ -1,13 +1,10 @@
 """A maintained table of current transactions: the latest received version of each txn_id.
 
-Rows are spread over hash buckets of ``txn_id``. Merging a batch reads only the buckets
-the batch touches, keeps the later version per id, and writes those buckets to a new
-generation folder; a manifest, replaced atomically, then points each touched bucket at
-its new generation and records the batch id. Manifests are numbered files, each added
-once and never replaced; the highest is current. Until it is added the old generation
-stays current, so a stop at any moment loses nothing; a rerun of the batch writes a new
-generation folder. A batch already in the manifest is skipped.
-The merge is a per-id maximum, so batches may arrive in any order.
+A batch adds its own latest versions and neither reads nor rewrites others (``merge_on_read``).
+Readers take the latest version per id, a maximum, so batches may arrive in any order, and
+``compact`` drops superseded versions later. Manifests are numbered files, each added once and
+never replaced; the highest is current. Until it is added the table stays as it was, so a stop at
+any moment loses nothing. A batch already in the manifest is skipped.
 """
 
 from __future__ import annotations
@@ -20,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.schema import TXN_COLUMNS, TXN_SCHEMA
-from txnrisk.sources import fs
-from txnrisk.sources.tables import ensure_checkpoint_dir
+from txnrisk.sources import fs, merge_on_read
 
-#: Hash buckets of a new table, and write tasks of each.
-BUCKETS, TASKS_PER_BUCKET = 64, 8
+#: Hash buckets of a new table, write tasks of each, and folders of a bucket from which it is rewritten.
+BUCKETS, TASKS_PER_BUCKET, MOST_FOLDERS = 64, 8, 8
 
 
 def latest_versions(df: DataFrame) -> DataFrame:
@@ -38,67 +34,54 @@ def latest_versions(df: DataFrame) -> DataFrame:
     return latest.select("_r.*")
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("txn_id"), F.lit(buckets)).cast("int")
-
-
 def _manifests(table: str) -> str:
     return table.rstrip("/") + "/_manifests"
 
 
 def read_manifest(spark: SparkSession, table: str) -> dict:
     text = fs.read_latest_version(spark, _manifests(table))
-    return json.loads(text) if text else {"batches": [], "buckets": {}}
-
-
-def _read_buckets(spark: SparkSession, table: str, manifest: dict, buckets: list[int] | None = None) -> DataFrame | None:
-    by_gen: dict[str, list[int]] = {}
-    for b, gen in manifest["buckets"].items():
-        if buckets is None or int(b) in buckets:
-            by_gen.setdefault(gen, []).append(int(b))
-    parts = [
-        spark.read.parquet(f"{table.rstrip('/')}/{gen}").where(F.col("bucket").isin(bs)).select(*TXN_COLUMNS, "bucket")
-        for gen, bs in sorted(by_gen.items())
-    ]
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return json.loads(text) if text else {"batches": [], "buckets": {}, "version": 0}
+
+
+def _commit(spark: SparkSession, table: str, manifest: dict) -> None:
+    manifest["version"] += 1
+    fs.write_versioned(spark, _manifests(table), manifest["version"], json.dumps(manifest, sort_keys=True))
+
+
+def _new_folder(manifest: dict, name: str) -> str:
+    return f"g{manifest['version'] + 1:06d}-{uuid.uuid4().hex[:8]}-" + re.sub(r"[^A-Za-z0-9_.-]", "_", name)[:80]
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The maintained table, or an empty frame before the first merge."""
-    current = _read_buckets(spark, table, read_manifest(spark, table))
-    if current is None:
-        return spark.createDataFrame([], TXN_SCHEMA)
-    return current.select(*TXN_COLUMNS)
+    current = merge_on_read.read_rows(spark, table, read_manifest(spark, table)["buckets"], latest_versions)
+    return spark.createDataFrame([], TXN_SCHEMA) if current is None else current.select(*TXN_COLUMNS)
 
 
 def merge_batch(
     spark: SparkSession, batch: DataFrame, table: str, batch_id: str, buckets: int = BUCKETS, tasks_per_bucket: int = TASKS_PER_BUCKET
 ) -> bool:
-    """Merge one batch into the table; returns False when the batch was merged before.
+    """Add one batch to the table; returns False when the batch was merged before.
 
-    The first batch fixes the number of ``buckets``. Choose it by the table's size: a batch
-    rewrites every bucket it touches, each in up to ``tasks_per_bucket`` tasks.
+    The first batch fixes the number of ``buckets``, each written by up to ``tasks_per_bucket`` tasks.
     """
     manifest = read_manifest(spark, table)
     if batch_id in manifest["batches"]:
         return False
-    ensure_checkpoint_dir(spark)
     buckets = manifest.setdefault("bucket_count", buckets)
-    incoming = latest_versions(batch.select(*TXN_COLUMNS)).withColumn("bucket", _bucket(buckets))
-    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-    existing = _read_buckets(spark, table, manifest, touched)
-    combined = incoming if existing is None else existing.unionByName(incoming)
-    merged = latest_versions(combined).withColumn("bucket", _bucket(buckets))
-    seq = len(manifest["batches"]) + 1
-    gen = f"g{seq:06d}-{uuid.uuid4().hex[:8]}-" + re.sub(r"[^A-Za-z0-9_.-]", "_", batch_id)[:80]
-    part = F.pmod(F.hash("txn_id"), F.lit(tasks_per_bucket))
-    merged.repartition("bucket", part).write.partitionBy("bucket").parquet(f"{table.rstrip('/')}/{gen}")
-    manifest["buckets"].update({str(b): gen for b in touched})
+    incoming = latest_versions(batch.select(*TXN_COLUMNS))
+    merge_on_read.add_rows(incoming, table, _new_folder(manifest, batch_id), manifest["buckets"], "txn_id", buckets, tasks_per_bucket)
     manifest["batches"].append(batch_id)
-    fs.write_versioned(spark, _manifests(table), seq, json.dumps(manifest, sort_keys=True))
+    _commit(spark, table, manifest)
     return True
+
+
+def compact(spark: SparkSession, table: str, most: int = MOST_FOLDERS) -> int:
+    """Drop superseded versions from buckets that more than ``most`` batches have added to; returns their number."""
+    manifest = read_manifest(spark, table)
+    done = merge_on_read.compact(
+        spark, table, _new_folder(manifest, "compacted"), manifest["buckets"], latest_versions, "txn_id", manifest.get("bucket_count", BUCKETS), most
+    )
+    if done:
+        _commit(spark, table, manifest)
+    return done
