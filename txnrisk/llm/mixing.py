@@ -63,13 +63,14 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_e
     A document that the mix takes several times has a row for each copy. The one copy of a source
     that is cut holds the words before the cut, with ``n_chars`` to match.
     """
-    columns = docs.columns
-    taken = mixture(docs.withColumn("size", word_count(F.col("text"))), weights, max_epochs, seed).filter("taken > 0")
+    # Whole rows are carried along, so that columns named like those of ``mixture`` keep their values.
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("_row"))
+    taken = mixture(sized, weights, max_epochs, seed).filter("taken > 0")
     copies = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    left = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
+    left, text = F.col("taken") - (F.col("_copy") - 1) * F.col("size"), F.col("_row")["text"]
     word_ends = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
-    cut = F.array_join(F.slice(F.split("text", word_ends), 1, left.cast("int")), "")
-    copies = copies.withColumn("text", F.when(left < F.col("size"), cut).otherwise(F.col("text")))
-    if "n_chars" in columns:
-        copies = copies.withColumn("n_chars", F.when(left < F.col("size"), F.length("text")).otherwise(F.col("n_chars")))
-    return copies.select(*columns)
+    cut = F.array_join(F.slice(F.split(text, word_ends), 1, left.cast("int")), "")
+    changed = {"text": F.when(left < F.col("size"), cut).otherwise(text)}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(left < F.col("size"), F.length(cut)).otherwise(F.col("_row")["n_chars"])
+    return copies.select(*[changed.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
