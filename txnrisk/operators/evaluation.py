@@ -169,9 +169,14 @@ def _alert_order() -> list[Column]:
     return [F.desc("score"), F.asc("step"), F.asc("txn_id")]
 
 
+def _saved(scored: DataFrame) -> DataFrame:
+    """The columns that alerts need, written once for the passes over them."""
+    return materialize(scored.select("model", "txn_id", "step", "isFraud", "score"), "scored_rows")
+
+
 def top_alerts(scored: DataFrame, n: int = 5000, rank_col: str = "anomaly_rank") -> DataFrame:
     """Each model's ``n`` highest-scored rows (ties by step, then txn_id) with their rank."""
-    top = top_n_per_group(scored, ["model"], _alert_order(), n, rank_col)
+    top = top_n_per_group(_saved(scored), ["model"], "score", _alert_order(), n, rank_col)
     return top.select("model", F.col(rank_col).cast("long").alias(rank_col), "txn_id", "step", "isFraud", "score")
 
 
@@ -182,7 +187,8 @@ def precision_at_k(scored: DataFrame, top_ks: Sequence[int] = TOP_KS, models: Da
     """
     if models is None:
         models = scored.select("model").distinct()
-    top = top_n_per_group(scored, ["model"], _alert_order(), max(top_ks), "_rank")
+    scored = _saved(scored)
+    top = top_n_per_group(scored, ["model"], "score", _alert_order(), max(top_ks), "_rank")
     hits = top.groupBy("model").agg(
         *[F.count_if((F.col("_rank") <= k) & (F.col("isFraud") == 1)).alias(f"_h{k}") for k in top_ks]
     )

@@ -202,7 +202,7 @@ def anomaly_backtest(
     write_report(topk, out, "anomaly_topk_summary")
     write_report(_decile_summary(as_scores), out, "anomaly_decile_summary")
     order = [F.desc("anomaly_score"), F.asc("step"), F.asc("txn_id"), F.asc("received_at")]
-    top_rows = top_n_per_group(scored.withColumn("_m", F.lit(1)), ["_m"], order, top_n, "anomaly_rank").drop("_m")
+    top_rows = top_n_per_group(scored.withColumn("_m", F.lit(1)), ["_m"], "anomaly_score", order, top_n, "anomaly_rank").drop("_m")
     write_report(top_rows.orderBy("anomaly_rank"), out, "anomaly_top_alerts")
     return topk
 
@@ -295,10 +295,11 @@ def detector_comparison(
     test = split.where(F.col("split") == "test")
     order = [F.desc("anomaly_score"), F.asc("step"), F.asc("txn_id"), F.asc("received_at")]
     strange = _score_test(split, n_trees, seed).select(ROW_ID, "txn_id", "received_at", "step", "isFraud", "anomaly_score")
+    strange = materialize(strange, "strangeness")
     _, models = _supervised(spark, split, ("logistic_regression", "random_forest"), rf_trees, seed)
     found = {
         "existing_rule": test.where(F.col("isFlaggedFraud") == 1),
-        ANOMALY_MODEL: top_n_per_group(strange.withColumn("_m", F.lit(1)), ["_m"], order, alerts),
+        ANOMALY_MODEL: top_n_per_group(strange.withColumn("_m", F.lit(1)), ["_m"], "anomaly_score", order, alerts),
         **{name: scored.where(F.col("predicted_label") == 1) for name, (scored, _) in models.items()},
     }
     alerted = None

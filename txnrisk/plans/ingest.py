@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.operators import cleaning
 from txnrisk.operators.catalog import feature_catalog
 from txnrisk.operators.features import model_features
+from txnrisk.operators.ordering import first_rows
 from txnrisk.schema import ARRIVAL_ORDER, VELOCITY_WINDOWS
 from txnrisk.sources import csv_lines, feature_store, versions
 from txnrisk.sources.fs import new_run_folder
@@ -14,8 +15,8 @@ from txnrisk.sources.tables import job_dir, read_lines, read_txns
 
 
 def scan_head(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame:
-    """The first ``n`` rows in arrival order ``(received_at, txn_id)``: a bounded top-n."""
-    return read_txns(spark, data_dir).orderBy(*ARRIVAL_ORDER).limit(n)
+    """The first ``n`` rows in arrival order ``(received_at, txn_id)``."""
+    return first_rows(read_txns(spark, data_dir), "received_at", ARRIVAL_ORDER, n)
 
 
 def dedupe_txns(spark: SparkSession, data_dir: str) -> DataFrame:
