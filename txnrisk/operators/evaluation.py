@@ -36,29 +36,38 @@ def score_curve(scored: DataFrame, partitions: int | None = None) -> DataFrame:
     ``score >= t``, and the model's totals ``P`` and ``N``.
 
     Scores are cut into ranges with about equal numbers of them and saved, so reading the curve
-    again doesn't read ``scored`` again. ``partitions`` is the number of ranges.
+    again doesn't read ``scored`` again. ``partitions`` is the number of ranges. If ``scored`` has
+    the ``money`` of each row, that of fraud is added up in the same way: ``caught`` and ``M``.
     """
+    fraud = F.col("isFraud") == 1
+    money = [F.coalesce(F.sum(F.when(fraud, F.col(c))), F.lit(0)).alias("pos_money") for c in scored.columns if c == "money"]
     per_score = scored.groupBy("model", "score").agg(
-        F.count_if(F.col("isFraud") == 1).alias("pos"), F.count_if(F.col("isFraud") != 1).alias("neg"), F.count("score").alias("rows")
+        F.count_if(fraud).alias("pos"), F.count_if(F.col("isFraud") != 1).alias("neg"), F.count("score").alias("rows"), *money
     )
+    # What is added up, the running sum's name and that of the model's total.
+    summed = [("pos", "tp", "P"), ("neg", "fp", "N"), *[("pos_money", "caught", "M") for _ in money]]
     partitions = partitions or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = per_score.repartitionByRange(partitions, F.asc("model"), F.desc("score"))
     ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()), "score_counts")
-    sums = ranges.groupBy("model", "_range").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+    sums = ranges.groupBy("model", "_range").agg(*[F.sum(c).alias(c) for c, _, _ in summed])
     everything = Window.partitionBy("model")
     earlier = everything.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(
         "model",
         "_range",
-        F.coalesce(F.sum("_pos").over(earlier), F.lit(0)).alias("_tp"),
-        F.coalesce(F.sum("_neg").over(earlier), F.lit(0)).alias("_fp"),
-        F.sum("_pos").over(everything).alias("P"),
-        F.sum("_neg").over(everything).alias("N"),
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{running}") for c, running, _ in summed],
+        *[F.sum(c).over(everything).alias(total) for c, _, total in summed],
     )
-    running = Window.partitionBy("model", "_range").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    inside = ranges.withColumns({"tp": F.sum("pos").over(running), "fp": F.sum("neg").over(running)})
+    down = Window.partitionBy("model", "_range").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    inside = ranges.withColumns({running: F.sum(c).over(down) for c, running, _ in summed})
     return inside.join(starts, ["model", "_range"]).select(
-        "model", "score", "pos", "neg", "rows", (F.col("tp") + F.col("_tp")).alias("tp"), (F.col("fp") + F.col("_fp")).alias("fp"), "P", "N"
+        "model",
+        "score",
+        "pos",
+        "neg",
+        "rows",
+        *[(F.col(running) + F.col(f"_{running}")).alias(running) for _, running, _ in summed],
+        *[total for _, _, total in summed],
     )
 
 
@@ -267,9 +276,8 @@ def review_capacity(scored: DataFrame, txns: DataFrame, models: DataFrame, capac
     reviewed = ranked.groupBy("model").agg(*[F.count_if(F.col("_rank") <= k).alias(f"_n{k}") for k in capacities])
     fraud = ranked.where(F.col("isFraud") == 1).select("model", "txn_id", "_rank")
     # Only fraud rows need their amount.
-    rows = txns.select("txn_id", "received_at", "amount").join(fraud.select("txn_id").distinct(), "txn_id", "left_semi")
-    latest = rows.groupBy("txn_id").agg(F.max_by(F.struct("amount"), "received_at").alias("_r"))
-    money = F.coalesce(nan_to_null(F.col("_r.amount")), F.lit(0.0))
+    latest = latest_amounts(txns, fraud)
+    money = F.coalesce(nan_to_null(F.col("amount")), F.lit(0.0))
     sums = []
     for k in capacities:
         caught = F.col("_rank") <= k
@@ -287,3 +295,50 @@ def review_capacity(scored: DataFrame, txns: DataFrame, models: DataFrame, capac
         ]
     )
     return models.join(reviewed, "model", "left").join(by_model, "model", "left").select("model", F.inline(each))
+
+
+#: What one review costs, in money.
+REVIEW_COSTS = (100, 1000, 10_000)
+
+
+def latest_amounts(txns: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``amount`` of the latest received row of each ``txn_id`` in ``wanted``."""
+    rows = txns.select("txn_id", "received_at", "amount").join(wanted.select("txn_id").distinct(), "txn_id", "left_semi")
+    return rows.groupBy("txn_id").agg(F.max_by(F.struct("amount"), "received_at").alias("_r")).select("txn_id", "_r.amount")
+
+
+def cost_based_thresholds(scored: DataFrame, txns: DataFrame, models: DataFrame, review_costs: Sequence[int] = REVIEW_COSTS) -> DataFrame:
+    """Per model and cost of a review, the alert threshold at which reviews and missed fraud cost least.
+
+    All rows with ``score >= threshold`` are reviewed; fraud below it costs its amount, in whole
+    cents, 0 if that is missing or negative. On ties the highest threshold wins; it is null, for no
+    alerts, if that costs no more.
+    """
+    amount = F.greatest(nan_to_null(F.col("amount")), F.lit(0.0)).cast("decimal(30,2)")
+    fraud = latest_amounts(txns, scored.where(F.col("isFraud") == 1)).select("txn_id", F.coalesce(amount, F.lit(0)).alias("money"))
+    curve = score_curve(scored.join(fraud, "txn_id", "left"))
+    alerts = F.col("tp") + F.col("fp")
+    each = F.explode(F.array(*[F.lit(c) for c in review_costs])).alias("review_cost")
+    costs = curve.select("*", each).withColumn("cost", alerts * F.col("review_cost") + F.col("M") - F.col("caught"))
+    # The smallest struct has the lowest cost, then the highest score.
+    best = costs.groupBy("model", "review_cost").agg(
+        F.min(F.struct("cost", (-F.col("score")).alias("_score"), alerts.alias("alerts"), "tp", "caught")).alias("_b"),
+        F.first("P").alias("P"),
+        F.first("M").alias("M"),
+    )
+    out = models.select("model", each).join(best, ["model", "review_cost"], "left")
+    worth = F.col("_b.cost") < F.col("M")
+
+    def chosen(value: Column, otherwise: Column) -> Column:
+        return F.coalesce(F.when(worth, value).otherwise(otherwise), F.lit(0))
+
+    return out.select(
+        "model",
+        "review_cost",
+        F.when(worth, -F.col("_b._score")).alias("threshold"),
+        chosen(F.col("_b.alerts"), F.lit(0)).alias("alert_count"),
+        chosen(F.col("_b.tp"), F.lit(0)).alias("fraud_caught"),
+        chosen(F.col("P") - F.col("_b.tp"), F.col("P")).alias("fraud_missed"),
+        chosen(F.col("M") - F.col("_b.caught"), F.col("M")).cast("double").alias("amount_missed"),
+        chosen(F.col("_b.cost"), F.col("M")).cast("double").alias("total_cost"),
+    )

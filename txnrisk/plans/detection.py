@@ -110,6 +110,8 @@ def _fit_inputs(fit: DataFrame, features=MODEL_FEATURES):
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit-period (train and validation) median of each of the 32 model features."""
     split = sp.time_split(model_features(read_txns(spark, data_dir)))
+    # Saved once, as exact quantiles read their input twice.
+    split = materialize(split.select("split", *MODEL_FEATURES), "model_inputs")
     return pp.fit_medians(split.where(F.col("split") != "test"), MODEL_FEATURES)
 
 
