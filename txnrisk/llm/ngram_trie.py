@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.elias_fano import Packed, pack
-from txnrisk.llm.running import free_disk
+from txnrisk.llm.running import free_disk, returning_memory
 from txnrisk.llm.words import document_key, hashed_words, slices, word_count
 from txnrisk.sources.tables import materialize, new_table_path
 
@@ -117,6 +117,7 @@ def _joined(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
 def count_words(docs: DataFrame, shards: int) -> DataFrame:
     """A row for each ``home`` with its ``words``, sorted, their ``counts`` in training texts and in ``all_texts``."""
 
+    @returning_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", COUNTED_BYTES):
@@ -129,6 +130,7 @@ def count_words(docs: DataFrame, shards: int) -> DataFrame:
                 counts = [np.bincount(at, x, len(words)).astype(np.uint32) for x in (trained, None)]
                 yield pa.RecordBatch.from_arrays([pa.array(home[start]), *(_cut(x, ends) for x in (words, *counts))], names=["home", "words", "counts", "all_texts"])
 
+    @returning_memory
     def merge(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         words, at = np.unique(_joined(table["words"], np.uint64), return_inverse=True)
         counts = [np.bincount(at, _joined(table[c], np.uint32), len(words)).astype(np.int64) for c in ("counts", "all_texts")]
@@ -160,6 +162,7 @@ def count_pairs(texts: DataFrame, spread: Spread) -> DataFrame:
     ``times``, these successors and the counts of the pairs.
     """
 
+    @returning_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", COUNTED_BYTES):
@@ -171,6 +174,7 @@ def count_pairs(texts: DataFrame, spread: Spread) -> DataFrame:
                 times = np.diff(np.append(first, len(words))).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(_grouped(shard[first], words[first], following[first], times), names=["shard", "words", "sizes", "following", "times"])
 
+    @returning_memory
     def merge(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         words = np.repeat(_joined(table["words"], np.uint64), _joined(table["sizes"], np.uint32))
         following, times = _joined(table["following"], np.uint64), _joined(table["times"], np.uint32)
@@ -220,6 +224,7 @@ def look_up_words(pairs: DataFrame, counted: DataFrame, spread: Spread) -> DataF
     Further rows tell the shards of a spread word about it, with its hash in ``words``.
     """
 
+    @returning_memory
     def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -233,6 +238,7 @@ def look_up_words(pairs: DataFrame, counted: DataFrame, spread: Spread) -> DataF
                 asker = pa.array(np.full(len(start), batch.column("shard")[row].as_py(), np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(home[start]), asker, _cut(sought, ends), _cut(kinds, ends)], names=["home", "shard", "sought", "kinds"])
 
+    @returning_memory
     def find(own: pa.Table, asked: pa.Table) -> pa.Table:
         words, counts = _joined(own["words"], np.uint64), _joined(own["counts"], np.int64)
         at = np.searchsorted(words, _joined(asked["sought"], np.uint64))
@@ -264,6 +270,7 @@ LEVELS = ["words", "pointers", "following", "counts", "spare", "gain"]
 def build_tries(pairs: DataFrame, found: DataFrame, frequencies: Frequencies) -> DataFrame:
     """The trie of each ``shard``: its ``LEVELS`` as binaries."""
 
+    @returning_memory
     def build(one: pa.Table, found: pa.Table) -> pa.Table:
         own, following = _joined(one["words"], np.uint64), _joined(one["following"], np.uint64)
         sizes, times = (_joined(one[c], np.int64) for c in ("sizes", "times"))
@@ -328,6 +335,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     tries = materialize(build_tries(pairs, look_up_words(pairs, counted, spread), frequencies), "tries")
     free_disk(spark, path)
 
+    @returning_memory
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
@@ -342,6 +350,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 columns += [pa.array([at.astype(np.uint16).tobytes() for _, at in own], pa.binary()), pa.array([keys[few].tobytes() for few, _ in own], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["shard", "words", "sizes", "following", "texts", "keys"])
 
+    @returning_memory
     def answer(trie: pa.Table, asked: pa.Table) -> pa.Table:
         known_words, pointers, successors = (Packed(_mapped(trie[c][0])) if len(trie) else None for c in LEVELS[:3])
         counts, spare, gain = (np.frombuffer(trie[c][0].as_buffer(), kind) if len(trie) else None for c, kind in zip(LEVELS[3:], (np.int64, np.uint16, np.uint16)))
@@ -373,6 +382,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         cuts = np.split(order, first[1:]) if len(own) else []
         return pa.table([pa.array(own), *(pa.array([x[c].tobytes() for c in cuts], pa.binary()) for x in (keys, *sums))], names=["part", *names])
 
+    @returning_memory
     def add_up(table: pa.Table) -> pa.Table:
         keys, *sums = (_joined(table[c], kind) for c, kind in zip(names, SUMS))
         own, at = np.unique(keys, return_inverse=True)

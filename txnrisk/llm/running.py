@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
+import inspect
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +47,36 @@ def running_totals(rows: DataFrame, group: str, key: str, totals: dict[str, str]
     )
 
 
+def returning_memory(work: Callable) -> Callable:
+    """``work`` on groups or batches, which hands freed memory back to the machine once it is done.
+
+    A Python worker lives on for later tasks, and would else keep as much as its largest one needed.
+    """
+
+    def give_back() -> None:
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim is not None:
+            trim(0)
+
+    if inspect.isgeneratorfunction(work):
+
+        def run(*arguments):
+            yield from work(*arguments)
+            give_back()
+
+    else:
+
+        def run(*arguments):
+            result = work(*arguments)
+            give_back()
+            return result
+
+    # Spark tells by the parameters what a function takes.
+    run.__signature__ = inspect.signature(work)
+    return run
+
+
 def free_disk(spark: SparkSession, *paths: str) -> None:
     """Delete tables that the caller saved in this run and that nothing reads any more, and finished shuffles.
 
