@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from txnrisk.operators.features import model_features
+from txnrisk.operators.history import segment_starts, with_segment
 
 from compare import assert_frames_close
 from helpers import txn, txn_frame
@@ -67,3 +69,16 @@ def test_results_survive_repartitioning(spark, small_dir):
     a = model_features(txns)
     b = model_features(txns.repartition(7, "amount"), max_segment_rows=5)
     assert assert_frames_close(a, b) == txns.count()
+
+
+@pytest.mark.parametrize(
+    "txn_id", ["id", "IF(id % 50 = 0, id * 1000000000, id)", "id % 40", "IF(id % 3 = 0, 7, id)"], ids=["even", "clustered", "repeated", "one_hot"]
+)
+def test_a_busy_hour_splits_evenly_however_its_ids_are_spread(spark, txn_id):
+    rows = spark.range(60_000).selectExpr(f"{txn_id} AS txn_id", "timestamp_seconds(id) AS received_at", "IF(id < 59900, '+busy', '+calm') AS _k", "5 AS _t")
+    split = with_segment(rows, segment_starts(rows, 2_000))
+    spans = split.groupBy("_k", "_sub").agg(F.count("*").alias("n"), F.min(F.struct("txn_id", "received_at")), F.max(F.struct("txn_id", "received_at")))
+    busy = spans.where("_k = '+busy'").orderBy("_sub").collect()
+    assert len(busy) > 20 and max(r["n"] for r in busy) < 3_200
+    assert all(a[4] < b[3] for a, b in zip(busy, busy[1:]))
+    assert [r["n"] for r in spans.where("_k = '+calm'").collect()] == [100]

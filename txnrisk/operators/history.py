@@ -3,9 +3,9 @@
 ``Window.partitionBy(account).orderBy(step, txn_id)`` puts every row of an account into
 one task. Here the event order is cut into segments instead:
 
-1. Rows are grouped by ``(account, step)``; the group sizes are small aggregates.
-2. A group larger than ``max_segment_rows`` is split into sub-ranges of ``txn_id`` (the
-   next event-order key), so every segment holds at most about that many rows.
+1. Rows are grouped by ``(account, step)``.
+2. A group larger than ``max_segment_rows`` is split in event order. A sample of the rows gives
+   the split points, so segments hold about that many rows however the ids are spread.
 3. Segment totals (count, amount sum, last amount) are rolled up per account with a
    window over the segment table, which has at most a few rows per active step.
 4. Rows are joined to their segment's offsets, and the running count and sum inside the
@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_SEGMENT_ROWS = 500_000
-
+#: Sampled rows for each segment. Segments differ in size by about one over the root of this.
+SAMPLED_PER_SEGMENT = 100
 
 INVALID_KEY = "-"
 
@@ -83,6 +84,33 @@ def attach_step_features(df: DataFrame, key: str, features: DataFrame) -> DataFr
     return keyed.join(features, ["_k", "_t"], "left").drop("_k", "_t")
 
 
+def segment_starts(rows: DataFrame, max_segment_rows: int) -> DataFrame:
+    """Per ``(_k, _t)`` with several segments, the sorted places ``_starts`` where all but the first start.
+
+    A place is ``(txn_id, received_at)``; rows that share one stay together. Places are sampled by
+    hash, so the result is the same each time it is computed, and weighed by their rows.
+    """
+    sampled = min(max_segment_rows, SAMPLED_PER_SEGMENT)
+    chosen = F.shiftrightunsigned(F.xxhash64("txn_id", "received_at"), 1) <= F.lit(sampled / max_segment_rows * 2.0**63)
+    places = rows.where(chosen).groupBy("_k", "_t", "txn_id", "received_at").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_k", "_t").orderBy("txn_id", "received_at").rowsBetween(Window.unboundedPreceding, -1)
+    segment = F.floor(F.sum("_n").over(earlier) / sampled)
+    firsts = places.withColumn("_segment", segment).where("_segment >= 1").groupBy("_k", "_t", "_segment")
+    firsts = firsts.agg(F.min(F.struct("txn_id", "received_at")).alias("_start"))
+    return firsts.groupBy("_k", "_t").agg(F.sort_array(F.collect_list("_start")).alias("_starts"))
+
+
+def with_segment(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add ``_sub``: how many of its group's ``_starts`` lie at or before the row, by binary search."""
+    place = F.struct("txn_id", "received_at")
+    strides = F.array(*[F.lit(2**k) for k in reversed(range(20))])
+    found = F.aggregate(
+        strides, F.lit(0), lambda at, stride: at + F.when(F.get("_starts", at + stride - 1) <= place, stride).otherwise(0)
+    )
+    sub = F.when(F.col("_starts").isNull(), 0).otherwise(found)
+    return rows.join(starts, ["_k", "_t"], "left").withColumn("_sub", sub).drop("_starts")
+
+
 def with_prior_history(
     df: DataFrame,
     key: str,
@@ -113,25 +141,9 @@ def with_prior_history(
     source = rows if stats_from is None else stats_from.withColumns({"_k": segment_key(key), "_t": segment_step(), "_x": value})
     source_order = [F.col("txn_id"), F.col("received_at"), *[F.col(c) for c in tiebreak if c in source.columns]]
 
-    totals = source.groupBy("_k", "_t").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("txn_id").alias("_lo"), F.max("txn_id").alias("_hi")
-    )
-    nsub = F.ceil(F.col("_n") / F.lit(max_segment_rows))
-    sizing = totals.where(F.col("_n") > max_segment_rows).select(
-        "_k", "_t", "_lo", F.ceil((F.col("_hi") - F.col("_lo") + 1) / nsub).alias("_width")
-    )
-
-    def with_sub(frame: DataFrame) -> DataFrame:
-        # Only oversized (account, step) groups carry a sub-range width; the others stay whole.
-        return frame.join(sizing, ["_k", "_t"], "left").withColumn(
-            "_sub",
-            F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-                F.floor((F.col("txn_id") - F.col("_lo")) / F.col("_width"))
-            ).cast("long"),
-        ).drop("_lo", "_width")
-
-    rows = with_sub(rows)
-    source = rows if stats_from is None else with_sub(source)
+    starts = segment_starts(source, max_segment_rows)
+    rows = with_segment(rows, starts)
+    source = rows if stats_from is None else with_segment(source, starts)
 
     segs = source.groupBy("_k", "_t", "_sub").agg(
         F.count(F.lit(1)).alias("_c"),
