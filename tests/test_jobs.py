@@ -145,6 +145,14 @@ def test_model_backtest_and_comparison(spark, data_dir, tmp_path):
     assert got["existing_rule"] == (1, 1, 1.0, 0.5, 0) and got["isolation_forest"] == (28, 2, 2 / 28, 1.0, 0) and len(got) == 4
 
 
+def test_ablation_measures_each_forest_without_its_group(spark, data_dir, txns):
+    got = by(detection.feature_group_ablation(spark, data_dir, rf_trees=5), "left_out", "feature_count", "roc_auc", "average_precision", "average_precision_lost")
+    counts = {"none": 32, "sender_history": 25, "destination_history": 26, "balance_context": 29, "short_window_activity": 26, "known_afterwards": 28}
+    assert {name: row[0] for name, row in got.items()} == counts
+    assert got["none"][1] > 0.9 and got["none"][3] == 0
+    assert all(0 <= auc <= 1 and lost == pytest.approx(got["none"][2] - ap) for _, auc, ap, lost in got.values())
+
+
 def test_weekly_retraining_trains_on_what_was_known(spark, data_dir, tmp_path):
     (week,) = detection.weekly_retraining(spark, data_dir, str(tmp_path), rf_trees=5).collect()
     # Hour 168 arrives after the second week has started.

@@ -3,12 +3,12 @@
 ``F.percentile`` keeps every value of a group in one aggregation buffer, so a type holding a third
 of all rows would land in a single task. Instead:
 
-1. A mergeable sketch (``percentile_approx``) gives, per group, values at evenly spaced ranks with a
-   known rank error. Two of them enclose each wanted rank; for the ranks at either end, and so for
-   small groups, the least and largest value do.
+1. A mergeable sketch (``percentile_approx``) with a known rank error gives, per group, a value just
+   before and one just after each wanted rank. At either end of a group, and in small groups, the
+   least and largest value take their place.
 2. A second pass counts equal values inside these ranges, and all values of a gap between two ranges
    together. Map tasks combine both before the shuffle.
-3. Running counts over what is left, about one in 500 values for each quantile, give exact ranks.
+3. Running counts over what is left, about one in 256 values for each quantile, give exact ranks.
 
 The result equals pandas' and DuckDB's linear interpolation ``lo + (hi - lo) * frac``.
 """
@@ -20,8 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Evenly spaced ranks that the sketch gives values for.
-RANKS = 1024
+#: One in this many values lies between the two that enclose a quantile.
+RANKS = 256
 
 
 def exact_quantiles(
@@ -42,23 +42,28 @@ def exact_quantiles(
     keys = [*keys, "_all"]
 
     accuracy = 16 * ranks
+    order = sorted(range(len(probs)), key=lambda i: probs[i])
+    row = [(F.col("_n") - 1) * F.lit(float(probs[i])) for i in order]
+    around = [(probs[i] - 0.5 / ranks, probs[i] + 0.5 / ranks) for i in order]
+    levels = sorted({level for pair in around for level in pair if 0 < level < 1})
     sketch = vals.groupBy(*keys).agg(
-        F.percentile_approx("_v", [i / ranks for i in range(1, ranks)], accuracy).alias("_at"),
+        F.percentile_approx("_v", levels, accuracy).alias("_at"),
         F.count(F.lit(1)).alias("_n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
     )
-    # Ranks from 0; the sketch may be off by _n / accuracy, and four times that is allowed for.
-    slack = F.col("_n") * (4 / accuracy) + 1
-    order = sorted(range(len(probs)), key=lambda i: probs[i])
-    row = [(F.col("_n") - 1) * F.lit(float(probs[i])) for i in order]
-    below = [F.floor((F.floor(r) - slack) * ranks / F.col("_n")).cast("int") for r in row]
-    above = [F.ceil((F.floor(r) + 2 + slack) * ranks / F.col("_n")).cast("int") for r in row]
+    # The levels are 8 / accuracy away. Half of that allows for four times the sketch's error; the
+    # other half has to hold the three rows that rounding and interpolation may need.
+    enough = F.col("_n") * (4 / accuracy) >= 3
+
+    def level_value(level: float, end: str):
+        return F.when(enough, F.get("_at", F.lit(levels.index(level)))).otherwise(F.col(end)) if level in levels else F.col(end)
+
     bounds = sketch.select(
         *[F.col(k).alias(f"_of{k}") for k in keys],
         "_n",
-        *[F.when(b >= 1, F.get("_at", b - 1)).otherwise(F.col("_min")).alias(f"_lo{i}") for i, b in enumerate(below)],
-        *[F.when(a < ranks, F.get("_at", a - 1)).otherwise(F.col("_max")).alias(f"_hi{i}") for i, a in enumerate(above)],
+        *[level_value(below, "_min").alias(f"_lo{i}") for i, (below, _) in enumerate(around)],
+        *[level_value(above, "_max").alias(f"_hi{i}") for i, (_, above) in enumerate(around)],
     )
 
     same_group = [F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in keys]

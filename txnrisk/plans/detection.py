@@ -18,7 +18,7 @@ from txnrisk.operators import evaluation as ev
 from txnrisk.operators import isolation_forest as iso
 from txnrisk.operators import preprocessing as pp
 from txnrisk.operators import splits as sp
-from txnrisk.operators.features import model_features
+from txnrisk.operators.features import model_features, velocity_columns
 from txnrisk.operators.ordering import top_n_per_group, with_global_rank
 from txnrisk.schema import MODEL_FEATURES, TXN_COLUMNS
 from txnrisk.sources.fs import new_run_folder
@@ -325,6 +325,52 @@ def detector_comparison(
     )
 
 
+#: Features removed together to see what they add.
+FEATURE_GROUPS = {
+    "none": [],
+    "sender_history": [
+        "orig_txn_count_prior", "orig_amount_prior_sum", "orig_avg_amount_prior", "orig_prev_step", "orig_time_since_prev",
+        "orig_prev_amount", "orig_amount_vs_prior_avg",
+    ],
+    "destination_history": [
+        "dest_txn_count_prior", "dest_amount_prior_sum", "dest_avg_amount_prior", "dest_prev_step", "dest_time_since_prev",
+        "amount_vs_dest_prior_avg",
+    ],
+    "balance_context": ["orig_amount_to_oldbalance_ratio", "orig_balance_drop", "orig_balance_drop_ratio"],
+    "short_window_activity": velocity_columns(),
+    "known_afterwards": ["newbalanceOrig", "newbalanceDest", "orig_balance_drop", "orig_balance_drop_ratio"],
+}
+
+
+def feature_group_ablation(spark: SparkSession, data_dir: str, rf_trees: int = 250, seed: int = 42) -> DataFrame:
+    """What each group of features adds to the random forest, by its ranking quality without them.
+
+    ``known_afterwards`` leaves out what is only known once a transaction has completed. All forests
+    share one feature table and one training sample. Measures are null if training or test rows lack
+    fraud or other rows.
+    """
+    split = split_features(spark, data_dir)
+    sample = materialize(sp.training_sample(split.where(F.col("split") == "train"), row_cols=TXN_COLUMNS, seed=seed), "training_sample")
+    medians, kept = _fit_inputs(sample)
+    train = pp.apply_medians(sample, medians)
+    test = materialize(pp.apply_medians(split.where(F.col("split") == "test"), medians).select("isFraud", *kept), "test_inputs")
+    fraud = F.coalesce(F.col("isFraud") == 1, F.lit(False))
+    both_labels = all(df.select(fraud.alias("fraud")).distinct().count() == 2 for df in (train, test))
+    scores = None
+    for name, removed in FEATURE_GROUPS.items() if both_labels else ():
+        used = [c for c in kept if c.removeprefix(INPUT_PREFIX) not in removed]
+        model = clf.fit_random_forest(train, used, num_trees=rf_trees, seed=seed)
+        scored = clf.fraud_probability(model, test, used).select(F.lit(name).alias("model"), "isFraud", F.col("predicted_probability").alias("score"))
+        scores = scored if scores is None else scores.unionByName(scored)
+    measures = {} if scores is None else {r["model"]: r for r in ev.ranking_quality(materialize(scores, "ablation_scores")).collect()}
+    rows = []
+    for name, removed in FEATURE_GROUPS.items():
+        auc, precision = measures[name][1:] if measures else (None, None)
+        lost = measures["none"]["average_precision"] - precision if measures else None
+        rows.append((name, len(MODEL_FEATURES) - len(removed), auc, precision, lost))
+    return spark.createDataFrame(rows, "left_out string, feature_count int, roc_auc double, average_precision double, average_precision_lost double")
+
+
 def weekly_retraining(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rf_trees: int = 250, seed: int = 42, log_start: dt.datetime = LOG_START
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import catalog as c
-from txnrisk.operators import cleaning, evaluation, labels, mules, rings
+from txnrisk.operators import cleaning, evaluation, labels, money_trail, mules, rings
 from txnrisk.operators import features as f
 from txnrisk.schema import ENGINEERED_FEATURES, MODEL_FEATURES
 from txnrisk.sources.fs import new_run_folder
@@ -70,6 +70,11 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.fraud_rings(read_txns(spark, data_dir))
 
 
+def stolen_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that stolen money may have reached over any number of transfers, and their cash-outs since."""
+    return money_trail.stolen_money_trail(read_txns(spark, data_dir))
+
+
 def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long to wait before training on fraud labels: the share known by each age in days."""
     return labels.label_maturity(read_txns(spark, data_dir))
