@@ -23,3 +23,13 @@ def test_both_models_beat_the_base_rate(spark):
 def test_balanced_weights_sum_to_rows(spark):
     weighted, n = clf.with_balanced_weights(_separable(spark))
     assert abs(weighted.agg({clf.WEIGHT_COL: "sum"}).first()[0] - n) < 1e-6
+
+
+def test_training_rows_of_one_partition_are_spread_evenly_and_repeatably(spark):
+    weighted, n = clf.with_balanced_weights(_separable(spark, n=4000))
+    spread = clf.training_rows(weighted.coalesce(1), ["a", "b"])
+    sizes = spread.rdd.glom().map(len).collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and sum(sizes) == n
+    assert max(sizes) < 2 * n / len(sizes)
+    again = clf.training_rows(weighted.repartition(7), ["a", "b"])
+    assert spread.rdd.glom().collect() == again.rdd.glom().collect()
