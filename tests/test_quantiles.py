@@ -1,9 +1,12 @@
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from txnrisk.operators.quantiles import exact_quantiles
+from txnrisk.functions.expressions import finite_or_null
+from txnrisk.operators.quantiles import column_label, exact_quantiles, stack_columns
 
 PROBS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
 NAMES = [f"q{i}" for i in range(len(PROBS))]
@@ -47,3 +50,19 @@ def test_all_rows_group_needs_no_cross_join(spark, capsys):
 def test_no_rows(spark):
     df = spark.createDataFrame([], "g string, v double")
     assert exact_quantiles(df, ["g"], "v", [0.5], ["m"]).count() == 0
+
+
+def test_stacked_columns_keep_every_value_under_its_name(spark):
+    df = spark.createDataFrame([("x", 1, 0.5), ("y", None, float("inf"))], "key string, a int, b double")
+    names = ["b", "a"]
+    rows = stack_columns(df, ["key"], names).select("key", column_label(names).alias("name"), "_x").collect()
+    assert sorted(map(tuple, rows), key=str) == [("x", "a", 1.0), ("x", "b", 0.5), ("y", "a", None), ("y", "b", float("inf"))]
+
+
+def test_stacking_many_columns_stays_short_enough_for_the_compiler(spark, capsys):
+    names = [f"c{i}" for i in range(32)]
+    df = spark.range(10).select(*[F.rand(i).alias(c) for i, c in enumerate(names)]).localCheckpoint()
+    stack_columns(df, [], names).select("_column", finite_or_null("_x").alias("x")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM never compiles a method of more than 8000 bytes.
+    assert sizes and max(sizes) < 8000

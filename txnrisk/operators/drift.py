@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.expressions import finite_or_null, safe_divide
-from txnrisk.operators.quantiles import exact_quantiles
+from txnrisk.operators.quantiles import column_label, exact_quantiles, stack_columns
 
 PERIODS = ("fit", "test")
 
@@ -24,20 +24,15 @@ def feature_drift(split_df: DataFrame, features: Sequence[str], period_col: str
     ``split_df`` holds one row per transaction with ``period_col`` set to ``fit`` or ``test``.
     Missing means NULL, NaN or infinite.
     """
-    stacked = split_df.select(
-        period_col,
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature_name"), finite_or_null(c).alias("x")) for c in features])
-        ).alias("_s"),
-    ).select(F.col(period_col).alias("period"), "_s.feature_name", "_s.x")
-    stats = stacked.groupBy("period", "feature_name").agg(
+    stacked = stack_columns(split_df, [F.col(period_col).alias("period")], features).withColumn("x", finite_or_null("_x"))
+    stats = stacked.groupBy("period", "_column").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("x").isNull()).alias("missing"),
         F.avg("x").alias("mean"),
         F.stddev_pop("x").alias("std"),
     )
-    med = exact_quantiles(stacked, ["period", "feature_name"], "x", [0.5], ["median"])
-    long = stats.join(med, ["period", "feature_name"], "left")
+    med = exact_quantiles(stacked, ["period", "_column"], "x", [0.5], ["median"])
+    long = stats.join(med, ["period", "_column"], "left").withColumn("feature_name", column_label(features))
 
     def pick(period: str, col: str):
         return F.max(F.when(F.col("period") == period, F.col(col)))
