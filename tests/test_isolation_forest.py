@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import isolation_forest as iso
+from txnrisk.plans import detection
 
 
 def _points(spark, n=3000, outliers=5, seed=1):
@@ -40,3 +41,11 @@ def test_rows_with_equal_ids_give_the_same_forest(spark, n):
     b, _ = iso.fit_isolation_forest(df.repartition(7, "features"), n_trees=10, max_samples=64, seed=9)
     assert m == 64 and a.equals(b)
     assert (a.loc[a["node"] == 0, "size"] == 64).all() and a["tree"].nunique() == 10
+
+
+def test_rows_are_scored_once_before_they_are_ranked(spark, small_dir, monkeypatch, capsys):
+    ranked = []
+    monkeypatch.setattr(detection, "with_global_rank", lambda df, *order: ranked.append(df) or df.withColumn("anomaly_rank", F.lit(1)))
+    detection.anomaly_scores(spark, small_dir, n_trees=5)
+    ranked[0].explain()
+    assert "EvalPython" not in capsys.readouterr().out
