@@ -60,3 +60,10 @@ def test_late_rows_restate_only_their_accounts(spark, tmp_path):
     assert plain(found) == plain(whole)
     assert incremental.compact(spark, state, most=1) > 0
     assert plain(incremental.read_features(spark, state)) == plain(whole)
+
+
+def test_each_side_gives_its_shuffles_back(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(incremental, "free_disk", lambda spark: written.append(fs.list_names(spark, str(tmp_path))))
+    incremental.update_features(spark, str(tmp_path), txn_frame(spark, [txn(1, 1), txn(2, 2)]), "first", buckets=2)
+    assert [sorted(names) for names in written] == [["sender"], ["receiver", "sender"]]

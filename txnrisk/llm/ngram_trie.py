@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.elias_fano import Packed, pack
-from txnrisk.llm.running import free_disk, returning_memory
+from txnrisk.llm.running import returning_memory
 from txnrisk.llm.words import document_key, hashed_words, slices, word_count
-from txnrisk.sources.tables import materialize, new_table_path
+from txnrisk.sources.tables import free_disk, materialize, new_table_path
 
 #: Text that is counted at once, text whose pairs are looked up together, and text of a shard.
 COUNTED_BYTES, BATCH_BYTES, SHARD_BYTES = 3 << 20, 8 << 20, 12 << 20

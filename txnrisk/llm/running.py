@@ -1,14 +1,13 @@
-"""Running totals over groups of any size, in a hash-random order, and the disk space of finished steps."""
+"""Running totals over groups of any size, in a hash-random order, and memory that tasks give back."""
 
 from __future__ import annotations
 
 import ctypes
-import gc
 import inspect
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one task sorts at once, about.
@@ -75,19 +74,3 @@ def returning_memory(work: Callable) -> Callable:
     # Spark tells by the parameters what a function takes.
     run.__signature__ = inspect.signature(work)
     return run
-
-
-def free_disk(spark: SparkSession, *paths: str) -> None:
-    """Delete tables that the caller saved in this run and that nothing reads any more, and finished shuffles.
-
-    Spark removes the files of a shuffle when its driver collects the objects that stand for it.
-    Asked for here, this happens between two large steps and not long after both.
-    """
-    jvm = spark.sparkContext._jvm
-    for path in paths:
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    # The first round finds the plans, and only the second one the shuffles that they held.
-    for _ in range(2):
-        gc.collect()
-        jvm.System.gc()
