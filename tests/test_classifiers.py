@@ -33,3 +33,7 @@ def test_training_rows_of_one_partition_are_spread_evenly_and_repeatably(spark):
     assert max(sizes) < 2 * n / len(sizes)
     again = clf.training_rows(weighted.repartition(7), ["a", "b"])
     assert spread.rdd.glom().collect() == again.rdd.glom().collect()
+
+
+def test_the_forest_keeps_each_rows_node_from_level_to_level(spark):
+    assert clf.fit_random_forest(_separable(spark), ["a", "b"], num_trees=3).getCacheNodeIds()
