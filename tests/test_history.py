@@ -82,3 +82,13 @@ def test_a_busy_hour_splits_evenly_however_its_ids_are_spread(spark, txn_id):
     assert len(busy) > 20 and max(r["n"] for r in busy) < 3_200
     assert all(a[4] < b[3] for a, b in zip(busy, busy[1:]))
     assert [r["n"] for r in spans.where("_k = '+calm'").collect()] == [100]
+
+
+def test_the_feature_table_joins_rows_once_for_each_account_role(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = model_features(txn_frame(spark, ROWS))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 2
