@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.functions.expressions import finite_or_null
-from txnrisk.operators.quantiles import column_label, exact_quantiles, stack_columns
+from txnrisk.operators.quantiles import column_label, column_medians, exact_quantiles, stack_columns
 
 PROBS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
 NAMES = [f"q{i}" for i in range(len(PROBS))]
@@ -66,3 +66,28 @@ def test_stacking_many_columns_stays_short_enough_for_the_compiler(spark, capsys
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # The JVM never compiles a method of more than 8000 bytes.
     assert sizes and max(sizes) < 8000
+
+
+def test_medians_of_many_columns_are_exact(spark):
+    rng = np.random.default_rng(4)
+    n = 5000
+    columns = {
+        "close": 1e6 + rng.random(n) * 1e-6,
+        "signs": rng.normal(0, 1e-3, n),
+        "ties": rng.integers(0, 3, n).astype(float),
+        "gap": np.where(np.arange(n) < n // 2, -1e300, 2.0),
+        "zeros": np.where(np.arange(n) % 2 == 0, -0.0, 0.0),
+        "holes": np.where(np.arange(n) % 3 == 0, rng.choice([np.nan, np.inf, -np.inf], n), rng.lognormal(5, 2, n)),
+        "nothing": np.full(n, np.nan),
+    }
+    rows = [tuple(float(v) for v in row) for row in zip(*columns.values())]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).withColumn("whole", F.floor("close").cast("int"))
+    found = column_medians(df.repartition(5), [*columns, "whole"])
+    assert found == [*[float(np.median(x[np.isfinite(x)])) if np.isfinite(x).any() else None for x in columns.values()], 1e6]
+
+
+def test_medians_of_few_rows(spark):
+    df = spark.range(1000).selectExpr("double(id) AS a", "double(-id) AS b")
+    assert column_medians(df, ["a", "b"]) == [499.5, -499.5]
+    assert column_medians(df.limit(0), ["a", "b"]) == [None, None]
+    assert column_medians(df.limit(1), ["a"]) == [0.0]
