@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import isolation_forest as iso
+from txnrisk.operators import preprocessing as pp
 from txnrisk.plans import detection
 
 
@@ -49,3 +50,27 @@ def test_rows_are_scored_once_before_they_are_ranked(spark, small_dir, monkeypat
     detection.anomaly_scores(spark, small_dir, n_trees=5)
     ranked[0].explain()
     assert "EvalPython" not in capsys.readouterr().out
+
+
+def test_path_lengths_equal_a_walk_from_each_root(spark):
+    nodes, _ = iso.fit_isolation_forest(_points(spark, n=400), n_trees=5, seed=2)
+    x = np.random.default_rng(8).normal(0, 2, (300, 4))
+    x[0, 0] = np.nan
+    trees = [of_tree.set_index("node") for _, of_tree in nodes.groupby("tree")]
+
+    def walk(tree, row):
+        node = tree.loc[0]
+        while node["feature"] >= 0:
+            node = tree.loc[node["left"] if row[int(node["feature"])] < node["threshold"] else node["right"]]
+        return node["depth"] + float(iso.average_path(np.array([node["size"]]))[0])
+
+    expected = [np.mean([walk(tree, row) for tree in trees]) for row in x]
+    assert iso.path_lengths(x, iso._pack(nodes), rows_at_once=70) == pytest.approx(expected)
+
+
+def test_model_inputs_are_filled_and_scaled_in_one_expression(spark):
+    df = spark.createDataFrame([(1.0, 4), (None, 6), (float("inf"), None)], "a double, b int")
+    medians, scaling = {"a": 2.0, "b": 5.0, "c": None}, {"a": (1.0, 2.0), "b": (3.0, 1.0)}
+    filled = df.select(pp.model_inputs(["a", "b"], medians).alias("x"), pp.model_inputs(["a", "b"], medians, scaling).alias("y")).collect()
+    assert [r["x"] for r in filled] == [[1.0, 4.0], [2.0, 6.0], [2.0, 5.0]]
+    assert [r["y"] for r in filled] == [[0.0, 1.0], [0.5, 3.0], [0.5, 2.0]]
