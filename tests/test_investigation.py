@@ -59,6 +59,18 @@ def test_separation_counts_pairs_of_finite_values(spark):
     assert got == {"x": (2, 2, 2.5 / 4), "y": (1, 3, 0.0), "z": (0, 0, None)}
 
 
+def test_separation_compares_rows_of_all_partitions_without_saving_them(spark):
+    rows = [(int(i % 7 == 0), float(i * 37 % 101 - 50), i % 3) for i in range(700)]
+    df = spark.createDataFrame(rows, "isFraud int, x double, y int").repartition(5)
+    found = evaluation.feature_separation(df, ["x", "y"])
+    assert found.inputFiles() == []
+    for name, fraud_count, other_count, auc in found.collect():
+        values = [(r[0], r[1 if name == "x" else 2]) for r in rows]
+        fraud, other = ([v for label, v in values if label == wanted] for wanted in (1, 0))
+        assert (fraud_count, other_count) == (len(fraud), len(other))
+        assert abs(auc - sum((f > o) + (f == o) / 2 for f in fraud for o in other) / (len(fraud) * len(other))) < 1e-12
+
+
 def test_reviews_stop_at_the_daily_capacity(spark):
     scored = spark.createDataFrame(
         [("m", 1, 1, 1, 0.9), ("m", 2, 2, 1, 0.8), ("m", 3, 3, 0, 0.95), ("m", 4, 25, 1, 0.1), ("m", 5, 26, 1, 0.1)],
